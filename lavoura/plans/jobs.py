@@ -9,10 +9,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lavoura.operators import correlation, indicators, weather
-from lavoura.sources import economic
+from lavoura.lineage import cut_lineage
+from lavoura.operators import (
+    cleaning,
+    correlation,
+    features,
+    filters,
+    indicators,
+    places,
+    weather,
+)
+from lavoura.schemas import DEFAULT_SWEEP_CROPS
+from lavoura.sources import documents, economic, feeds, stations, tables
 from lavoura.sources.tables import read_table
 
+# Time at which the feed jobs decide what is due, unless given.
+DEFAULT_AS_OF = "2025-01-01 00:00:00"
+
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
@@ -62,12 +75,12 @@ def annual_indicators(spark: SparkSession, root: str, uf: str = "MG") -> DataFra
         _t(spark, root, "fx_quotes"), uf)
 
 
-def credit_typed(spark: SparkSession, root: str, uf: str = "MG") -> DataFrame:
+def credit_ingest(spark: SparkSession, root: str, uf: str = "MG") -> DataFrame:
     """One state's typed credit rows (the rows the credit job stores)."""
     return economic.credit_normalize(_t(spark, root, "credit_raw"), uf)
 
 
-def rate_typed(spark: SparkSession, root: str) -> DataFrame:
+def rate_ingest(spark: SparkSession, root: str) -> DataFrame:
     """The typed daily rate in date order (the rows the rate job stores)."""
     return economic.rate_series(_t(spark, root, "rate_raw"))
 
@@ -103,3 +116,171 @@ def station_data_quality(spark: SparkSession, root: str) -> DataFrame:
 
 def hourly_dedupe(spark: SparkSession, root: str) -> DataFrame:
     return weather.hourly_dedupe(_t(spark, root, "station_hours"))
+
+
+# Features and cleaning.
+
+def monthly_feature_base(spark: SparkSession, root: str, crops=None) -> DataFrame:
+    return features.monthly_feature_base(_t(spark, root, "harvest_reports"),
+                                         monthly_features(spark, root), crops)
+
+
+def annual_feature_base(spark: SparkSession, root: str, align: str = "year",
+                        crops=None) -> DataFrame:
+    return features.annual_feature_base(_t(spark, root, "harvest_reports"),
+                                        trailing_weather(spark, root),
+                                        annual_indicators(spark, root), align, crops)
+
+
+def annual_feature_base_monthly(spark: SparkSession, root: str, crops=None) -> DataFrame:
+    return annual_feature_base(spark, root, "month", crops)
+
+
+def target_summary(spark: SparkSession, root: str) -> DataFrame:
+    return cleaning.target_summary(_t(spark, root, "harvest_reports"))
+
+
+def unit_repair(spark: SparkSession, root: str) -> DataFrame:
+    return cleaning.unit_repair(_t(spark, root, "harvest_reports")).select(
+        "id", "produto", "producao", "producao_corrigida")
+
+
+def clean_targets(spark: SparkSession, root: str) -> DataFrame:
+    return cleaning.clean_targets(monthly_feature_base(spark, root))
+
+
+def feature_scaling(spark: SparkSession, root: str) -> DataFrame:
+    return cleaning.feature_scaling(cut_lineage(clean_targets(spark, root)))
+
+
+def train_test_split(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    split = cleaning.train_test_split(cut_lineage(clean_targets(spark, root)), seed=seed)
+    return split.select("id", "produto", "conjunto")
+
+
+def model_eligibility(spark: SparkSession, root: str,
+                      crops=tuple(DEFAULT_SWEEP_CROPS)) -> DataFrame:
+    return cleaning.model_eligibility(spark, annual_feature_base(spark, root, crops=crops),
+                                      list(crops))
+
+
+def approx_yield_quartiles(spark: SparkSession, root: str) -> DataFrame:
+    return cleaning.approx_quartiles(_t(spark, root, "harvest_reports"))
+
+
+def approx_distinct_municipalities(spark: SparkSession, root: str) -> DataFrame:
+    return cleaning.approx_distinct_municipalities(_t(spark, root, "harvest_reports"))
+
+
+# Places.
+
+def municipality_geocode(spark: SparkSession, root: str, aliases=None) -> DataFrame:
+    return places.municipality_geocode(_t(spark, root, "harvest_reports"),
+                                       _t(spark, root, "gazetteer"),
+                                       places.alias_table(spark, aliases))
+
+
+def unmatched_municipalities(spark: SparkSession, root: str) -> DataFrame:
+    return places.unmatched_municipalities(municipality_geocode(spark, root))
+
+
+# Table operations.
+
+def table_scan(spark: SparkSession, root: str, first_date="2005-01-01",
+               last_date="2020-12-31", **codigo) -> DataFrame:
+    return tables.station_scan(spark, root, first_date=first_date, last_date=last_date,
+                               **codigo)
+
+
+def equality_filter(spark: SparkSession, root: str, values=None) -> DataFrame:
+    values = {"produto": "Soja", "nrMes": 6, "coluna_inexistente": 1} if values is None \
+        else values
+    return tables.equality_filter(_t(spark, root, "harvest_reports"), values)
+
+
+def comparison_filter(spark: SparkSession, root: str, specs=None) -> DataFrame:
+    specs = [("nrAno", ">=", 2020), ("produto", "==", "Soja")] if specs is None else specs
+    return filters.comparison_filter(_t(spark, root, "harvest_reports"), specs)
+
+
+def saved_filter_set(spark: SparkSession, root: str, specs=None) -> DataFrame:
+    specs = ([("nrAno", ">=", 2010), ("nrAno", ">=", 2015), ("nrMes", "!=", 1),
+              ("nrMes", "!=", 2)] if specs is None else specs)
+    return filters.saved_filter_set(_t(spark, root, "harvest_reports"), specs)
+
+
+def delete_rows(spark: SparkSession, root: str, values=None) -> DataFrame:
+    values = {"produto": "Milho", "nrMes": 1} if values is None else values
+    return tables.delete_matching(_t(spark, root, "harvest_reports"), values)
+
+
+def series_slice(spark: SparkSession, root: str, first_date="2015-01-01",
+                 last_date="2019-12-31", value: str = "cotacao_venda") -> DataFrame:
+    return filters.series_slice(_t(spark, root, "fx_quotes"), first_date, last_date, value)
+
+
+def series_bounds(spark: SparkSession, root: str, value: str = "cotacao_compra",
+                  as_of="2024-12-31") -> DataFrame:
+    return filters.series_bounds(_t(spark, root, "fx_quotes"), value, as_of)
+
+
+def preview_rows(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    return tables.preview_rows(_t(spark, root, "harvest_reports"), "id", n)
+
+
+# Station files.
+
+def station_catalog(spark: SparkSession, root: str) -> DataFrame:
+    return stations.station_catalog(_t(spark, root, "station_lines"))
+
+
+def station_coverage_audit(spark: SparkSession, root: str, first_year: int = 2000,
+                           last_year: int = 2024) -> DataFrame:
+    return stations.coverage_audit(_t(spark, root, "station_lines"),
+                                   _t(spark, root, "station_roster"), first_year, last_year)
+
+
+def hourly_ingest(spark: SparkSession, root: str) -> DataFrame:
+    return stations.hourly_rows(_t(spark, root, "station_lines"),
+                                _t(spark, root, "station_roster"))
+
+
+# Statistics documents and feeds.
+
+def document_validation(spark: SparkSession, root: str) -> DataFrame:
+    return documents.document_validation(_t(spark, root, "api_responses"))
+
+
+def document_ingest(spark: SparkSession, root: str) -> DataFrame:
+    return documents.document_variables(_t(spark, root, "api_responses"))
+
+
+def document_series(spark: SparkSession, root: str) -> DataFrame:
+    return documents.document_series(_t(spark, root, "api_responses"))
+
+
+def document_classifications(spark: SparkSession, root: str) -> DataFrame:
+    return documents.document_classifications(_t(spark, root, "api_responses"))
+
+
+def failed_responses(spark: SparkSession, root: str) -> DataFrame:
+    return documents.failed_responses(_t(spark, root, "api_responses"))
+
+
+def last_request(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.last_request(_t(spark, root, "api_endpoints"),
+                              _t(spark, root, "request_history"))
+
+
+def due_endpoints(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return feeds.due_endpoints(_t(spark, root, "api_endpoints"),
+                               _t(spark, root, "request_history"), as_of)
+
+
+def request_manifest(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.request_manifest(_t(spark, root, "api_endpoints"))
+
+
+def feed_refresh(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return feeds.feed_refresh(_t(spark, root, "api_endpoints"),
+                              _t(spark, root, "request_history"), as_of)

@@ -27,8 +27,7 @@ def credit_normalize(credit_raw: DataFrame, uf: str = "MG") -> DataFrame:
     year = F.col("AnoEmissao").try_cast("int")
     month = F.col("MesEmissao").try_cast("int")
     return kept.select(
-        F.try_make_date(year, month, F.lit(1)).alias("data") if hasattr(F, "try_make_date")
-        else F.make_date(year, month, F.lit(1)).alias("data"),
+        F.when(month.between(1, 12), F.make_date(year, month, F.lit(1))).alias("data"),
         F.col("Municipio").alias("municipio"),
         F.col("codMunicIbge").try_cast("bigint").alias("cod_munic_ibge"),
         *[decimal_comma(src).alias(dst) for src, dst in CREDIT_AMOUNTS.items()],

@@ -182,3 +182,22 @@ def preview_rows(df: DataFrame, key: str = "id", n: int = 5) -> DataFrame:
     its own ``n`` smallest, so nothing is sorted globally.
     """
     return df.orderBy(F.col(key).asc()).limit(n)
+
+
+# DuckDB SQL for the default parameters of the registered table jobs.
+TABLE_SCAN_SQL = """
+SELECT * FROM station_hours WHERE data BETWEEN DATE '2005-01-01' AND DATE '2020-12-31'
+"""
+
+EQUALITY_FILTER_SQL = """
+SELECT * FROM harvest_reports WHERE produto = 'Soja' AND "nrMes" = 6
+"""
+
+DELETE_ROWS_SQL = """
+SELECT * FROM harvest_reports
+WHERE NOT coalesce(produto = 'Milho' AND "nrMes" = 1, false)
+"""
+
+PREVIEW_ROWS_SQL = """
+SELECT * FROM harvest_reports ORDER BY id LIMIT 5
+"""
