@@ -129,14 +129,15 @@ def split_hash(columns: Sequence[str], seed: int = 42):
 
 
 def train_test_split(rows: DataFrame, keys: Sequence[str] = ("produto",),
-                     id_col: str = "id", test_fraction: float = 0.2, seed: int = 42,
-                     hash_columns: Sequence[str] | None = None) -> DataFrame:
+                     id_cols: Sequence[str] = ("id",), test_fraction: float = 0.2,
+                     seed: int = 42, hash_columns: Sequence[str] | None = None) -> DataFrame:
     """Assign exactly ceil(fraction·n) rows of each group to 'teste'.
 
-    Rows are ordered by a hash of the seed and their values, with the id
-    breaking hash ties, and the first ceil(fraction·n) of each group are
-    the test rows. The assignment depends only on the seed and the rows'
-    values, never on partitioning or row order. The cut-off hash of each
+    Rows are ordered by a hash of the seed and their values, with the
+    ``id_cols`` (a unique row key within a group) breaking hash ties, and
+    the first ceil(fraction·n) of each group are the test rows. The
+    assignment depends only on the seed and the rows' values, never on
+    partitioning or row order. The cut-off hash of each
     group is found by distributed rank selection, so no group is sorted in
     one task; only rows tied with the cut-off are ranked by a window.
     Returns the input rows with ``conjunto``.
@@ -153,11 +154,12 @@ def train_test_split(rows: DataFrame, keys: Sequence[str] = ("produto",),
     below = h.groupBy(*keys).agg(F.count_if(F.col("_h") < F.col("_cut")).alias("_below"))
     h = h.join(below, keys)
     ties = h.where(F.col("_h") == F.col("_cut"))
-    tie_rank = Window.partitionBy(*keys).orderBy(F.col(id_col))
+    ids = list(id_cols)
+    tie_rank = Window.partitionBy(*keys).orderBy(*[F.col(c) for c in ids])
     tie_test = (ties.withColumn("_r", F.row_number().over(tie_rank))
                 .where(F.col("_r") <= F.col("_t") - F.col("_below"))
-                .select(*keys, id_col, F.lit(True).alias("_tie")))
-    out = h.join(tie_test, keys + [id_col], "left")
+                .select(*keys, *ids, F.lit(True).alias("_tie")))
+    out = h.join(tie_test, keys + ids, "left")
     test = (F.col("_h") < F.col("_cut")) | F.coalesce(F.col("_tie"), F.lit(False))
     out = out.withColumn("conjunto", F.when(test, "teste").otherwise("treino"))
     return out.drop("_h", "_t", "_cut", "_below", "_tie")

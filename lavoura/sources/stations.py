@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from lavoura.functions.columns import decimal_comma
 from lavoura.schemas import MEASURES
+from lavoura.shipping import ship_package
 
 PREAMBLE = ["regiao", "uf", "estacao", "codigo", "latitude", "longitude", "altitude",
             "data_fundacao"]
@@ -273,6 +274,7 @@ def archive_lines(spark: SparkSession, path: str) -> DataFrame:
     while a member is still whole, since the preamble is positional.
     Archives are read as binary files, one archive per task.
     """
+    ship_package(spark)
     raw = (spark.read.format("binaryFile").option("pathGlobFilter", "*.zip")
            .load(path).select("path", "content"))
     return raw.mapInPandas(_unzip, LINE_SCHEMA)
