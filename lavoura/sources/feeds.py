@@ -114,7 +114,7 @@ SELECT "apiName", "endpointName", param_pos,
        "apiUrl" || "endpointURL" ||
        CASE WHEN cardinality(m) = 0 THEN ''
             ELSE '?' || array_to_string(list_transform(list_sort(map_entries(m)),
-                                          x -> x.key || '=' || coalesce(x.value, '')), '&')
+                                          lambda x: x.key || '=' || coalesce(x.value, '')), '&')
        END AS url
 FROM q
 """

@@ -323,3 +323,44 @@ SELECT pattern, ano, foundation_year, files,
             WHEN ano > foundation_year THEN 'missing' ELSE 'not_expected' END AS status
 FROM f
 """
+
+
+def _field_sql(names: list[str]) -> str:
+    pos = ", ".join(f"list_position(hf, '{n}')" for n in names)
+    raw = f"f[coalesce({pos})]" if len(names) > 1 else f"f[list_position(hf, '{names[0]}')]"
+    return f"CASE WHEN trim({raw}) = '' THEN NULL ELSE {raw} END"
+
+
+HOURLY_INGEST_SQL = f"""
+WITH m AS (SELECT DISTINCT archive, member, regexp_extract(member, '([^/]*)$', 1) AS base
+           FROM station_lines),
+w AS (SELECT archive, member FROM m
+      WHERE EXISTS (SELECT 1 FROM station_roster r WHERE contains(m.base, r.pattern))),
+cat AS ({STATION_CATALOG_SQL}),
+hdr AS (SELECT archive, member, min(line_no) AS hl, arg_min(line, line_no) AS h
+        FROM station_lines
+        WHERE starts_with(line, 'Data') OR starts_with(line, 'DATA (YYYY-MM-DD)')
+        GROUP BY archive, member),
+body AS (
+  SELECT l.archive, l.member, l.line_no, string_split(l.line, ';') AS f,
+         string_split(hdr.h, ';') AS hf
+  FROM station_lines l JOIN hdr USING (archive, member) JOIN w USING (archive, member)
+  WHERE l.line_no > hdr.hl),
+raw AS (
+  SELECT archive, member, line_no,
+         {_field_sql(DATE_HEADERS)} AS d, {_field_sql(HOUR_HEADERS)} AS hr,
+         {", ".join(f"{_field_sql(MEASURE_HEADERS[m])} AS {m}" for m in MEASURES)}
+  FROM body),
+typed AS (
+  SELECT archive, member, line_no,
+         coalesce(try_strptime(d, '%Y/%m/%d'), try_strptime(d, '%Y-%m-%d'))::DATE AS data,
+         CASE WHEN regexp_full_match(trim(replace(hr, ' UTC', '')), '\\d{{2}}:?\\d{{2}}')
+              THEN substr(trim(replace(hr, ' UTC', '')), 1, 2) || ':'
+                   || right(trim(replace(hr, ' UTC', '')), 2) END AS hora,
+         {", ".join(f"TRY_CAST(replace({m}, ',', '.') AS DOUBLE) AS {m}" for m in MEASURES)}
+  FROM raw WHERE d IS NOT NULL OR hr IS NOT NULL)
+SELECT t.archive, t.member, t.line_no, t.data, t.hora, c.data_fundacao,
+       {", ".join(f"t.{m}" for m in MEASURES)},
+       c.estacao, c.codigo, c.latitude, c.longitude, c.altitude, c.uf, c.regiao
+FROM typed t JOIN cat c USING (archive, member)
+"""
