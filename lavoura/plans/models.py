@@ -36,10 +36,20 @@ def crop_yield_model(spark: SparkSession, root: str, crops: Sequence[str] = ("Al
                      num_trees: int = 100, max_depth: int = 30) -> DataFrame:
     """Random-forest yield model per crop, with hold-out MSE and R².
 
-    Rows are the cleaned monthly feature rows, split 80/20 per crop. Each
-    crop is one distributed MLlib fit.
+    Rows are the cleaned monthly feature rows, split 80/20 per crop.
+    """
+    return fit_crop_forests(spark, jobs.clean_targets(spark, root), crops, num_trees,
+                            max_depth)
+
+
+def fit_crop_forests(spark: SparkSession, clean: DataFrame, crops: Sequence[str],
+                     num_trees: int = 100, max_depth: int = 30,
+                     target: str = "nrProdutividade") -> DataFrame:
+    """Fit one forest per crop on its 'treino' rows and score its 'teste' rows.
+
+    Each crop is one distributed MLlib fit; the split rows are
+    materialised once and shared by all fits.
     """
-    clean = jobs.clean_targets(spark, root)
     clean = clean.where(F.col("produto").isin(list(crops)))
     split = cut_lineage(cleaning.train_test_split(clean))
     counts = split.groupBy("produto").agg(
@@ -52,11 +62,10 @@ def crop_yield_model(spark: SparkSession, root: str, crops: Sequence[str] = ("Al
         test = rows.where(F.col("conjunto") == "teste")
         if train.limit(1).count() == 0:
             continue
-        fitted = models.forest_model(train, FEATURES, "nrProdutividade", num_trees=num_trees,
+        fitted = models.forest_model(train, FEATURES, target, num_trees=num_trees,
                                      max_depth=max_depth)
         pred = fitted.transform(test)
-        results.append(models.regression_metrics(pred, ["produto"], "nrProdutividade",
-                                                 "_pred"))
+        results.append(models.regression_metrics(pred, ["produto"], target, "_pred"))
     grid = spark.createDataFrame([(c,) for c in crops], "produto string")
     out = grid.join(counts, "produto", "left")
     if results:
@@ -96,10 +105,12 @@ def _sweep(spark: SparkSession, root: str, crops: Sequence[str], per_feature: bo
                                       hash_columns=keys + ROW_KEY + feats + ["y"])
     reduced = models.reduce_rows(split, keys, feats)
     fitted = models.fit_networks(reduced, keys, feats, config)
-    grid = cleaning.crops_by_targets(spark, crops)
     if per_feature:
-        grid = grid.crossJoin(spark.createDataFrame([(f,) for f in FEATURES],
-                                                    "variavel string"))
+        grid = spark.createDataFrame([(c, t, f) for c in crops for t in TARGETS
+                                      for f in FEATURES],
+                                     "produto string, alvo string, variavel string")
+    else:
+        grid = cleaning.crops_by_targets(spark, crops)
     out = (grid.join(n, "produto", "left").join(n_clean, keys, "left")
            .join(fitted.select(*keys, "status", "mse", "r2"), keys, "left"))
     gated = (F.coalesce("n", F.lit(0)) < min_rows) | (F.coalesce("n_limpo", F.lit(0)) < min_rows)
