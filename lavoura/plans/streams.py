@@ -14,10 +14,13 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from lavoura.operators.weather import daily_weather
 from lavoura.schemas import DAILY_COLUMNS
-from lavoura.sources.stations import HOURLY_INGEST_COLUMNS
+from lavoura.sources.stations import HOURLY_INGEST_COLUMNS, hourly_rows
 from lavoura.sources.tables import read_table
 from lavoura.streaming import jobs as sj
 
@@ -33,6 +36,14 @@ def _location(spark: SparkSession, purpose: str, location: str | None) -> str:
     return os.path.join(root.rstrip("/"), f"lavoura-{purpose}-{uuid.uuid4().hex}")
 
 
+def _read_output(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A stream's output table; empty with ``schema`` when nothing was written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def log_stream_append(spark: SparkSession, root: str, location: str | None = None
                       ) -> DataFrame:
     """Log events appended once each to the log table."""
@@ -72,7 +83,8 @@ def daily_weather_stream(spark: SparkSession, root: str, location: str | None =
     sj.run(sj.daily_updates(spark, sj.table_stream(spark, root, "station_hours"), table,
                             os.path.join(loc, "_store"), os.path.join(loc, "_checkpoint"),
                             DRAIN))
-    return spark.read.parquet(table).select(*DAILY_COLUMNS)
+    schema = daily_weather(sj.static_table(spark, root, "station_hours")).schema
+    return _read_output(spark, table, schema).select(*DAILY_COLUMNS)
 
 
 def hourly_ingest_stream(spark: SparkSession, root: str, location: str | None = None
@@ -84,7 +96,8 @@ def hourly_ingest_stream(spark: SparkSession, root: str, location: str | None =
     sj.run(sj.hourly_ingest_updates(spark, sj.table_stream(spark, root, "station_lines"),
                                     roster, table, os.path.join(loc, "_store"),
                                     os.path.join(loc, "_checkpoint"), DRAIN))
-    return spark.read.parquet(table).select(*HOURLY_INGEST_COLUMNS)
+    schema = hourly_rows(sj.static_table(spark, root, "station_lines"), roster).schema
+    return _read_output(spark, table, schema).select(*HOURLY_INGEST_COLUMNS)
 
 
 SERIES_COLUMNS = ["response_id", "posicao", "variavel_id", "variavel", "unidade", "serie_pos",

@@ -30,11 +30,17 @@ from lavoura.sources import documents
 from lavoura.sources.stations import HOURLY_INGEST_COLUMNS, hourly_rows
 
 
+def static_table(spark: SparkSession, folder: str, name: str | None = None) -> DataFrame:
+    """The files a stream of ``name`` reads, read as one static table."""
+    pattern = f"{name}*.parquet" if name else "*.parquet"
+    return spark.read.option("pathGlobFilter", pattern).parquet(folder)
+
+
 def table_stream(spark: SparkSession, folder: str, name: str | None = None,
                  max_files: int | None = None) -> DataFrame:
-    """A Parquet folder (or the ``name.parquet`` files in it) read as a stream."""
+    """A Parquet folder (or the ``name*.parquet`` files in it) read as a stream."""
     pattern = f"{name}*.parquet" if name else "*.parquet"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
+    schema = static_table(spark, folder, name).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
