@@ -27,14 +27,18 @@ EXACT_LIMIT = 200_000
 
 
 def kth_smallest(df: DataFrame, keys: Sequence[str], value: str, targets: DataFrame,
-                 *, exact_limit: int = EXACT_LIMIT, fanout: int = 256) -> DataFrame:
+                 *, exact_limit: int | None = None, fanout: int = 256,
+                 largest_group: int | None = None) -> DataFrame:
     """The value at zero-based rank ``k`` of each group's sorted non-null values.
 
     ``targets`` has the ``keys`` columns plus ``label`` and ``k``; a group
     may have several targets. Duplicates count once per row. Targets with
     ``k`` outside ``[0, n)`` give no row. Returns ``keys``, ``label`` and
-    ``value``.
+    ``value``. ``largest_group``, when known, bounds the rows of any group
+    and saves a pass when it is below ``exact_limit``.
     """
+    if exact_limit is None:
+        exact_limit = EXACT_LIMIT
     keys = list(keys)
     tkeys = keys + ["label"]
     counts = (df.where(F.col(value).isNotNull())
@@ -46,7 +50,8 @@ def kth_smallest(df: DataFrame, keys: Sequence[str], value: str, targets: DataFr
         row = c.groupBy(*tkeys).count().agg(F.max("count")).first()
         return int(row[0] or 0)
 
-    size = widest(cand)
+    size = largest_group if largest_group is not None and largest_group <= exact_limit \
+        else widest(cand)
     accuracy = max(10_000, fanout * 40)
     pcts = [i / fanout for i in range(1, fanout)]
     while size > exact_limit:
@@ -83,7 +88,7 @@ def nearest_rank(q: float) -> Callable[[Column], Column]:
 
 def quantiles(df: DataFrame, keys: Sequence[str], value: str,
               ranks: dict[str, Callable[[Column], Column]], *,
-              exact_limit: int = EXACT_LIMIT) -> DataFrame:
+              exact_limit: int | None = None) -> DataFrame:
     """Exact order statistics per group as one wide row.
 
     ``ranks`` maps an output column to a function of the group's count
@@ -92,19 +97,21 @@ def quantiles(df: DataFrame, keys: Sequence[str], value: str,
     without a non-null value are absent.
     """
     keys = list(keys)
-    n = (df.where(F.col(value).isNotNull()).groupBy(*keys)
-         .agg(F.count(F.lit(1)).alias("n")))
+    n = cut_lineage(df.where(F.col(value).isNotNull()).groupBy(*keys)
+                    .agg(F.count(F.lit(1)).alias("n")))
+    largest = n.agg(F.max("n")).first()[0] or 0
     labels = list(ranks)
     targets = n.select(*keys, F.explode(F.array(*[
         F.struct(F.lit(lbl).alias("label"), fn(F.col("n")).cast("long").alias("k"))
         for lbl, fn in ranks.items()])).alias("_t")).select(*keys, "_t.label", "_t.k")
-    picked = kth_smallest(df, keys, value, targets, exact_limit=exact_limit)
+    picked = kth_smallest(df, keys, value, targets, exact_limit=exact_limit,
+                          largest_group=largest)
     wide = picked.groupBy(*keys).pivot("label", labels).agg(F.first("value"))
     return n.join(wide, keys, "left")
 
 
 def median_interpolated(df: DataFrame, keys: Sequence[str], value: str, *,
-                        exact_limit: int = EXACT_LIMIT) -> DataFrame:
+                        exact_limit: int | None = None) -> DataFrame:
     """Median per group, the mean of the two middle values for an even count."""
     q = quantiles(df, keys, value, {
         "_lo": lambda n: F.floor((n - 1) / 2),

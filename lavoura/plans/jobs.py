@@ -121,15 +121,26 @@ def hourly_dedupe(spark: SparkSession, root: str) -> DataFrame:
 # Features and cleaning.
 
 def monthly_feature_base(spark: SparkSession, root: str, crops=None) -> DataFrame:
+    """Harvest rows with their month's features.
+
+    The feature table (twelve rows a year) is materialised once, so jobs
+    that pass over the base several times rescan only the harvest rows.
+    """
     return features.monthly_feature_base(_t(spark, root, "harvest_reports"),
-                                         monthly_features(spark, root), crops)
+                                         cut_lineage(monthly_features(spark, root)), crops)
 
 
 def annual_feature_base(spark: SparkSession, root: str, align: str = "year",
                         crops=None) -> DataFrame:
+    """Harvest rows with trailing weather and annual indicators.
+
+    Both feature tables (one row per crop and month, one per year) are
+    materialised once.
+    """
     return features.annual_feature_base(_t(spark, root, "harvest_reports"),
-                                        trailing_weather(spark, root),
-                                        annual_indicators(spark, root), align, crops)
+                                        cut_lineage(trailing_weather(spark, root)),
+                                        cut_lineage(annual_indicators(spark, root)),
+                                        align, crops)
 
 
 def annual_feature_base_monthly(spark: SparkSession, root: str, crops=None) -> DataFrame:

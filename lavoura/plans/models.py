@@ -23,6 +23,11 @@ from lavoura.schemas import DEFAULT_SWEEP_CROPS, FEATURES, TARGETS
 
 KEYS = ["produto", "alvo"]
 ROW_KEY = ["id", "janela_mes"]
+SCORED = ["id", "janela_mes", "nrAno", "nrMes"]
+
+
+class TooFewRows(ValueError):
+    """A model key has fewer cleaned rows than a fit needs."""
 
 
 def default_model_location(spark: SparkSession, purpose: str) -> str:
@@ -165,7 +170,7 @@ def train_network(spark: SparkSession, root: str, crop: str, target: str, years,
     clean = cut_lineage(_training_rows(spark, root, crop, target, years))
     n = clean.count()
     if n < min_rows:
-        raise ValueError(f"{crop}/{target}: {n} cleaned rows, fewer than {min_rows}")
+        raise TooFewRows(f"{crop}/{target}: {n} cleaned rows, fewer than {min_rows}")
     reduced = models.reduce_rows(clean, KEYS, FEATURES, split_col=None)
     fitted = models.fit_networks(reduced, KEYS, FEATURES, config, split_col=None)
     table = cut_lineage(models.model_table(fitted, FEATURES))
@@ -179,17 +184,31 @@ def score_year(spark: SparkSession, root: str, location: str, crop: str, year: i
                ) -> DataFrame:
     """Score every feature row of a crop in one year with a saved network."""
     model = models.load_networks(spark, location)[0]
-    base = jobs.annual_feature_base(spark, root, crops=[crop]).where(F.col("nrAno") == year)
-    return models.score_rows(base, model, ["id", "janela_mes", "nrAno", "nrMes"])
+    return models.score_rows(_year_rows(spark, root, crop, year), model, SCORED)
+
+
+def _year_rows(spark: SparkSession, root: str, crop: str, year: int) -> DataFrame:
+    return jobs.annual_feature_base(spark, root, crops=[crop]).where(F.col("nrAno") == year)
+
+
+def _unscored(rows: DataFrame) -> DataFrame:
+    return rows.select(*SCORED, F.lit(None).cast("double").alias("produtividade_prevista"))
 
 
 def holdout_forecast(spark: SparkSession, root: str, crop: str = "Soja",
                      holdout: int = 2024, epochs: int = 2000,
                      model_location: str | None = None) -> DataFrame:
-    """Train a yield network on years before ``holdout``, save it, forecast ``holdout``."""
+    """Train a yield network on years before ``holdout``, save it, forecast ``holdout``.
+
+    When too few training rows remain after cleaning, no model is saved and
+    the hold-out rows come back without a forecast.
+    """
     location = model_location or default_model_location(spark, "forecast")
-    train_network(spark, root, crop, "nrProdutividade", lambda y: y < holdout,
-                  TrainConfig(max_epochs=epochs, patience=None), location)
+    try:
+        train_network(spark, root, crop, "nrProdutividade", lambda y: y < holdout,
+                      TrainConfig(max_epochs=epochs, patience=None), location)
+    except TooFewRows:
+        return _unscored(_year_rows(spark, root, crop, holdout))
     return score_year(spark, root, location, crop, holdout)
 
 
@@ -198,13 +217,17 @@ def batch_score(spark: SparkSession, root: str, crop: str = "Soja", year: int =
     """Predicted yield of one year's feature rows from a saved network.
 
     Scores with the model stored at ``model_location``; without one, a
-    yield network is first trained on the years before ``year`` and saved.
+    yield network is first trained on the years before ``year`` and saved
+    (as the hold-out forecast does).
     """
     location = model_location
     if location is None:
         location = default_model_location(spark, "score")
-        train_network(spark, root, crop, "nrProdutividade", lambda y: y < year,
-                      TrainConfig(max_epochs=2000, patience=None), location)
+        try:
+            train_network(spark, root, crop, "nrProdutividade", lambda y: y < year,
+                          TrainConfig(max_epochs=2000, patience=None), location)
+        except TooFewRows:
+            return _unscored(_year_rows(spark, root, crop, year))
     return score_year(spark, root, location, crop, year)
 
 

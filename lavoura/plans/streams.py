@@ -44,6 +44,10 @@ def _read_output(spark: SparkSession, path: str, schema: StructType) -> DataFram
         return spark.createDataFrame([], schema)
 
 
+def _schema(spark: SparkSession, ddl: str) -> StructType:
+    return spark.createDataFrame([], ddl).schema
+
+
 def log_stream_append(spark: SparkSession, root: str, location: str | None = None
                       ) -> DataFrame:
     """Log events appended once each to the log table."""
@@ -61,8 +65,11 @@ def log_level_hourly(spark: SparkSession, root: str, location: str | None = None
     loc = _location(spark, "log-hourly", location)
     table = os.path.join(loc, "contagens")
     sj.run(sj.log_level_counts(spark, sj.table_stream(spark, root, "log_events"), table,
-                               os.path.join(loc, "_checkpoint"), DRAIN))
-    return spark.read.parquet(table)
+                               os.path.join(loc, "_eventos"), os.path.join(loc, "_checkpoint"),
+                               DRAIN))
+    schema = "level string, hora_inicio timestamp, eventos bigint"
+    return _read_output(spark, table, _schema(spark, schema)).select(
+        "level", "hora_inicio", "eventos")
 
 
 def monthly_yield_stream(spark: SparkSession, root: str, location: str | None = None

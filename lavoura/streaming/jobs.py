@@ -6,8 +6,8 @@ checkpoint, so a restart after a stop neither loses nor repeats input.
 Two kinds of state are used:
 
 * Aggregations whose state is bounded by the time span and the number of
-  crops or levels (crop-months, level-hours) keep it in Spark's state
-  store and write their complete result on each trigger (idempotent).
+  crops (crop-months) keep it in Spark's state store and write their
+  complete result on each trigger (idempotent).
 * Jobs whose state would grow with the data (every event id, every hourly
   row, every station line) keep it in the stored tables instead: each
   micro-batch is written under its epoch number, so replaying an epoch
@@ -92,24 +92,36 @@ def log_append(spark: SparkSession, events: DataFrame, table: str, checkpoint: s
     return _start(events.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
-def log_level_counts(spark: SparkSession, events: DataFrame, table: str, checkpoint: str,
-                     trigger: dict | None = None) -> StreamingQuery:
+def log_level_counts(spark: SparkSession, events: DataFrame, table: str, store: str,
+                     checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Distinct events per level and UTC hour, kept current as events arrive.
 
-    State is one entry per (level, hour) plus the event ids seen; the full
-    (small) result replaces the table on each trigger.
+    Events are stored once each (partitioned by day) as :func:`log_append`
+    does; the (level, hour) pairs a batch touches are then recounted from
+    the stored events of their days and replace their old counts. A late
+    event updates its own hour, however late it arrives.
     """
-    counts = (events.dropDuplicates(["event_id"])
-              .groupBy("level", F.window("time", "1 hour").alias("w"))
-              .agg(F.count(F.lit(1)).alias("eventos"))
-              .select("level", F.col("w.start").alias("hora_inicio"), "eventos"))
-
     def write(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
+        rows = (batch.dropDuplicates(["event_id"]).select("event_id", "time", "level")
+                .withColumn("hora_inicio", F.date_trunc("hour", "time"))
+                .withColumn("dia", F.to_date("time")))
+        stored = _read_or_none(spark, store)
+        new = rows
+        if stored is not None:
+            days = rows.select("dia").distinct()
+            known = stored.join(F.broadcast(days), "dia", "left_semi").select("event_id")
+            new = rows.join(known, "event_id", "left_anti")
+        new.write.mode("append").partitionBy("dia").parquet(store)
+        touched = rows.select("level", "hora_inicio", "dia").distinct()
+        events_of = spark.read.parquet(store).join(touched, ["level", "hora_inicio", "dia"],
+                                                   "left_semi")
+        fresh = (events_of.groupBy("level", "hora_inicio", "dia")
+                 .agg(F.countDistinct("event_id").alias("eventos")))
+        _merge_partitions(spark, fresh, table, ["level", "hora_inicio"],
+                          os.path.join(store + "-staging", f"epoch={epoch}"), part="dia")
 
     trigger = trigger or {"processingTime": "1 second"}
-    return _start(counts.writeStream.outputMode("complete").foreachBatch(write), checkpoint,
-                  trigger)
+    return _start(events.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
 # Harvest reports.
@@ -134,24 +146,24 @@ def monthly_yield_updates(spark: SparkSession, reports: DataFrame, table: str,
 # Hourly weather to daily weather.
 
 def _merge_partitions(spark: SparkSession, fresh: DataFrame, table: str, keys: list[str],
-                      staging: str) -> None:
-    """Replace the rows of ``keys`` in a year-partitioned table with ``fresh``.
+                      staging: str, part: str = "ano") -> None:
+    """Replace the rows of ``keys`` in a partitioned table with ``fresh``.
 
-    Only the year partitions ``fresh`` touches are rewritten. The merged
-    rows are staged first, since a table cannot be overwritten while it
-    is being read.
+    Only the partitions ``fresh`` touches are rewritten. The merged rows
+    are staged first, since a table cannot be overwritten while it is
+    being read.
     """
     stored = _read_or_none(spark, table)
     merged = fresh
     if stored is not None:
-        years = fresh.select("ano").distinct()
-        old = stored.join(F.broadcast(years), "ano", "left_semi")
+        parts = fresh.select(part).distinct()
+        old = stored.join(F.broadcast(parts), part, "left_semi")
         cond = [old[k].eqNullSafe(fresh[k]) for k in keys]
         old = old.join(fresh.select(*keys), cond, "left_anti")
         merged = old.unionByName(fresh)
     merged.write.mode("overwrite").parquet(staging)
     (spark.read.parquet(staging).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("ano").parquet(table))
+     .option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(table))
 
 
 def daily_updates(spark: SparkSession, hours: DataFrame, table: str, store: str,

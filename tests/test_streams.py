@@ -65,8 +65,11 @@ def test_log_append_stores_each_event_once_across_restarts(spark, sf001, tmp_pat
 def test_log_level_hourly_counts_distinct_events(spark, sf001, tmp_path):
     from pyspark.sql import functions as F
     src = str(tmp_path / "in")
-    split_table(sf001, "log_events", src, 4, ["event_id"])
-    got = streams.log_level_hourly(spark, src, location=str(tmp_path / "out"))
+    loc = str(tmp_path / "out")
+    split_table(sf001, "log_events", src, 4, ["event_id"], stop=1)
+    streams.log_level_hourly(spark, src, location=loc)
+    split_table(sf001, "log_events", src, 4, ["event_id"], start=1)
+    got = streams.log_level_hourly(spark, src, location=loc)
     events = read_table(spark, sf001, "log_events")
     want = (events.groupBy("level", F.date_trunc("hour", "time").alias("hora_inicio"))
             .agg(F.countDistinct("event_id").alias("eventos")))
