@@ -109,17 +109,22 @@ def variable_label(fonte: str = "fonte", variavel: str = "variavel"):
     return F.concat(F.col(fonte), F.lit(": "), F.col(variavel))
 
 
+# The twelve indicator labels, "fonte: variavel", in sorted order.
+MATRIX_LABELS = sorted(f"{fonte}: {var}" for fonte, var, _ in
+                       WEATHER_VARIABLES + RATE_VARIABLES + FX_VARIABLES + CREDIT_VARIABLES)
+
+
 def correlation_matrix(correlations: DataFrame, labels: list[str] | None = None) -> DataFrame:
     """One row per crop and one column per ``fonte: variavel`` label.
 
     Labelled by source and variable so the rate and the dollar, both named
     ``valor``, keep separate columns. Columns are sorted; the first value
-    wins for a repeated key.
+    wins for a repeated key. The labels are known in advance, so the pivot
+    needs no pass to discover them.
     """
     df = correlations.withColumn("_label", variable_label())
-    if labels is None:
-        labels = sorted(r[0] for r in df.select("_label").distinct().collect())
-    return df.groupBy("produto").pivot("_label", sorted(labels)).agg(F.first("correlacao"))
+    labels = sorted(labels or MATRIX_LABELS)
+    return df.groupBy("produto").pivot("_label", labels).agg(F.first("correlacao"))
 
 
 # DuckDB SQL stating the correlation table; the guard mirrors safe_corr.
@@ -176,3 +181,14 @@ SELECT produto, score,
        (row_number() OVER (ORDER BY score DESC, encode(produto) ASC))::INTEGER AS posicao
 FROM s
 """
+
+
+def _matrix_sql() -> str:
+    cols = ",\n       ".join(
+        f"max(CASE WHEN fonte || ': ' || variavel = '{lbl}' THEN correlacao END) AS \"{lbl}\""
+        for lbl in MATRIX_LABELS)
+    return f"WITH ct AS ({CORRELATION_TABLE_SQL})\nSELECT produto,\n       {cols}\n" \
+           "FROM ct GROUP BY produto"
+
+
+CORRELATION_MATRIX_SQL = _matrix_sql()

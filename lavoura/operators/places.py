@@ -66,3 +66,16 @@ WITH geo AS ({MUNICIPALITY_GEOCODE_SQL})
 SELECT municipio, codigo_ibge, (SELECT count(latitude) FROM geo) AS localizados
 FROM geo WHERE latitude IS NULL
 """
+
+
+def read_gazetteer_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A municipality CSV as the gazetteer: code, name, coordinates.
+
+    Other columns of the file are ignored; ``municipio`` is the upper-cased
+    name, the form harvest names are matched on.
+    """
+    raw = spark.read.option("header", True).csv(path)
+    return raw.select(F.col("codigo_ibge").try_cast("bigint").alias("codigo_ibge"),
+                      F.col("nome"), F.upper("nome").alias("municipio"),
+                      F.col("latitude").try_cast("double").alias("latitude"),
+                      F.col("longitude").try_cast("double").alias("longitude"))

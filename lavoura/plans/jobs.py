@@ -94,6 +94,11 @@ def correlation_table(spark: SparkSession, root: str) -> DataFrame:
         daily_table(spark, root))
 
 
+def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """The correlations as one row per crop and one column per indicator."""
+    return correlation.correlation_matrix(correlation_table(spark, root))
+
+
 def rank_crops_by_weather(spark: SparkSession, root: str) -> DataFrame:
     return correlation.rank_crops_by_weather(correlation_table(spark, root))
 

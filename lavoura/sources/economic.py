@@ -100,3 +100,38 @@ SELECT make_date(TRY_CAST("AnoEmissao" AS INTEGER), TRY_CAST("MesEmissao" AS INT
 FROM credit_raw
 WHERE "nomeUF" = 'MG'
 """
+
+
+CREDIT_RAW_COLUMNS = ["nomeUF", "Municipio", "codMunicIbge", "AnoEmissao", "MesEmissao",
+                      "VlCusteio", "VlInvestimento", "VlComercializacao", "VlIndustrializacao",
+                      "AreaCusteio", "AreaInvestimento", "cdPrograma", "Atividade"]
+
+
+def _all_strings(columns: list[str]) -> str:
+    return ", ".join(f"`{c}` string" for c in columns)
+
+
+def read_credit_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Provider credit files (comma-separated, UTF-8, with a header), every field text.
+
+    ``path`` may be a folder or a glob over yearly files; years without a
+    file simply contribute nothing.
+    """
+    return (spark.read.option("header", True).option("encoding", "UTF-8")
+            .schema(_all_strings(CREDIT_RAW_COLUMNS)).csv(path))
+
+
+def read_rate_provider_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The provider's ';'-separated rate series, with day-first dates, as text."""
+    return (spark.read.option("header", True).option("sep", ";")
+            .schema("data string, valor string").csv(path))
+
+
+def read_rate_staged_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Staged yearly rate files ``data,valor`` as ``(data DATE, valor DOUBLE)``.
+
+    Dates are ISO; a decimal comma in the value is accepted too.
+    """
+    raw = spark.read.option("header", True).schema("data string, valor string").csv(path)
+    return raw.select(F.to_date("data", "yyyy-MM-dd").alias("data"),
+                      decimal_comma("valor").alias("valor"))

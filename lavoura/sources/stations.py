@@ -266,6 +266,23 @@ def _unzip(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                         "line_no": range(len(rows)), "line": rows})
 
 
+def file_lines(spark: SparkSession, path: str, glob: str = "*.[cC][sS][vV]") -> DataFrame:
+    """Lines of loose (unzipped) station files under ``path``, decoded as Latin-1.
+
+    Each file is read whole as bytes and split on the JVM, so line numbers
+    are assigned within the file; ``archive`` is the file's folder name.
+    """
+    raw = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
+           .option("recursiveFileLookup", True).load(path))
+    text = F.decode(F.col("content"), "ISO-8859-1")
+    lines = F.split(F.regexp_replace(text, "\r?\n$", ""), "\r?\n", -1)
+    parts = F.split(F.col("path"), "/")
+    return raw.select(
+        F.element_at(parts, -2).alias("archive"), F.element_at(parts, -1).alias("member"),
+        F.posexplode(lines).alias("line_no", "line")).select(
+        "archive", "member", F.col("line_no").cast("int"), "line")
+
+
 def archive_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of yearly station archives (ZIP files) under ``path``.
 
