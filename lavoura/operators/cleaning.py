@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lavoura.functions.columns import all_of
+from lavoura.lineage import cut_lineage
 from lavoura.functions.order_stats import (
     kth_smallest,
     median_interpolated,
@@ -137,19 +138,21 @@ def train_test_split(rows: DataFrame, keys: Sequence[str] = ("produto",),
     ``id_cols`` (a unique row key within a group) breaking hash ties, and
     the first ceil(fraction·n) of each group are the test rows. The
     assignment depends only on the seed and the rows' values, never on
-    partitioning or row order. The cut-off hash of each
-    group is found by distributed rank selection, so no group is sorted in
-    one task; only rows tied with the cut-off are ranked by a window.
+    partitioning or row order. The cut-off hash of each group is found by
+    distributed rank selection, so no group is sorted in one task; only
+    rows tied with the cut-off are ranked by a window.
     Returns the input rows with ``conjunto``.
     """
     keys = list(keys)
     hcols = list(hash_columns) if hash_columns is not None else list(rows.columns)
     h = rows.withColumn("_h", split_hash(hcols, seed))
-    counts = h.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).withColumn(
-        "_t", F.ceil(F.col("_n") * F.lit(test_fraction)).cast("long"))
+    counts = cut_lineage(h.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).withColumn(
+        "_t", F.ceil(F.col("_n") * F.lit(test_fraction)).cast("long")))
+    largest = counts.agg(F.max("_n")).first()[0] or 0
     targets = counts.where(F.col("_t") > 0).select(
         *keys, F.lit("cut").alias("label"), (F.col("_t") - 1).alias("k"))
-    cut = kth_smallest(h, keys, "_h", targets).select(*keys, F.col("value").alias("_cut"))
+    cut = kth_smallest(h, keys, "_h", targets, largest_group=largest).select(
+        *keys, F.col("value").alias("_cut"))
     h = h.join(counts.select(*keys, "_t"), keys).join(cut, keys, "left")
     below = h.groupBy(*keys).agg(F.count_if(F.col("_h") < F.col("_cut")).alias("_below"))
     h = h.join(below, keys)
@@ -304,3 +307,34 @@ FROM ct GROUP BY produto""")
 
 
 FEATURE_SCALING_SQL = _feature_scaling_sql()
+
+
+def _model_eligibility_sql(crops=("Soja", "Mamona", "Pitaia", "Palmito")) -> str:
+    from lavoura.operators.features import ANNUAL_FEATURE_BASE_SQL
+    crop_list = ", ".join(f"('{c}')" for c in crops)
+    complete = " AND ".join(f'"{c}" IS NOT NULL' for c in FEATURES)
+    return f"""
+WITH b AS ({ANNUAL_FEATURE_BASE_SQL}),
+crops(produto) AS (VALUES {crop_list}),
+alvos(alvo) AS (VALUES ('producao'), ('nrProdutividade')),
+bc AS (SELECT * FROM b WHERE produto IN (SELECT produto FROM crops)),
+n AS (SELECT produto, count(*) AS n FROM bc GROUP BY produto),
+l AS (SELECT produto, 'producao' AS alvo, producao AS y FROM bc WHERE {complete}
+      UNION ALL
+      SELECT produto, 'nrProdutividade', "nrProdutividade" FROM bc WHERE {complete}),
+c AS (SELECT * FROM l WHERE y IS NOT NULL),
+m AS (SELECT produto, alvo, quantile_cont(y, 0.5) AS med FROM c GROUP BY ALL),
+r AS (SELECT c.produto, c.alvo, CASE WHEN y > 50 * med THEN y / 1000 ELSE y END AS y
+      FROM c JOIN m USING (produto, alvo)),
+q AS ({_nearest_rank_sql("r", "produto, alvo", "y")}),
+k AS (SELECT r.produto, r.alvo, count(*) AS n_limpo FROM r JOIN q USING (produto, alvo)
+      WHERE r.y BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1)
+      GROUP BY ALL)
+SELECT g.produto, g.alvo, coalesce(n.n, 0) AS n, coalesce(k.n_limpo, 0) AS n_limpo,
+       coalesce(n.n, 0) >= 10 AND coalesce(k.n_limpo, 0) >= 10 AS elegivel
+FROM (SELECT * FROM crops, alvos) g
+LEFT JOIN n USING (produto) LEFT JOIN k USING (produto, alvo)
+"""
+
+
+MODEL_ELIGIBILITY_SQL = _model_eligibility_sql()
