@@ -49,9 +49,9 @@ def municipality_geocode(harvest: DataFrame, gazetteer: DataFrame,
 
 def unmatched_municipalities(geocoded: DataFrame) -> DataFrame:
     """Geocoded rows without a latitude, with the count of rows that have one."""
-    located = geocoded.agg(F.count("latitude").alias("localizados"))
-    missing = geocoded.where(F.col("latitude").isNull()).select("municipio", "codigo_ibge")
-    return missing.crossJoin(F.broadcast(located))
+    located = geocoded.agg(F.count("latitude")).scalar()
+    missing = geocoded.where(F.col("latitude").isNull())
+    return missing.select("municipio", "codigo_ibge", located.alias("localizados"))
 
 
 MUNICIPALITY_GEOCODE_SQL = """

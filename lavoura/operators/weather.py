@@ -141,13 +141,12 @@ def trailing_weather(harvest: DataFrame, daily: DataFrame, months: int = 4) -> D
     starts in a year before the first year of weather.
     """
     partials = _monthly_partials(daily)
-    first_year = daily.agg(F.min(F.year("data")).alias("_y0"))
+    first_year = daily.agg(F.min(F.year("data"))).scalar()
     hm = (harvest.where(F.col("produto").isNotNull() & F.col("nrAno").isNotNull()
                         & F.col("nrMes").isNotNull())
           .select("produto", "nrAno", "nrMes").distinct()
           .withColumn("_hm", month_index("nrAno", "nrMes")))
-    hm = hm.crossJoin(F.broadcast(first_year)).where(
-        F.floor((F.col("_hm") - months) / 12) >= F.col("_y0"))
+    hm = hm.where(F.floor((F.col("_hm") - months) / 12) >= first_year)
     windows = hm.withColumn("_m", F.explode(F.sequence(F.col("_hm") - months,
                                                        F.col("_hm") - 1)))
     joined = windows.join(F.broadcast(partials), "_m")
