@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lavoura.schemas import SENTINEL
@@ -103,3 +103,11 @@ def month_index(year: Column | str, month: Column | str) -> Column:
     y = F.col(year) if isinstance(year, str) else year
     m = F.col(month) if isinstance(month, str) else month
     return y * 12 + m - 1
+
+
+def strip_separator(df: DataFrame) -> DataFrame:
+    """Every string column with one leading ';' removed (nulls stay null)."""
+    return df.select(*[
+        F.regexp_replace(F.col(f.name), "^;", "").alias(f.name)
+        if f.dataType.simpleString() == "string" else F.col(f.name)
+        for f in df.schema.fields])

@@ -140,3 +140,32 @@ SELECT coalesce(min(data), DATE '2024-12-31') AS data_min,
        min(cotacao_compra) AS valor_min, max(cotacao_compra) AS valor_max
 FROM fx_quotes
 """
+
+
+def chart_columns(df: DataFrame, date_col: str | None = None,
+                  value: str | None = None) -> tuple[str, str]:
+    """The date and value columns a chart plots.
+
+    The date column is ``Date`` when present, else the first column whose
+    name contains "date" in any case; the value column defaults to the first
+    other column.
+    """
+    names = df.columns
+    if date_col is None:
+        date_col = "Date" if "Date" in names else next(
+            (c for c in names if "date" in c.lower()), None)
+    if date_col is None:
+        raise ValueError("no date column")
+    if value is None:
+        value = next(c for c in names if c != date_col)
+    return date_col, value
+
+
+def chart_bounds(df: DataFrame, as_of, date_col: str | None = None,
+                 value: str | None = None) -> DataFrame:
+    """Axis ranges for a chart of ``df``; text dates in ISO form are parsed."""
+    date_col, value = chart_columns(df, date_col, value)
+    d = F.col(date_col)
+    if dict(df.dtypes)[date_col] == "string":
+        d = F.try_to_date(d, "yyyy-MM-dd")
+    return series_bounds(df.withColumn("_d", d), value, as_of, date_col="_d")

@@ -65,16 +65,26 @@ def date_range_filter(df: DataFrame, date_column: str | None, first_date: Any =
     """Rows with ``date_column`` within inclusive optional bounds.
 
     A date column that does not exist is an error when a bound is given.
+    On tables partitioned by year (an ``ano`` column) the matching year
+    bounds are added too, since a filter on the date alone does not prune
+    year partitions.
     """
     if first_date is None and last_date is None:
         return df
     if date_column is None or date_column not in df.columns:
         raise ValueError(f"unknown date column {date_column!r}")
     c = df[date_column]
+    partitioned = "ano" in df.columns
     if first_date is not None:
-        df = df.where(c >= F.lit(_as_date(first_date)))
+        lo = _as_date(first_date)
+        df = df.where(c >= F.lit(lo))
+        if partitioned:
+            df = df.where(F.col("ano") >= lo.year)
     if last_date is not None:
-        df = df.where(c <= F.lit(_as_date(last_date)))
+        hi = _as_date(last_date)
+        df = df.where(c <= F.lit(hi))
+        if partitioned:
+            df = df.where(F.col("ano") <= hi.year)
     return df
 
 

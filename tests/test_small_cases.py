@@ -335,3 +335,43 @@ def test_measure_values(spark):
     df = spark.createDataFrame([(",8",), ("-9999",), ("1.5",), (None,), ("x",)], "v string")
     got = [r[0] for r in df.select(decimal_comma("v")).collect()]
     assert got == [0.8, -9999.0, 1.5, None, None]
+
+
+def test_strip_separator_every_string_column(spark):
+    from lavoura.functions.columns import strip_separator
+    df = spark.createDataFrame([(";;A", ";b", 1, None)], "a string, b string, n int, c string")
+    assert tuple(strip_separator(df).first()) == (";A", "b", 1, None)
+
+
+def test_date_range_adds_year_bounds_on_partitioned_tables(spark, tmp_path):
+    loc = str(tmp_path / "t")
+    df = spark.createDataFrame([(dt.date(2019, 12, 31), 2019), (dt.date(2020, 1, 2), 2020)],
+                               "data date, ano int")
+    df.write.partitionBy("ano").parquet(loc)
+    out = tables.date_range_filter(spark.read.parquet(loc), "data", "2020-01-01", None)
+    assert [r["data"] for r in out.collect()] == [dt.date(2020, 1, 2)]
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "ano" in plan.split("PartitionFilters")[1][:200]
+    with pytest.raises(ValueError):
+        tables.date_range_filter(df, "nope", "2020-01-01")
+
+
+def test_json_rows_of_successful_bodies(spark):
+    from lavoura.sources.documents import json_rows
+    df = spark.createDataFrame(
+        [(200, '[{"a": 1, "b": "x"}, {"a": 2}]'), (500, '[{"a": 9}]'), (200, None),
+         (200, '[{"a": 3')],
+        "status int, body string")
+    rows = sorted((r["a"], r["b"]) for r in
+                  json_rows(df, "a int, b string").collect())
+    assert rows == [(1, "x"), (2, None)]
+
+
+def test_chart_bounds_pick_columns_and_parse_text(spark):
+    df = spark.createDataFrame([("2020-01-02", 3.0), ("2020-02-01", 1.0), ("ruim", 2.0)],
+                               "report_date string, v double")
+    row = filters.chart_bounds(df, "2024-01-01").first()
+    assert (row["data_min"], row["data_max"], row["valor_min"], row["valor_max"]) == (
+        dt.date(2020, 1, 2), dt.date(2020, 2, 1), 1.0, 3.0)
+    empty = spark.createDataFrame([("x", 1.0)], "Date string, v double")
+    assert filters.chart_bounds(empty, "2024-01-01").first()["data_min"] == dt.date(2024, 1, 1)
