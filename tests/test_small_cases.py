@@ -13,6 +13,7 @@ from lavoura.operators import cleaning, correlation, filters, weather
 from lavoura.schemas import HOURLY_COLUMNS, MEASURES
 from lavoura.sources import feeds, stations, tables
 
+# Made-up people, only for the filter tests.
 PEOPLE = [(1, "Ana", 25, "F"), (2, "Bruno", 30, "M"), (3, "Caio", 22, "M"),
           (4, "Duda", 28, "F"), (5, "Eva", 35, "F")]
 
