@@ -26,6 +26,29 @@ from lavoura.lineage import cut_lineage
 EXACT_LIMIT = 200_000
 
 
+def _bucket_round(rows: DataFrame, group: list[str], value: str, fanout: int,
+                  accuracy: int) -> DataFrame:
+    """Rows tagged with their bucket ``_b`` among ``fanout`` approximate-quantile cuts
+    of their group, and each bucket's exact row count ``_bc`` and rows before it."""
+    pcts = [i / fanout for i in range(1, fanout)]
+    cuts = rows.groupBy(*group).agg(F.percentile_approx(value, pcts, accuracy).alias("_cuts"))
+    v = F.col(value)
+    return rows.join(cuts, group).withColumn(
+        "_b", F.size(F.filter("_cuts", lambda c: c < v))).drop("_cuts")
+
+
+def _bucket_sizes(bucketed: DataFrame, group: list[str]) -> DataFrame:
+    sizes = bucketed.groupBy(*group, "_b").agg(F.sum("_cnt").alias("_bc"))
+    before = Window.partitionBy(*group).orderBy("_b").rowsBetween(
+        Window.unboundedPreceding, -1)
+    return sizes.withColumn("_before", F.coalesce(F.sum("_bc").over(before), F.lit(0)))
+
+
+def _holding(sizes: DataFrame, k: str = "_k") -> DataFrame:
+    return sizes.where((F.col("_before") <= F.col(k)) & (F.col(k) < F.col("_before")
+                                                          + F.col("_bc")))
+
+
 def kth_smallest(df: DataFrame, keys: Sequence[str], value: str, targets: DataFrame,
                  *, exact_limit: int | None = None, fanout: int = 256,
                  largest_group: int | None = None) -> DataFrame:
@@ -36,42 +59,44 @@ def kth_smallest(df: DataFrame, keys: Sequence[str], value: str, targets: DataFr
     ``k`` outside ``[0, n)`` give no row. Returns ``keys``, ``label`` and
     ``value``. ``largest_group``, when known, bounds the rows of any group
     and saves a pass when it is below ``exact_limit``.
+
+    The first narrowing round cuts each group once, whatever its number of
+    targets; later rounds run on the few candidates left per target.
     """
     if exact_limit is None:
         exact_limit = EXACT_LIMIT
     keys = list(keys)
     tkeys = keys + ["label"]
+    accuracy = max(10_000, fanout * 40)
+    tgt = targets.select(*keys, "label", F.col("k").cast("long").alias("_k"))
     counts = (df.where(F.col(value).isNotNull())
               .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_cnt")))
-    cand = counts.join(targets.select(*keys, "label", F.col("k").cast("long").alias("_k")),
-                       keys)
 
-    def widest(c: DataFrame) -> int:
-        row = c.groupBy(*tkeys).count().agg(F.max("count")).first()
+    def widest(c: DataFrame, group: list[str]) -> int:
+        row = c.groupBy(*group).count().agg(F.max("count")).first()
         return int(row[0] or 0)
 
-    size = largest_group if largest_group is not None and largest_group <= exact_limit \
-        else widest(cand)
-    accuracy = max(10_000, fanout * 40)
-    pcts = [i / fanout for i in range(1, fanout)]
+    if largest_group is not None and largest_group <= exact_limit:
+        size = largest_group
+    else:
+        size = widest(counts, keys)
+    if size > exact_limit:
+        bucketed = _bucket_round(counts, keys, value, fanout, accuracy)
+        chosen = _holding(_bucket_sizes(bucketed, keys).join(tgt, keys)).select(
+            *tkeys, "_b", (F.col("_k") - F.col("_before")).alias("_k"))
+        cand = cut_lineage(bucketed.join(chosen, keys + ["_b"]).drop("_b"))
+        size = widest(cand, tkeys)
+    else:
+        cand = counts.join(tgt, keys)
     while size > exact_limit:
-        cuts = cand.groupBy(*tkeys).agg(
-            F.percentile_approx(value, pcts, accuracy).alias("_cuts"))
-        v = F.col(value)
-        bucketed = cand.join(cuts, tkeys).withColumn(
-            "_b", F.size(F.filter("_cuts", lambda c: c < v))).drop("_cuts")
-        buckets = bucketed.groupBy(*tkeys, "_k", "_b").agg(F.sum("_cnt").alias("_bc"))
-        before = Window.partitionBy(*tkeys).orderBy("_b").rowsBetween(
-            Window.unboundedPreceding, -1)
-        buckets = buckets.withColumn("_before",
-                                     F.coalesce(F.sum("_bc").over(before), F.lit(0)))
-        chosen = buckets.where((F.col("_before") <= F.col("_k"))
-                               & (F.col("_k") < F.col("_before") + F.col("_bc")))
-        chosen = chosen.select(*tkeys, "_b", (F.col("_k") - F.col("_before")).alias("_k2"))
+        bucketed = _bucket_round(cand, tkeys, value, fanout, accuracy)
+        chosen = _holding(_bucket_sizes(bucketed, tkeys).join(
+            cand.select(*tkeys, "_k").distinct(), tkeys)).select(
+            *tkeys, "_b", (F.col("_k") - F.col("_before")).alias("_k2"))
         cand = (bucketed.join(chosen, tkeys + ["_b"])
                 .drop("_b", "_k").withColumnRenamed("_k2", "_k"))
         cand = cut_lineage(cand)
-        size = widest(cand)
+        size = widest(cand, tkeys)
 
     upto = Window.partitionBy(*tkeys).orderBy(value).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)

@@ -1,0 +1,2 @@
+"""Transformations: weather rollups, indicators, correlations, features, cleaning,
+filters, geocoding and models."""

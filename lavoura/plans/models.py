@@ -8,8 +8,6 @@ when no checkpoint folder is configured).
 
 from __future__ import annotations
 
-import os
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +18,7 @@ from lavoura.operators import cleaning, models
 from lavoura.operators.networks import TrainConfig
 from lavoura.plans import jobs
 from lavoura.schemas import DEFAULT_SWEEP_CROPS, FEATURES, TARGETS
+from lavoura.session import fresh_folder
 
 KEYS = ["produto", "alvo"]
 ROW_KEY = ["id", "janela_mes"]
@@ -31,10 +30,7 @@ class TooFewRows(ValueError):
 
 
 def default_model_location(spark: SparkSession, purpose: str) -> str:
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
-    return os.path.join(root.rstrip("/"), f"lavoura-{purpose}-{uuid.uuid4().hex}")
+    return fresh_folder(spark, purpose)
 
 
 def crop_yield_model(spark: SparkSession, root: str, crops: Sequence[str] = ("Alface",),

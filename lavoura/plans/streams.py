@@ -12,7 +12,6 @@ checkpoint and processes only new input.
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from lavoura.operators.weather import daily_weather
 from lavoura.schemas import DAILY_COLUMNS
+from lavoura.session import fresh_folder
 from lavoura.sources.stations import HOURLY_INGEST_COLUMNS, hourly_rows
 from lavoura.sources.tables import read_table
 from lavoura.streaming import jobs as sj
@@ -28,12 +28,7 @@ DRAIN = {"availableNow": True}
 
 
 def _location(spark: SparkSession, purpose: str, location: str | None) -> str:
-    if location:
-        return location
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
-    return os.path.join(root.rstrip("/"), f"lavoura-{purpose}-{uuid.uuid4().hex}")
+    return location or fresh_folder(spark, purpose)
 
 
 def _read_output(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

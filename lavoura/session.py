@@ -31,26 +31,22 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     )
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints.
+def shared_root(spark: SparkSession) -> str:
+    """The folder jobs use for checkpoints, saved models and streaming state.
 
-    Streaming checkpoints and tables written to cut lineage live here, so
-    they survive the loss of any executor. The folder is read from
-    ``spark.checkpoint.dir`` (or the context's checkpoint directory); it
-    must be set by whoever runs the job.
+    This is the cluster's checkpoint folder (``spark.checkpoint.dir``, or the
+    context's checkpoint directory); when none is configured, the session's
+    warehouse folder. Either must be shared storage on a cluster so that the
+    files outlive any executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a shared folder for "
-            "checkpoints and intermediate tables"
-        )
-    return root
+        root = spark.conf.get("spark.sql.warehouse.dir")
+    if root.startswith("file:"):
+        root = root[len("file:"):]
+    return root.rstrip("/")
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A fresh, unique folder under the checkpoint root for one run."""
-    return os.path.join(checkpoint_root(spark).rstrip("/"),
-                        f"{purpose}-{uuid.uuid4().hex}")
+def fresh_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, unique folder name under :func:`shared_root` for one run."""
+    return os.path.join(shared_root(spark), f"lavoura-{purpose}-{uuid.uuid4().hex}")

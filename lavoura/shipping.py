@@ -16,19 +16,11 @@ import zipfile
 from pyspark.sql import SparkSession
 
 import lavoura
+from lavoura.session import shared_root
 
 _SHIPPED: set[str] = set()
 
 
-def _shared_root(spark: SparkSession) -> str:
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    return root
-
-
 def _package_files(base: str):
     for folder, _, files in os.walk(base):
         if "__pycache__" in folder:
@@ -51,7 +43,7 @@ def ship_package(spark: SparkSession) -> None:
         with open(path, "rb") as fh:
             digest.update(path.encode())
             digest.update(fh.read())
-    root = _shared_root(spark)
+    root = shared_root(spark)
     os.makedirs(root, exist_ok=True)
     target = os.path.join(root, f"lavoura-code-{digest.hexdigest()[:16]}.zip")
     if not os.path.exists(target):

@@ -58,6 +58,14 @@ def _start(writer: DataStreamWriter, checkpoint: str, trigger: dict) -> Streamin
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
+def drain_and_stop(query: StreamingQuery) -> None:
+    """Process everything that has arrived, then stop a running query."""
+    query.processAllAvailable()
+    query.stop()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
+
+
 def run(query: StreamingQuery) -> None:
     """Wait for a drain-and-stop (``availableNow``) query; raise its error."""
     query.awaitTermination()
@@ -170,16 +178,17 @@ def daily_updates(spark: SparkSession, hours: DataFrame, table: str, store: str,
                   checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep the daily table current as hourly rows arrive.
 
-    Each batch is stored under its epoch; the station-days it touches are
-    recomputed from every stored hourly row of those days (so a repeated
-    or late row counts once, whenever it arrives) and replace their old
-    rows in the daily table.
+    Each batch is stored under its epoch, partitioned by year; the
+    station-days it touches are recomputed from every stored hourly row of
+    those days (so a repeated or late row counts once, whenever it arrives)
+    and replace their old rows in the daily table. The lookup joins on the
+    year, so only the touched years' files are read.
     """
     hourly_store = os.path.join(store, "hourly")
 
     def write(batch: DataFrame, epoch: int) -> None:
         (batch.withColumn("ano", F.year("data").cast("int")).write.mode("overwrite")
-         .parquet(os.path.join(hourly_store, f"epoch={epoch}")))
+         .partitionBy("ano").parquet(os.path.join(hourly_store, f"epoch={epoch}")))
         stored = spark.read.option("basePath", hourly_store).parquet(hourly_store)
         touched = batch.select(*DAY_KEY, F.year("data").cast("int").alias("ano")).distinct()
         cond = [stored[k].eqNullSafe(touched[k]) for k in DAY_KEY + ["ano"]]
@@ -199,7 +208,9 @@ def hourly_ingest_updates(spark: SparkSession, lines: DataFrame, roster: DataFra
                           ) -> StreamingQuery:
     """Parse station lines into hourly rows as they arrive.
 
-    Lines are stored under their epoch. For the members a batch touches,
+    Lines are stored under their epoch, partitioned by archive (one per
+    year), so looking up the members a batch touches reads only their
+    archives' files. For the members a batch touches,
     once a member's eight preamble lines and its header have arrived, its
     stored data lines not yet in the hourly table are parsed and
     appended, so no row is emitted twice and none before its member's
@@ -208,7 +219,8 @@ def hourly_ingest_updates(spark: SparkSession, lines: DataFrame, roster: DataFra
     line_store = os.path.join(store, "lines")
 
     def write(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(line_store, f"epoch={epoch}"))
+        (batch.write.mode("overwrite").partitionBy("archive")
+         .parquet(os.path.join(line_store, f"epoch={epoch}")))
         stored = (spark.read.option("basePath", line_store).parquet(line_store)
                   .drop("epoch").dropDuplicates(["archive", "member", "line_no"]))
         touched = batch.select("archive", "member").distinct()

@@ -128,3 +128,15 @@ def test_document_series_stream_matches_batch(spark, sf001, tmp_path):
                                  ["response_id", "posicao", "motivo"])
     assert quarantined.count() == documents.quarantine(
         read_table(spark, sf001, "api_responses")).count()
+
+
+def test_log_append_on_a_timer_drains_on_stop(spark, sf001, tmp_path):
+    src = str(tmp_path / "in")
+    split_table(sf001, "log_events", src, 3, ["event_id"])
+    table = str(tmp_path / "log")
+    query = sj.log_append(spark, sj.table_stream(spark, src, "log_events", max_files=1), table,
+                          str(tmp_path / "ckpt"), {"processingTime": "1 second"})
+    sj.drain_and_stop(query)
+    stored = spark.read.parquet(table)
+    events = read_table(spark, sf001, "log_events")
+    assert stored.count() == events.select("event_id").distinct().count()
