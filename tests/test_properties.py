@@ -93,3 +93,46 @@ def test_quantiles_match_brute_force(spark, values, limit):
     n = len(s)
     assert row["q1"] == s[int((n - 1) * 0.25 + 0.5)]
     assert row["q3"] == s[int((n - 1) * 0.75 + 0.5)]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_approximate_quartiles_within_rank_error(spark, scale):
+    from tests.conftest import data_dir, duck
+    folder = data_dir(scale)
+    got = {r["produto"]: r for r in jobs.approx_yield_quartiles(spark, folder).collect()}
+    values: dict[str, list[float]] = {}
+    for produto, v in duck(folder).sql(
+            'SELECT produto, "nrProdutividade" FROM harvest_reports '
+            "WHERE produto IS NOT NULL").fetchall():
+        values.setdefault(produto, [])
+        if v is not None:
+            values[produto].append(v)
+    assert set(got) == set(values)
+    for produto, vals in values.items():
+        row = got[produto]
+        assert row["n"] == len(vals)
+        if not vals:
+            assert row["q1"] is None and row["mediana"] is None and row["q3"] is None
+            continue
+        n = len(vals)
+        for label, q in (("q1", 0.25), ("mediana", 0.5), ("q3", 0.75)):
+            x = row[label]
+            assert x in vals
+            below = sum(v < x for v in vals)
+            upto = sum(v <= x for v in vals)
+            assert below <= (q + 0.01) * n and upto >= (q - 0.01) * n
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_approximate_distinct_within_ten_percent(spark, scale):
+    from tests.conftest import data_dir, duck
+    folder = data_dir(scale)
+    exact = {(p, a): (n, d) for p, a, n, d in duck(folder).sql(
+        'SELECT produto, "nrAno", count(*), count(DISTINCT municipio) FROM harvest_reports '
+        'WHERE produto IS NOT NULL AND "nrAno" IS NOT NULL GROUP BY ALL').fetchall()}
+    got = {(r["produto"], r["nrAno"]): (r["relatorios"], r["municipios"])
+           for r in jobs.approx_distinct_municipalities(spark, folder).collect()}
+    assert set(got) == set(exact)
+    for key, (n, d) in exact.items():
+        assert got[key][0] == n
+        assert abs(got[key][1] - d) <= 0.1 * d
