@@ -60,40 +60,71 @@ def init_network(d: int, rng: np.random.Generator, hidden=HIDDEN) -> Network:
     return Network(layers)
 
 
+class _Workspace:
+    """Buffers reused every epoch, so training allocates no large arrays."""
+
+    def __init__(self, net: Network, n: int):
+        widths = [w.shape[1] for w, _ in net.layers]
+        self.pre = [np.empty((n, k)) for k in widths[:-1]]
+        self.act = [np.empty((n, k)) for k in widths[:-1]]
+        self.back = [np.empty((n, k)) for k in widths[:-1]]
+        self.rand = [np.empty((n, k)) for k in widths[:-1]]
+        self.keep = [np.empty((n, k), dtype=bool) for k in widths[:-1]]
+        self.out = np.empty((n, 1))
+        self.g = np.empty((n, 1))
+        self.grads = [(np.empty_like(w), np.empty_like(b)) for w, b in net.layers]
+
+
 def _loss_and_grads(net: Network, x: np.ndarray, ybar: np.ndarray, yvar: np.ndarray,
-                    w: np.ndarray, dropout: float, rng: np.random.Generator):
-    """Weighted squared error Σ w·((ybar - p)² + yvar) / Σ w, and its gradients."""
+                    w: np.ndarray, dropout: float, rng: np.random.Generator,
+                    ws: _Workspace | None = None):
+    """Weighted squared error Σ w·((ybar - p)² + yvar) / Σ w, and its gradients.
+
+    Works in the buffers of ``ws``; the returned gradients live there too and
+    are overwritten by the next call.
+    """
+    if ws is None:
+        ws = _Workspace(net, x.shape[0])
     total = w.sum()
-    acts, masks, pre = [x], [], []
+    scale = 1.0 / (1.0 - dropout) if dropout > 0 else 1.0
     h = x
-    for wt, b in net.layers[:-1]:
-        z = h @ wt + b
-        a = np.maximum(z, 0.0)
+    hidden = len(net.layers) - 1
+    for i in range(hidden):
+        wt, b = net.layers[i]
+        z, a = ws.pre[i], ws.act[i]
+        np.matmul(h, wt, out=z)
+        np.add(z, b, out=z)
+        np.maximum(z, 0.0, out=a)
         if dropout > 0:
-            m = (rng.random(a.shape) >= dropout) / (1.0 - dropout)
-            a = a * m
-        else:
-            m = None
-        pre.append(z)
-        masks.append(m)
-        acts.append(a)
+            rng.random(out=ws.rand[i])
+            np.greater_equal(ws.rand[i], dropout, out=ws.keep[i])
+            np.multiply(a, ws.keep[i], out=a)
+            np.multiply(a, scale, out=a)
         h = a
     w_out, b_out = net.layers[-1]
-    p = (h @ w_out + b_out)[:, 0]
+    np.matmul(h, w_out, out=ws.out)
+    p = ws.out[:, 0] + b_out[0]
     err = p - ybar
     loss = float((w * (err * err + yvar)).sum() / total)
-    g = (2.0 * w * err / total)[:, None]
-    grads = [None] * len(net.layers)
-    grads[-1] = (acts[-1].T @ g, g.sum(axis=0))
-    back = g @ w_out.T
-    for i in range(len(net.layers) - 2, -1, -1):
-        if masks[i] is not None:
-            back = back * masks[i]
-        back = back * (pre[i] > 0)
-        grads[i] = (acts[i].T @ back, back.sum(axis=0))
-        if i > 0:
-            back = back @ net.layers[i][0].T
-    return loss, grads
+    g = ws.g
+    g[:, 0] = 2.0 * w * err / total
+    gw, gb = ws.grads[-1]
+    np.matmul(h.T, g, out=gw)
+    gb[...] = g.sum(axis=0)
+    upstream, weights = g, w_out
+    for i in range(hidden - 1, -1, -1):
+        back = ws.back[i]
+        np.matmul(upstream, weights.T, out=back)
+        if dropout > 0:
+            np.multiply(back, ws.keep[i], out=back)
+            np.multiply(back, scale, out=back)
+        np.greater(ws.pre[i], 0.0, out=ws.keep[i])
+        np.multiply(back, ws.keep[i], out=back)
+        gw, gb = ws.grads[i]
+        np.matmul((x if i == 0 else ws.act[i - 1]).T, back, out=gw)
+        gb[...] = back.sum(axis=0)
+        upstream, weights = back, net.layers[i][0]
+    return loss, ws.grads
 
 
 def train(x: np.ndarray, ybar: np.ndarray, yvar: np.ndarray, w: np.ndarray, seed: int,
@@ -101,30 +132,37 @@ def train(x: np.ndarray, ybar: np.ndarray, yvar: np.ndarray, w: np.ndarray, seed
     """Fit a network; returns it with the epochs run and the last training loss.
 
     Stops after ``patience`` epochs without a lower training loss (never,
-    when ``patience`` is None) and keeps the last weights.
+    when ``patience`` is None) and keeps the last weights. Adam updates the
+    weights in place.
     """
     rng = np.random.default_rng(seed)
     net = init_network(x.shape[1], rng, config.hidden)
-    m = [(np.zeros_like(a), np.zeros_like(b)) for a, b in net.layers]
-    v = [(np.zeros_like(a), np.zeros_like(b)) for a, b in net.layers]
+    ws = _Workspace(net, x.shape[0])
+    params = [arr for layer in net.layers for arr in layer]
+    m = [np.zeros_like(a) for a in params]
+    v = [np.zeros_like(a) for a in params]
+    tmp = [np.empty_like(a) for a in params]
     best, since, loss, epoch = np.inf, 0, np.nan, 0
-    b1, b2 = config.beta1, config.beta2
+    b1, b2, eps = config.beta1, config.beta2, config.eps
     for epoch in range(1, config.max_epochs + 1):
-        loss, grads = _loss_and_grads(net, x, ybar, yvar, w, config.dropout, rng)
-        new_layers = []
-        for i, ((wt, b), (gw, gb)) in enumerate(zip(net.layers, grads)):
-            mw, mb = m[i]
-            vw, vb = v[i]
-            mw = b1 * mw + (1 - b1) * gw
-            mb = b1 * mb + (1 - b1) * gb
-            vw = b2 * vw + (1 - b2) * gw * gw
-            vb = b2 * vb + (1 - b2) * gb * gb
-            m[i], v[i] = (mw, mb), (vw, vb)
-            c1, c2 = 1 - b1 ** epoch, 1 - b2 ** epoch
-            wt = wt - config.learning_rate * (mw / c1) / (np.sqrt(vw / c2) + config.eps)
-            b = b - config.learning_rate * (mb / c1) / (np.sqrt(vb / c2) + config.eps)
-            new_layers.append((wt, b))
-        net = Network(new_layers)
+        loss, grads = _loss_and_grads(net, x, ybar, yvar, w, config.dropout, rng, ws)
+        flat = [g for pair in grads for g in pair]
+        c1, c2 = 1 - b1 ** epoch, 1 - b2 ** epoch
+        step = config.learning_rate / c1
+        for p, g, mi, vi, t in zip(params, flat, m, v, tmp):
+            np.multiply(mi, b1, out=mi)
+            np.multiply(g, 1 - b1, out=t)
+            np.add(mi, t, out=mi)
+            np.multiply(vi, b2, out=vi)
+            np.multiply(g, g, out=t)
+            np.multiply(t, 1 - b2, out=t)
+            np.add(vi, t, out=vi)
+            np.divide(vi, c2, out=t)
+            np.sqrt(t, out=t)
+            np.add(t, eps, out=t)
+            np.divide(mi, t, out=t)
+            np.multiply(t, step, out=t)
+            np.subtract(p, t, out=p)
         if loss < best:
             best, since = loss, 0
         else:
