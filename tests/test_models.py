@@ -111,3 +111,30 @@ def test_regression_metrics_values(spark):
                                "k string, y double, p double")
     m = models.regression_metrics(df, ["k"], "y", "p").first()
     assert m["mse"] == pytest.approx(1 / 3) and m["r2"] == pytest.approx(0.5)
+
+
+def test_gradients_with_dropout_match_finite_differences():
+    """With the same dropout masks each call, the gradient is exact."""
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(9, 3))
+    ybar = rng.normal(size=9)
+    yvar = np.zeros(9)
+    w = np.ones(9)
+    net = networks.init_network(3, rng, hidden=(6, 5))
+
+    def loss_grads():
+        return networks._loss_and_grads(net, x, ybar, yvar, w, 0.2, np.random.default_rng(5))
+
+    _, grads = loss_grads()
+    grads = [(a.copy(), b.copy()) for a, b in grads]
+    eps = 1e-6
+    for li, (wt, b) in enumerate(net.layers):
+        for arr, g in ((wt, grads[li][0]), (b, grads[li][1])):
+            idx = tuple(rng.integers(0, s) for s in arr.shape)
+            old = arr[idx]
+            arr[idx] = old + eps
+            up, _ = loss_grads()
+            arr[idx] = old - eps
+            down, _ = loss_grads()
+            arr[idx] = old
+            assert g[idx] == pytest.approx((up - down) / (2 * eps), rel=1e-4, abs=1e-7)
