@@ -300,3 +300,16 @@ def request_manifest(spark: SparkSession, root: str) -> DataFrame:
 def feed_refresh(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return feeds.feed_refresh(_t(spark, root, "api_endpoints"),
                               _t(spark, root, "request_history"), as_of)
+
+
+def ingest_station_archives(spark: SparkSession, archives: str, roster: DataFrame,
+                            location: str, first_year: int = 2000,
+                            last_year: int = 2024) -> DataFrame:
+    """Yearly station ZIP archives to the stored hourly table, in one job chain.
+
+    Archives are unzipped once on the executors and the lines materialised,
+    since the audit, the preamble, the header and the data rows each read
+    them; then the roster audit runs, and the typed rows are appended.
+    """
+    lines = cut_lineage(stations.archive_lines(spark, archives))
+    return stations.hourly_ingest(lines, roster, location, first_year, last_year)
