@@ -376,3 +376,18 @@ def test_chart_bounds_pick_columns_and_parse_text(spark):
         dt.date(2020, 1, 2), dt.date(2020, 2, 1), 1.0, 3.0)
     empty = spark.createDataFrame([("x", 1.0)], "Date string, v double")
     assert filters.chart_bounds(empty, "2024-01-01").first()["data_min"] == dt.date(2024, 1, 1)
+
+
+def test_failure_message_needs_a_top_level_string(spark):
+    from lavoura.sources import documents
+    # Made-up error bodies.
+    bodies = [(1, 500, '{"message": "fora do ar"}'), (2, 503, '{"message": 5}'),
+              (3, 404, '{"a": {"message": "dentro"}, "message": 1}'), (4, 500, '["message"]'),
+              (5, None, None), (6, 200, '{"message": "ok"}'), (7, 502, '{cortado')]
+    df = spark.createDataFrame([(i, "u", "e", st, b) for i, st, b in bodies],
+                               "response_id long, url string, endpoint string, status int, "
+                               "body string")
+    got = {r["response_id"]: (r["status_efetivo"], r["mensagem"])
+           for r in documents.failed_responses(df).collect()}
+    assert got == {1: (500, "fora do ar"), 2: (503, None), 3: (404, None), 4: (500, None),
+                   5: (500, None), 7: (502, None)}
