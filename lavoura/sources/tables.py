@@ -12,36 +12,28 @@ import os
 from collections.abc import Mapping, Sequence
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lavoura.functions.columns import all_of
 
-KNOWN_TABLES = (
-    "harvest_reports", "station_hours", "station_lines", "station_roster", "credit_raw",
-    "gazetteer", "rate_raw", "fx_quotes", "api_endpoints", "request_history",
-    "api_responses", "log_events",
-)
-
-
 def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """All columns of a named table. An unknown table is an error."""
-    path = table_path(root, name)
-    if name not in KNOWN_TABLES and not os.path.exists(path):
-        raise ValueError(f"unknown table {name!r}")
-    return spark.read.parquet(path)
+    try:
+        return spark.read.parquet(table_path(root, name))
+    except AnalysisException as exc:
+        raise ValueError(f"unknown table {name!r} under {root!r}") from exc
 
 
 def equals_value(df: DataFrame, column: str, value: Any) -> Column:
     """``column = value``, where a null value selects nulls."""
     c = df[column]
-    if value is None:
-        return c.isNull()
-    return c.eqNullSafe(F.lit(value)) & c.isNotNull()
+    return c.isNull() if value is None else c == F.lit(value)
 
 
 def equality_filter(df: DataFrame, values: Mapping[str, Any]) -> DataFrame:

@@ -391,3 +391,19 @@ def test_failure_message_needs_a_top_level_string(spark):
            for r in documents.failed_responses(df).collect()}
     assert got == {1: (500, "fora do ar"), 2: (503, None), 3: (404, None), 4: (500, None),
                    5: (500, None), 7: (502, None)}
+
+
+def test_unknown_table_or_date_column_fails(spark, sf001):
+    with pytest.raises(ValueError):
+        tables.read_table(spark, sf001, "nao_existe")
+    with pytest.raises(ValueError):
+        tables.table_scan(spark, sf001, "station_hours", date_column="dia",
+                          first_date="2005-01-01")
+
+
+def test_station_scan_null_code_and_bounds(spark, sf001):
+    every = tables.station_scan(spark, sf001)
+    nulls = tables.station_scan(spark, sf001, codigo=None)
+    assert nulls.count() == every.where(F.col("codigo").isNull()).count()
+    bounded = tables.station_scan(spark, sf001, first_date="2005-01-01", last_date="2005-12-31")
+    assert bounded.count() == every.where(F.year("data") == 2005).count()
