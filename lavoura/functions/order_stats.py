@@ -26,15 +26,27 @@ from lavoura.lineage import cut_lineage
 EXACT_LIMIT = 200_000
 
 
+def _cuts_below(cuts: Column, v: Column, lo: int, hi: int) -> Column:
+    """How many of the sorted ``cuts`` are below ``v``, by binary search.
+
+    The answer lies in ``[lo, hi]``; the search unrolls into nested CASE
+    expressions of depth log2(hi - lo), which stay inside generated code.
+    """
+    if lo == hi:
+        return F.lit(lo)
+    mid = (lo + hi) // 2
+    return F.when(cuts[mid] >= v, _cuts_below(cuts, v, lo, mid)).otherwise(
+        _cuts_below(cuts, v, mid + 1, hi))
+
+
 def _bucket_round(rows: DataFrame, group: list[str], value: str, fanout: int,
                   accuracy: int) -> DataFrame:
-    """Rows tagged with their bucket ``_b`` among ``fanout`` approximate-quantile cuts
-    of their group, and each bucket's exact row count ``_bc`` and rows before it."""
+    """Rows tagged with their bucket ``_b`` among the ``fanout - 1`` approximate-quantile
+    cuts of their group."""
     pcts = [i / fanout for i in range(1, fanout)]
     cuts = rows.groupBy(*group).agg(F.percentile_approx(value, pcts, accuracy).alias("_cuts"))
-    v = F.col(value)
-    return rows.join(cuts, group).withColumn(
-        "_b", F.size(F.filter("_cuts", lambda c: c < v))).drop("_cuts")
+    bucket = _cuts_below(F.col("_cuts"), F.col(value), 0, len(pcts))
+    return rows.join(cuts, group).withColumn("_b", bucket).drop("_cuts")
 
 
 def _bucket_sizes(bucketed: DataFrame, group: list[str]) -> DataFrame:
@@ -50,7 +62,7 @@ def _holding(sizes: DataFrame, k: str = "_k") -> DataFrame:
 
 
 def kth_smallest(df: DataFrame, keys: Sequence[str], value: str, targets: DataFrame,
-                 *, exact_limit: int | None = None, fanout: int = 256,
+                 *, exact_limit: int | None = None, fanout: int = 32,
                  largest_group: int | None = None) -> DataFrame:
     """The value at zero-based rank ``k`` of each group's sorted non-null values.
 
@@ -67,7 +79,7 @@ def kth_smallest(df: DataFrame, keys: Sequence[str], value: str, targets: DataFr
         exact_limit = EXACT_LIMIT
     keys = list(keys)
     tkeys = keys + ["label"]
-    accuracy = max(10_000, fanout * 40)
+    accuracy = fanout * 64
     tgt = targets.select(*keys, "label", F.col("k").cast("long").alias("_k"))
     counts = (df.where(F.col(value).isNotNull())
               .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_cnt")))
