@@ -40,36 +40,44 @@ def daily_table(spark: SparkSession, root: str, first_year: int | None = None,
 # Indicators and yield.
 
 def monthly_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly mean of the daily policy rate, repeated rows counting each time."""
     return indicators.monthly_rate(_t(spark, root, "rate_raw"))
 
 
 def monthly_fx(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly mean dollar buy and sell quotes."""
     return indicators.monthly_fx(_t(spark, root, "fx_quotes"))
 
 
 def monthly_credit(spark: SparkSession, root: str, uf: str = "MG") -> DataFrame:
+    """Monthly state-wide operating, investment and marketing credit totals."""
     return indicators.monthly_credit(_t(spark, root, "credit_raw"), uf)
 
 
 def monthly_yield(spark: SparkSession, root: str) -> DataFrame:
+    """Mean reported yield per crop and month."""
     return indicators.monthly_yield(_t(spark, root, "harvest_reports"))
 
 
 def crop_list(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct crops with their report counts and year span."""
     return indicators.crop_list(_t(spark, root, "harvest_reports"))
 
 
 def monthly_weather(spark: SparkSession, root: str) -> DataFrame:
+    """State-wide monthly weather indicators over all station-days."""
     return weather.monthly_weather(daily_table(spark, root))
 
 
 def monthly_features(spark: SparkSession, root: str, uf: str = "MG") -> DataFrame:
+    """The twelve monthly model features, for months present in all four sources."""
     return indicators.monthly_features(
         _t(spark, root, "credit_raw"), daily_table(spark, root), _t(spark, root, "rate_raw"),
         _t(spark, root, "fx_quotes"), uf)
 
 
 def annual_indicators(spark: SparkSession, root: str, uf: str = "MG") -> DataFrame:
+    """The six economic features by year."""
     return indicators.annual_indicators(
         _t(spark, root, "credit_raw"), _t(spark, root, "rate_raw"),
         _t(spark, root, "fx_quotes"), uf)
@@ -88,6 +96,7 @@ def rate_ingest(spark: SparkSession, root: str) -> DataFrame:
 # Correlations.
 
 def correlation_table(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of each crop's monthly yield with the twelve indicators."""
     return correlation.correlation_table(
         _t(spark, root, "harvest_reports"), _t(spark, root, "rate_raw"),
         _t(spark, root, "fx_quotes"), _t(spark, root, "credit_raw"),
@@ -100,6 +109,7 @@ def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rank_crops_by_weather(spark: SparkSession, root: str) -> DataFrame:
+    """Crops ranked by their strongest absolute weather correlation."""
     return correlation.rank_crops_by_weather(correlation_table(spark, root))
 
 
@@ -107,19 +117,23 @@ def rank_crops_by_weather(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_backfill(spark: SparkSession, root: str, first_year: int = 2000,
                    last_year: int = 2024) -> DataFrame:
+    """Station-days rolled up from the hourly table for a range of years."""
     return daily_table(spark, root, first_year, last_year)
 
 
 def trailing_weather(spark: SparkSession, root: str) -> DataFrame:
+    """Weather over the four calendar months before each harvest month of a crop."""
     return weather.trailing_weather(_t(spark, root, "harvest_reports"),
                                     daily_table(spark, root))
 
 
 def station_data_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per station and year: rows, repeats, days, hours, failed-sensor and null cells."""
     return weather.station_data_quality(_t(spark, root, "station_hours"))
 
 
 def hourly_dedupe(spark: SparkSession, root: str) -> DataFrame:
+    """The hourly table with repeated loads removed, keeping the first load."""
     return weather.hourly_dedupe(_t(spark, root, "station_hours"))
 
 
@@ -149,54 +163,65 @@ def annual_feature_base(spark: SparkSession, root: str, align: str = "year",
 
 
 def annual_feature_base_monthly(spark: SparkSession, root: str, crops=None) -> DataFrame:
+    """Harvest rows with the trailing weather of their own month and the year's indicators."""
     return annual_feature_base(spark, root, "month", crops)
 
 
 def target_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Descriptive statistics of production and yield per crop."""
     return cleaning.target_summary(_t(spark, root, "harvest_reports"))
 
 
 def unit_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Production entered in kilograms divided back to tonnes."""
     return cleaning.unit_repair(_t(spark, root, "harvest_reports")).select(
         "id", "produto", "producao", "producao_corrigida")
 
 
 def clean_targets(spark: SparkSession, root: str) -> DataFrame:
+    """Complete monthly feature rows with each crop's yield outliers removed."""
     return cleaning.clean_targets(monthly_feature_base(spark, root))
 
 
 def feature_scaling(spark: SparkSession, root: str) -> DataFrame:
+    """Per-crop standardisation statistics for the features and the yield."""
     return cleaning.feature_scaling(cut_lineage(clean_targets(spark, root)))
 
 
 def train_test_split(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """Repeatable 80/20 train and test assignment of the cleaned rows."""
     split = cleaning.train_test_split(cut_lineage(clean_targets(spark, root)), seed=seed)
     return split.select("id", "produto", "conjunto")
 
 
 def model_eligibility(spark: SparkSession, root: str,
                       crops=tuple(DEFAULT_SWEEP_CROPS)) -> DataFrame:
+    """Which crop and target pairs have enough rows before and after cleaning."""
     return cleaning.model_eligibility(spark, annual_feature_base(spark, root, crops=crops),
                                       list(crops))
 
 
 def approx_yield_quartiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate yield quartiles per crop, within a 0.1% rank error."""
     return cleaning.approx_quartiles(_t(spark, root, "harvest_reports"))
 
 
 def approx_distinct_municipalities(spark: SparkSession, root: str) -> DataFrame:
+    """Reports and estimated distinct municipalities per crop and year."""
     return cleaning.approx_distinct_municipalities(_t(spark, root, "harvest_reports"))
 
 
 # Places.
 
 def municipality_geocode(spark: SparkSession, root: str, aliases=None) -> DataFrame:
+    """Gazetteer codes and coordinates for every harvest municipality name."""
     return places.municipality_geocode(_t(spark, root, "harvest_reports"),
                                        _t(spark, root, "gazetteer"),
                                        places.alias_table(spark, aliases))
 
 
 def unmatched_municipalities(spark: SparkSession, root: str) -> DataFrame:
+    """Harvest municipalities without coordinates, with the count of placed ones."""
     return places.unmatched_municipalities(municipality_geocode(spark, root))
 
 
@@ -204,59 +229,70 @@ def unmatched_municipalities(spark: SparkSession, root: str) -> DataFrame:
 
 def table_scan(spark: SparkSession, root: str, first_date="2005-01-01",
                last_date="2020-12-31", **codigo) -> DataFrame:
+    """Hourly rows for an optional station code and an inclusive date range."""
     return tables.station_scan(spark, root, first_date=first_date, last_date=last_date,
                                **codigo)
 
 
 def equality_filter(spark: SparkSession, root: str, values=None) -> DataFrame:
+    """Harvest rows whose columns equal given values."""
     values = {"produto": "Soja", "nrMes": 6, "coluna_inexistente": 1} if values is None \
         else values
     return tables.equality_filter(_t(spark, root, "harvest_reports"), values)
 
 
 def comparison_filter(spark: SparkSession, root: str, specs=None) -> DataFrame:
+    """Harvest rows passing every column-to-value comparison."""
     specs = [("nrAno", ">=", 2020), ("produto", "==", "Soja")] if specs is None else specs
     return filters.comparison_filter(_t(spark, root, "harvest_reports"), specs)
 
 
 def saved_filter_set(spark: SparkSession, root: str, specs=None) -> DataFrame:
+    """Harvest rows passing an edited list of saved filters."""
     specs = ([("nrAno", ">=", 2010), ("nrAno", ">=", 2015), ("nrMes", "!=", 1),
               ("nrMes", "!=", 2)] if specs is None else specs)
     return filters.saved_filter_set(_t(spark, root, "harvest_reports"), specs)
 
 
 def delete_rows(spark: SparkSession, root: str, values=None) -> DataFrame:
+    """Harvest rows left after deleting those matching every given value."""
     values = {"produto": "Milho", "nrMes": 1} if values is None else values
     return tables.delete_matching(_t(spark, root, "harvest_reports"), values)
 
 
 def series_slice(spark: SparkSession, root: str, first_date="2015-01-01",
                  last_date="2019-12-31", value: str = "cotacao_venda") -> DataFrame:
+    """Date and value pairs of the dollar series between two dates."""
     return filters.series_slice(_t(spark, root, "fx_quotes"), first_date, last_date, value)
 
 
 def series_bounds(spark: SparkSession, root: str, value: str = "cotacao_compra",
                   as_of="2024-12-31") -> DataFrame:
+    """Date and value ranges of the dollar series, for chart axes."""
     return filters.series_bounds(_t(spark, root, "fx_quotes"), value, as_of)
 
 
 def preview_rows(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """The first harvest rows by id."""
     return tables.preview_rows(_t(spark, root, "harvest_reports"), "id", n)
 
 
 # Station files.
 
 def station_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Every archive member with the station metadata of its preamble."""
     return stations.station_catalog(_t(spark, root, "station_lines"))
 
 
 def station_coverage_audit(spark: SparkSession, root: str, first_year: int = 2000,
                            last_year: int = 2024) -> DataFrame:
+    """Per roster station and year: one file, several, or none and whether expected."""
     return stations.coverage_audit(_t(spark, root, "station_lines"),
                                    _t(spark, root, "station_roster"), first_year, last_year)
 
 
 def hourly_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Typed hourly rows parsed from the station files of roster stations."""
     return stations.hourly_rows(_t(spark, root, "station_lines"),
                                 _t(spark, root, "station_roster"))
 
@@ -264,40 +300,49 @@ def hourly_ingest(spark: SparkSession, root: str) -> DataFrame:
 # Statistics documents and feeds.
 
 def document_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Every statistics document checked against its required fields."""
     return documents.document_validation(_t(spark, root, "api_responses"))
 
 
 def document_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """One row per valid statistics document, with the sizes of its result lists."""
     return documents.document_variables(_t(spark, root, "api_responses"))
 
 
 def document_series(spark: SparkSession, root: str) -> DataFrame:
+    """One value per place and period of the valid statistics documents."""
     return documents.document_series(_t(spark, root, "api_responses"))
 
 
 def document_classifications(spark: SparkSession, root: str) -> DataFrame:
+    """Classifications and categories of the valid statistics documents."""
     return documents.document_classifications(_t(spark, root, "api_responses"))
 
 
 def failed_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Failed statistics responses as error records."""
     return documents.failed_responses(_t(spark, root, "api_responses"))
 
 
 def last_request(spark: SparkSession, root: str) -> DataFrame:
+    """The latest request time of every configured endpoint."""
     return feeds.last_request(_t(spark, root, "api_endpoints"),
                               _t(spark, root, "request_history"))
 
 
 def due_endpoints(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Which endpoints are due for a refresh at a given time."""
     return feeds.due_endpoints(_t(spark, root, "api_endpoints"),
                                _t(spark, root, "request_history"), as_of)
 
 
 def request_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """One full URL per endpoint and parameter set."""
     return feeds.request_manifest(_t(spark, root, "api_endpoints"))
 
 
 def feed_refresh(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The requests of every endpoint due at a given time."""
     return feeds.feed_refresh(_t(spark, root, "api_endpoints"),
                               _t(spark, root, "request_history"), as_of)
 
