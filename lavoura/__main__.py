@@ -20,9 +20,10 @@ def available_jobs() -> dict:
     found = {}
     for module in (jobs, models, streams):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
-            params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == module.__name__ and not name.startswith("_") \
-                    and params[:2] == ["spark", "root"]:
+            params = list(inspect.signature(fn).parameters.values())
+            runnable = ([p.name for p in params[:2]] == ["spark", "root"]
+                        and all(p.default is not p.empty for p in params[2:]))
+            if fn.__module__ == module.__name__ and not name.startswith("_") and runnable:
                 found[name] = fn
     return found
 
