@@ -93,8 +93,12 @@ def founding_date(v: Column) -> Column:
 
 
 def observation_date(v: Column) -> Column:
-    """'YYYY/M/D' or 'YYYY-MM-DD'."""
-    return F.coalesce(F.try_to_date(v, "yyyy/M/d"), F.try_to_date(v, "yyyy-MM-dd"))
+    """'YYYY/M/D' or 'YYYY-MM-DD'.
+
+    The format is chosen by the separator, so no row pays for a failed parse.
+    """
+    return F.when(F.contains(v, F.lit("/")), F.try_to_date(v, "yyyy/M/d")).otherwise(
+        F.try_to_date(v, "yyyy-MM-dd"))
 
 
 def observation_hour(v: Column) -> Column:
@@ -168,21 +172,48 @@ def _is_header(line: Column) -> Column:
     return F.startswith(line, F.lit("Data")) | F.startswith(line, F.lit("DATA (YYYY-MM-DD)"))
 
 
+def _header_positions(header: Column) -> list[Column]:
+    """Position (1-based, 0 when absent) of each field in a member's header line."""
+    fields = F.split(header, ";", -1)
+
+    def position(names: list[str]) -> Column:
+        found = [F.array_position(fields, n) for n in names]
+        return F.greatest(*found) if len(found) > 1 else found[0]
+
+    cols = [position(DATE_HEADERS).alias("_p_data"), position(HOUR_HEADERS).alias("_p_hora")]
+    return cols + [position(MEASURE_HEADERS[m]).alias(f"_p_{m}") for m in MEASURES]
+
+
 def member_layouts(lines: DataFrame) -> DataFrame:
     """Per member: the header line number and the position of every field."""
     headers = lines.where(_is_header(F.col("line")))
     first = headers.groupBy("archive", "member").agg(
         F.min(F.struct("line_no", "line")).alias("_h"))
-    fields = F.split(F.col("_h.line"), ";", -1)
+    return first.select("archive", "member", F.col("_h.line_no").alias("header_line"),
+                        *_header_positions(F.col("_h.line")))
 
-    def position(names: list[str]) -> Column:
-        return F.greatest(*[F.array_position(fields, n) for n in names]) if len(names) > 1 \
-            else F.array_position(fields, names[0])
 
-    cols = [F.col("_h.line_no").alias("header_line"),
-            position(DATE_HEADERS).alias("_p_data"), position(HOUR_HEADERS).alias("_p_hora")]
-    cols += [position(MEASURE_HEADERS[m]).alias(f"_p_{m}") for m in MEASURES]
-    return first.select("archive", "member", *cols)
+def member_facts(lines: DataFrame) -> DataFrame:
+    """Per member with a header: its typed preamble metadata and header layout.
+
+    One aggregation over the few lines that matter (the eight preamble lines
+    and header candidates; the filter reaches the Parquet scan), one row
+    per member.
+    """
+    few = lines.where((F.col("line_no") < 8) | _is_header(F.col("line")))
+    value = preamble_value(F.col("line"))
+    aggs = [F.max(F.when(F.col("line_no") == i, value)).alias(name)
+            for i, name in enumerate(PREAMBLE)]
+    aggs.append(F.min(F.when(_is_header(F.col("line")), F.struct("line_no", "line")))
+                .alias("_h"))
+    facts = few.groupBy("archive", "member").agg(*aggs).where(F.col("_h").isNotNull())
+    return facts.select(
+        "archive", "member", base_name().alias("base_name"), "regiao", "uf", "estacao",
+        "codigo", decimal_comma("latitude").alias("latitude"),
+        decimal_comma("longitude").alias("longitude"),
+        decimal_comma("altitude").alias("altitude"),
+        founding_date(F.col("data_fundacao")).alias("data_fundacao"),
+        F.col("_h.line_no").alias("header_line"), *_header_positions(F.col("_h.line")))
 
 
 def parse_observations(lines: DataFrame, members: DataFrame) -> DataFrame:
@@ -195,30 +226,42 @@ def parse_observations(lines: DataFrame, members: DataFrame) -> DataFrame:
     """
     body = lines.join(members, ["archive", "member"]).where(
         F.col("line_no") > F.col("header_line"))
-    fields = F.split(F.col("line"), ";", -1)
-
-    def field(name: str) -> Column:
-        pos = F.col(f"_p_{name}")
-        v = F.when(pos > 0, F.get(fields, pos - 1))
-        return F.when(F.trim(v) != "", v)
-
-    raw_date, raw_hour = field("data"), field("hora")
-    out = body.where(raw_date.isNotNull() | raw_hour.isNotNull()).select(
+    meta = ["data_fundacao", "estacao", "codigo", "latitude", "longitude", "altitude", "uf",
+            "regiao"]
+    # Split each line once; the fields are then picked by position. Kept as
+    # separate projections so the split is not repeated for every field.
+    split = body.select("archive", "member", "line_no", *meta,
+                        *[F.col(f"_p_{n}") for n in ["data", "hora", *MEASURES]],
+                        F.split(F.col("line"), ";", -1).alias("_f"))
+    names = ["data", "hora", *MEASURES]
+    picked = split.select(
+        "archive", "member", "line_no", *meta,
+        *[F.when(F.col(f"_p_{n}") > 0, F.get(F.col("_f"), F.col(f"_p_{n}") - 1)).alias(n)
+          for n in names])
+    cleaned = picked.select(
+        "archive", "member", "line_no", *meta,
+        *[F.when(F.trim(F.col(n)) != "", F.col(n)).alias(n) for n in names])
+    out = cleaned.where(F.col("data").isNotNull() | F.col("hora").isNotNull()).select(
         "archive", "member", F.col("line_no").cast("int"),
-        observation_date(raw_date).alias("data"), observation_hour(raw_hour).alias("hora"),
-        "data_fundacao",
-        *[decimal_comma(field(m)).alias(m) for m in MEASURES],
+        observation_date(F.col("data")).alias("data"),
+        observation_hour(F.col("hora")).alias("hora"),
+        "data_fundacao", *[decimal_comma(m).alias(m) for m in MEASURES],
         "estacao", "codigo", "latitude", "longitude", "altitude", "uf", "regiao")
     return out.select(*HOURLY_INGEST_COLUMNS)
 
 
 def hourly_rows(lines: DataFrame, roster: DataFrame) -> DataFrame:
-    """Station lines of roster members as typed hourly weather rows."""
-    wanted = roster_members(lines, roster).select("archive", "member")
-    meta = station_catalog(lines).join(wanted, ["archive", "member"], "left_semi")
-    layout = member_layouts(lines)
-    members = meta.join(layout, ["archive", "member"]).drop("base_name")
-    return parse_observations(lines.join(wanted, ["archive", "member"], "left_semi"), members)
+    """Station lines of roster members as typed hourly weather rows.
+
+    Two passes over the lines: one aggregation for every member's preamble
+    and header (matched against the broadcast roster on that one-row-per-
+    member table), and the parse of the data lines of matching members.
+    """
+    facts = member_facts(lines)
+    r = F.broadcast(roster.select("pattern"))
+    wanted = facts.join(r, facts["base_name"].contains(r["pattern"]), "left_semi")
+    wanted = wanted.drop("base_name")
+    return parse_observations(lines, wanted)
 
 
 def hourly_ingest(lines: DataFrame, roster: DataFrame, location: str, first_year: int = 2000,
