@@ -89,9 +89,13 @@ def kth_smallest(df: DataFrame, keys: Sequence[str], value: str, targets: DataFr
         return int(row[0] or 0)
 
     if largest_group is not None and largest_group <= exact_limit:
-        size = largest_group
-    else:
-        size = widest(counts, keys)
+        # Every group is small enough to rank its rows in one task: one window.
+        rank = Window.partitionBy(*keys).orderBy(value)
+        ranked = (df.where(F.col(value).isNotNull()).select(*keys, value)
+                  .withColumn("_r", F.row_number().over(rank) - 1))
+        hit = ranked.join(tgt, keys).where(F.col("_r") == F.col("_k"))
+        return hit.select(*keys, "label", F.col(value).alias("value"))
+    size = widest(counts, keys)
     if size > exact_limit:
         bucketed = _bucket_round(counts, keys, value, fanout, accuracy)
         chosen = _holding(_bucket_sizes(bucketed, keys).join(tgt, keys)).select(
