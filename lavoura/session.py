@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,11 +41,9 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
-    if root.startswith("file:"):
-        root = root[len("file:"):]
     return root.rstrip("/")
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder name under :func:`shared_root` for one run."""
-    return os.path.join(shared_root(spark), f"lavoura-{purpose}-{uuid.uuid4().hex}")
+    return f"{shared_root(spark)}/lavoura-{purpose}-{uuid.uuid4().hex}"

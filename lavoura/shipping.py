@@ -1,22 +1,21 @@
 """Making the package importable by Python workers on every executor.
 
-Jobs that run Python on executors (network fits, scoring, unzipping)
-pickle functions of this package by reference, so workers must be able
-to import it. ``ship_package`` zips the installed package once per
-application into the cluster's shared folder and registers it with
-``addPyFile``, as ``spark-submit --py-files`` would.
+Jobs that run Python on executors pickle functions of this package by
+reference, so workers must be able to import it. ``ship_package`` zips
+the installed package once per application and hands the archive to
+Spark with ``addPyFile``, which sends it to the executors, as
+``spark-submit --py-files`` would.
 """
 
 from __future__ import annotations
 
-import hashlib
 import os
+import tempfile
 import zipfile
 
 from pyspark.sql import SparkSession
 
 import lavoura
-from lavoura.session import shared_root
 
 _SHIPPED: set[str] = set()
 
@@ -31,26 +30,19 @@ def _package_files(base: str):
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Register a zip of the package with the application, once."""
+    """Register a zip of the package with the application, once.
+
+    The zip is built beside the driver's process, and Spark serves it to
+    executors from there; no shared folder is needed.
+    """
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
     base = os.path.dirname(os.path.abspath(lavoura.__file__))
     parent = os.path.dirname(base)
-    files = list(_package_files(base))
-    digest = hashlib.sha1()
-    for path in files:
-        with open(path, "rb") as fh:
-            digest.update(path.encode())
-            digest.update(fh.read())
-    root = shared_root(spark)
-    os.makedirs(root, exist_ok=True)
-    target = os.path.join(root, f"lavoura-code-{digest.hexdigest()[:16]}.zip")
-    if not os.path.exists(target):
-        partial = f"{target}.{os.getpid()}.part"
-        with zipfile.ZipFile(partial, "w", zipfile.ZIP_DEFLATED) as zf:
-            for path in files:
-                zf.write(path, os.path.relpath(path, parent))
-        os.replace(partial, target)
+    target = os.path.join(tempfile.mkdtemp(prefix="lavoura-code-"), "lavoura.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for path in _package_files(base):
+            zf.write(path, os.path.relpath(path, parent))
     spark.sparkContext.addPyFile(target)
     _SHIPPED.add(app)
