@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lavoura.llm import language_id, mixing, neighbours, packing, quality, simhash
+from lavoura.llm import language_id, mixing, neighbours, packing, quality, search, simhash
 from lavoura.llm import token_counts as tokens
 from lavoura.llm import url_filter
 from lavoura.sources.tables import read_table
@@ -75,3 +75,8 @@ def vector_neighbours(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(read_table(spark, root, "documents"))
+
+
+def related_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match every hundredth document best."""
+    return search.similar_documents(read_table(spark, root, "documents"))
