@@ -46,25 +46,28 @@ def all_of(predicates: list[Column]) -> Column:
 def safe_corr(x: Column | str, y: Column | str) -> Column:
     """Pearson r over the rows where both x and y are non-null.
 
-    Null when fewer than two such rows or when either side is constant
-    over them. Spark's ``corr`` fails on a constant side under ANSI mode,
-    and merging partial aggregates across partitions can leave a tiny
-    non-zero variance for a constant column, so the guard compares the
-    minimum with the maximum instead of testing the variance.
+    Null when fewer than two such rows, when a value is NaN, or when either
+    side is constant over them. Means of equal values can differ in their last
+    bits, so a side is constant when its range is within a trillionth of its
+    size; anything narrower would correlate rounding errors.
     """
     xc = F.col(x) if isinstance(x, str) else x
     yc = F.col(y) if isinstance(y, str) else y
     both = xc.isNotNull() & yc.isNotNull()
     x_pair = F.when(both, xc)
     y_pair = F.when(both, yc)
-    varies = (F.min(x_pair) < F.max(x_pair)) & (F.min(y_pair) < F.max(y_pair))
+
+    def varies(c: Column) -> Column:
+        low, high = F.min(c), F.max(c)
+        return high - low > F.greatest(F.abs(low), F.abs(high)) * F.lit(1e-12)
+
     sxy = F.regr_sxy(yc, xc)
     sxx = F.regr_sxx(yc, xc)
     syy = F.regr_syy(yc, xc)
-    r = F.try_divide(sxy, F.sqrt(sxx * syy))
+    r = F.try_divide(sxy, F.sqrt(sxx) * F.sqrt(syy))
     # Rounding can push |r| a hair above 1 for perfectly linear series.
     clipped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
-    return F.when(varies, clipped)
+    return F.when(varies(x_pair) & varies(y_pair) & r.isNotNull() & ~F.isnan(r), clipped)
 
 
 def wind_direction(c: Column | str) -> tuple[Column, Column]:

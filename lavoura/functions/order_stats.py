@@ -2,15 +2,11 @@
 
 A quartile or median per crop is a rank selection. Sorting each crop
 with a window puts the whole crop in one task, and one crop may hold a
-third of all rows. Instead, values are first collapsed to distinct
-``(value, count)`` pairs, and while any group still has too many
-distinct values, each group's candidates are cut into ``fanout``
-buckets at approximate quantiles (a mergeable sketch, computed with
-partial aggregation), the exact count of each bucket is taken, and only
-the bucket that holds the wanted rank is kept. Each round shrinks the
-candidates by about ``fanout``; the last step ranks the few remaining
-distinct values with a window. The answer is exact; the sketch only
-steers the search.
+third of all rows. Instead, values are collapsed to distinct ``(value,
+count)`` pairs, each group is cut into buckets at approximate quantiles
+(a mergeable sketch, computed with partial aggregation), the exact count
+of each bucket is taken, and only the bucket that holds the wanted rank
+is sorted. The answer is exact; the sketch only decides where to cut.
 """
 
 from __future__ import annotations
@@ -22,8 +18,8 @@ from pyspark.sql import functions as F
 
 from lavoura.lineage import cut_lineage
 
-# Largest number of distinct candidate values ranked in one task.
-EXACT_LIMIT = 200_000
+# Buckets per group.
+FANOUT = 64
 
 
 def _cuts_below(cuts: Column, v: Column, lo: int, hi: int) -> Column:
@@ -39,86 +35,36 @@ def _cuts_below(cuts: Column, v: Column, lo: int, hi: int) -> Column:
         _cuts_below(cuts, v, mid + 1, hi))
 
 
-def _bucket_round(rows: DataFrame, group: list[str], value: str, fanout: int,
-                  accuracy: int) -> DataFrame:
-    """Rows tagged with their bucket ``_b`` among the ``fanout - 1`` approximate-quantile
-    cuts of their group."""
-    pcts = [i / fanout for i in range(1, fanout)]
-    cuts = rows.groupBy(*group).agg(F.percentile_approx(value, pcts, accuracy).alias("_cuts"))
-    bucket = _cuts_below(F.col("_cuts"), F.col(value), 0, len(pcts))
-    return rows.join(cuts, group).withColumn("_b", bucket).drop("_cuts")
-
-
-def _bucket_sizes(bucketed: DataFrame, group: list[str]) -> DataFrame:
-    sizes = bucketed.groupBy(*group, "_b").agg(F.sum("_cnt").alias("_bc"))
-    before = Window.partitionBy(*group).orderBy("_b").rowsBetween(
-        Window.unboundedPreceding, -1)
-    return sizes.withColumn("_before", F.coalesce(F.sum("_bc").over(before), F.lit(0)))
-
-
-def _holding(sizes: DataFrame, k: str = "_k") -> DataFrame:
-    return sizes.where((F.col("_before") <= F.col(k)) & (F.col(k) < F.col("_before")
-                                                          + F.col("_bc")))
-
-
-def kth_smallest(df: DataFrame, keys: Sequence[str], value: str, targets: DataFrame,
-                 *, exact_limit: int | None = None, fanout: int = 32,
-                 largest_group: int | None = None) -> DataFrame:
+def kth_smallest(df: DataFrame, keys: Sequence[str], value: str, targets: DataFrame
+                 ) -> DataFrame:
     """The value at zero-based rank ``k`` of each group's sorted non-null values.
 
     ``targets`` has the ``keys`` columns plus ``label`` and ``k``; a group
     may have several targets. Duplicates count once per row. Targets with
     ``k`` outside ``[0, n)`` give no row. Returns ``keys``, ``label`` and
-    ``value``. ``largest_group``, when known, bounds the rows of any group
-    and saves a pass when it is below ``exact_limit``.
-
-    The first narrowing round cuts each group once, whatever its number of
-    targets; later rounds run on the few candidates left per target.
+    ``value``.
     """
-    if exact_limit is None:
-        exact_limit = EXACT_LIMIT
     keys = list(keys)
-    tkeys = keys + ["label"]
-    accuracy = fanout * 64
-    tgt = targets.select(*keys, "label", F.col("k").cast("long").alias("_k"))
     counts = (df.where(F.col(value).isNotNull())
               .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_cnt")))
-
-    def widest(c: DataFrame, group: list[str]) -> int:
-        row = c.groupBy(*group).count().agg(F.max("count")).first()
-        return int(row[0] or 0)
-
-    if largest_group is not None and largest_group <= exact_limit:
-        # Every group is small enough to rank its rows in one task: one window.
-        rank = Window.partitionBy(*keys).orderBy(value)
-        ranked = (df.where(F.col(value).isNotNull()).select(*keys, value)
-                  .withColumn("_r", F.row_number().over(rank) - 1))
-        hit = ranked.join(tgt, keys).where(F.col("_r") == F.col("_k"))
-        return hit.select(*keys, "label", F.col(value).alias("value"))
-    size = widest(counts, keys)
-    if size > exact_limit:
-        bucketed = _bucket_round(counts, keys, value, fanout, accuracy)
-        chosen = _holding(_bucket_sizes(bucketed, keys).join(tgt, keys)).select(
-            *tkeys, "_b", (F.col("_k") - F.col("_before")).alias("_k"))
-        cand = cut_lineage(bucketed.join(chosen, keys + ["_b"]).drop("_b"))
-        size = widest(cand, tkeys)
-    else:
-        cand = counts.join(tgt, keys)
-    while size > exact_limit:
-        bucketed = _bucket_round(cand, tkeys, value, fanout, accuracy)
-        chosen = _holding(_bucket_sizes(bucketed, tkeys).join(
-            cand.select(*tkeys, "_k").distinct(), tkeys)).select(
-            *tkeys, "_b", (F.col("_k") - F.col("_before")).alias("_k2"))
-        cand = (bucketed.join(chosen, tkeys + ["_b"])
-                .drop("_b", "_k").withColumnRenamed("_k2", "_k"))
-        cand = cut_lineage(cand)
-        size = widest(cand, tkeys)
-
-    upto = Window.partitionBy(*tkeys).orderBy(value).rowsBetween(
+    percentages = [i / FANOUT for i in range(1, FANOUT)]
+    # Stored, so that bucket sizes and rows are cut at the same values.
+    cuts = cut_lineage(counts.groupBy(*keys).agg(
+        F.percentile_approx(value, percentages, FANOUT * 64).alias("_cuts")))
+    bucketed = counts.join(cuts, keys).withColumn(
+        "_b", _cuts_below(F.col("_cuts"), F.col(value), 0, len(percentages))).drop("_cuts")
+    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = bucketed.groupBy(*keys, "_b").agg(F.sum("_cnt").alias("_size")).withColumn(
+        "_before", F.coalesce(F.sum("_size").over(before), F.lit(0)))
+    wanted = targets.select(*keys, "label", F.col("k").cast("long").alias("_k"))
+    holding = sizes.join(wanted, keys).where(
+        (F.col("_before") <= F.col("_k")) & (F.col("_k") < F.col("_before") + F.col("_size")))
+    upto = Window.partitionBy(*keys, "label").orderBy(value).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    ranked = cand.withColumn("_cum", F.sum("_cnt").over(upto))
-    hit = ranked.where((F.col("_cum") - F.col("_cnt") <= F.col("_k"))
-                       & (F.col("_k") < F.col("_cum")))
+    ranked = bucketed.join(holding, [*keys, "_b"]).withColumn(
+        "_upto", F.col("_before") + F.sum("_cnt").over(upto))
+    hit = ranked.where((F.col("_upto") - F.col("_cnt") <= F.col("_k"))
+                       & (F.col("_k") < F.col("_upto")))
     return hit.select(*keys, "label", F.col(value).alias("value"))
 
 
@@ -128,8 +74,7 @@ def nearest_rank(q: float) -> Callable[[Column], Column]:
 
 
 def quantiles(df: DataFrame, keys: Sequence[str], value: str,
-              ranks: dict[str, Callable[[Column], Column]], *,
-              exact_limit: int | None = None) -> DataFrame:
+              ranks: dict[str, Callable[[Column], Column]]) -> DataFrame:
     """Exact order statistics per group as one wide row.
 
     ``ranks`` maps an output column to a function of the group's count
@@ -138,24 +83,20 @@ def quantiles(df: DataFrame, keys: Sequence[str], value: str,
     without a non-null value are absent.
     """
     keys = list(keys)
-    n = cut_lineage(df.where(F.col(value).isNotNull()).groupBy(*keys)
-                    .agg(F.count(F.lit(1)).alias("n")))
-    largest = n.agg(F.max("n")).first()[0] or 0
+    n = df.where(F.col(value).isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
     labels = list(ranks)
     targets = n.select(*keys, F.explode(F.array(*[
         F.struct(F.lit(lbl).alias("label"), fn(F.col("n")).cast("long").alias("k"))
         for lbl, fn in ranks.items()])).alias("_t")).select(*keys, "_t.label", "_t.k")
-    picked = kth_smallest(df, keys, value, targets, exact_limit=exact_limit,
-                          largest_group=largest)
+    picked = kth_smallest(df, keys, value, targets)
     wide = picked.groupBy(*keys).pivot("label", labels).agg(F.first("value"))
     return n.join(wide, keys, "left")
 
 
-def median_interpolated(df: DataFrame, keys: Sequence[str], value: str, *,
-                        exact_limit: int | None = None) -> DataFrame:
+def median_interpolated(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Median per group, the mean of the two middle values for an even count."""
     q = quantiles(df, keys, value, {
         "_lo": lambda n: F.floor((n - 1) / 2),
         "_hi": lambda n: F.ceil((n - 1) / 2),
-    }, exact_limit=exact_limit)
+    })
     return q.select(*keys, "n", ((F.col("_lo") + F.col("_hi")) / 2).alias("mediana"))

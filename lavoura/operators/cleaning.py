@@ -124,48 +124,28 @@ def feature_scaling(clean: DataFrame, target: str = "nrProdutividade") -> DataFr
     return scaling_statistics(clean, FEATURES + [target])
 
 
-def split_hash(columns: Sequence[str], seed: int = 42):
-    """A 64-bit hash of the seed and a row's values, the split's sort key."""
-    return F.xxhash64(F.lit(seed), *[F.col(c) for c in columns])
-
-
 def train_test_split(rows: DataFrame, keys: Sequence[str] = ("produto",),
                      id_cols: Sequence[str] = ("id",), test_fraction: float = 0.2,
-                     seed: int = 42, hash_columns: Sequence[str] | None = None) -> DataFrame:
-    """Assign exactly ceil(fraction·n) rows of each group to 'teste'.
-
-    Rows are ordered by a hash of the seed and their values, with the
-    ``id_cols`` (a unique row key within a group) breaking hash ties, and
-    the first ceil(fraction·n) of each group are the test rows. The
-    assignment depends only on the seed and the rows' values, never on
-    partitioning or row order. The cut-off hash of each group is found by
-    distributed rank selection, so no group is sorted in one task; only
-    rows tied with the cut-off are ranked by a window.
-    Returns the input rows with ``conjunto``.
+                     seed: int = 42) -> DataFrame:
+    """Assign ceil(fraction·n) rows of each group to 'teste', the others to 'treino'.
+
+    The test rows are those with the smallest hash of the seed and their
+    key, ``id_cols``, which is unique within a group. Sums and means in the
+    other columns may differ in their last bits from run to run, so they play
+    no part, and a row's side depends on no file layout or row order. The
+    cut-off hash of each group is found by distributed rank selection, so no
+    group is sorted in one task. Returns the input rows with ``conjunto``.
     """
     keys = list(keys)
-    hcols = list(hash_columns) if hash_columns is not None else list(rows.columns)
-    h = rows.withColumn("_h", split_hash(hcols, seed))
-    counts = cut_lineage(h.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).withColumn(
-        "_t", F.ceil(F.col("_n") * F.lit(test_fraction)).cast("long")))
-    largest = counts.agg(F.max("_n")).first()[0] or 0
-    targets = counts.where(F.col("_t") > 0).select(
-        *keys, F.lit("cut").alias("label"), (F.col("_t") - 1).alias("k"))
-    cut = kth_smallest(h, keys, "_h", targets, largest_group=largest).select(
+    hashed = rows.withColumn("_h", F.xxhash64(F.lit(seed), *[F.col(c) for c in id_cols]))
+    targets = hashed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).select(
+        *keys, F.lit("cut").alias("label"),
+        (F.ceil(F.col("_n") * F.lit(test_fraction)) - 1).cast("long").alias("k"))
+    cut = kth_smallest(hashed.select(*keys, "_h"), keys, "_h", targets).select(
         *keys, F.col("value").alias("_cut"))
-    h = h.join(counts.select(*keys, "_t"), keys).join(cut, keys, "left")
-    below = h.groupBy(*keys).agg(F.count_if(F.col("_h") < F.col("_cut")).alias("_below"))
-    h = h.join(below, keys)
-    ties = h.where(F.col("_h") == F.col("_cut"))
-    ids = list(id_cols)
-    tie_rank = Window.partitionBy(*keys).orderBy(*[F.col(c) for c in ids])
-    tie_test = (ties.withColumn("_r", F.row_number().over(tie_rank))
-                .where(F.col("_r") <= F.col("_t") - F.col("_below"))
-                .select(*keys, *ids, F.lit(True).alias("_tie")))
-    out = h.join(tie_test, keys + ids, "left")
-    test = (F.col("_h") < F.col("_cut")) | F.coalesce(F.col("_tie"), F.lit(False))
-    out = out.withColumn("conjunto", F.when(test, "teste").otherwise("treino"))
-    return out.drop("_h", "_t", "_cut", "_below", "_tie")
+    test = F.coalesce(F.col("_h") <= F.col("_cut"), F.lit(False))
+    return hashed.join(cut, keys, "left").withColumn(
+        "conjunto", F.when(test, "teste").otherwise("treino")).select(*rows.columns, "conjunto")
 
 
 def approx_quartiles(harvest: DataFrame, accuracy: int = 1000) -> DataFrame:

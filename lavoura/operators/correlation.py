@@ -164,8 +164,11 @@ j AS (SELECT produto, fonte, variavel, x, yv,
              CASE WHEN x IS NOT NULL AND yv IS NOT NULL THEN yv END AS yp
       FROM y JOIN ind USING (ano, mes))
 SELECT produto, fonte, variavel,
-       CASE WHEN min(xp) < max(xp) AND min(yp) < max(yp)
-            THEN greatest(-1.0, least(1.0, regr_sxy(yv, x) / sqrt(regr_sxx(yv, x) * regr_syy(yv, x))))
+       CASE WHEN max(xp) - min(xp) > 1e-12 * greatest(abs(min(xp)), abs(max(xp)))
+                 AND max(yp) - min(yp) > 1e-12 * greatest(abs(min(yp)), abs(max(yp)))
+                 AND NOT isnan(max(xp)) AND NOT isnan(max(yp))
+            THEN greatest(-1.0, least(1.0, regr_sxy(yv, x)
+                                           / (sqrt(regr_sxx(yv, x)) * sqrt(regr_syy(yv, x)))))
        END AS correlacao
 FROM j GROUP BY produto, fonte, variavel
 HAVING count(*) >= 3

@@ -30,8 +30,8 @@ def _predicate(df: DataFrame, spec: Spec) -> Column:
     v = F.lit(value)
     test = {"==": c == v, "!=": c != v, ">": c > v, "<": c < v, ">=": c >= v,
             "<=": c <= v}[op]
-    # A null cell fails every test, != included.
-    return c.isNotNull() & F.coalesce(test, F.lit(False))
+    # A null cell makes every test null, != included, and a filter drops it.
+    return test
 
 
 def comparison_filter(df: DataFrame, specs: Iterable[Spec]) -> DataFrame:

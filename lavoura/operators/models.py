@@ -5,8 +5,7 @@ window month, so a model's rows collapse to at most a few hundred
 distinct feature vectors however many harvest rows it has. Spark does
 the cleaning, the split and that reduction (one aggregation with partial
 aggregation), then fits every model in parallel with ``applyInPandas``,
-one small group per model key. A reduced group above ``MAX_GROUP_ROWS``
-is not fitted (status 'rejeitado') rather than overloading one task.
+one small group per model key.
 
 Forests: MLlib's distributed random forest, one fit per requested crop.
 """
@@ -23,12 +22,11 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lavoura.functions.columns import all_of
 from lavoura.operators import networks
 from lavoura.operators.networks import TrainConfig
 from lavoura.shipping import ship_package
 
-MAX_GROUP_ROWS = 200_000
-
 FIT_FIELDS = (
     "status string, epocas int, perda_final double, n_treino long, n_teste long, "
     "mse double, r2 double, x_media array<double>, x_escala array<double>, "
@@ -110,15 +108,10 @@ def fit_networks(reduced: DataFrame, keys: Sequence[str], features: Sequence[str
     """
     keys = list(keys)
     ship_package(reduced.sparkSession)
-    sizes = reduced.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    ok_keys = sizes.where(F.col("_rows") <= MAX_GROUP_ROWS).select(*keys)
-    too_big = sizes.where(F.col("_rows") > MAX_GROUP_ROWS).select(
-        *keys, F.lit("rejeitado").alias("status"))
     key_schema = ", ".join(f"{k} string" for k in keys)
     schema = f"{key_schema}, {FIT_FIELDS}"
-    fitted = (reduced.join(ok_keys, keys, "left_semi").groupBy(*keys)
-              .applyInPandas(_fit_function(keys, list(features), config, split_col), schema))
-    return fitted.unionByName(too_big, allowMissingColumns=True)
+    return reduced.groupBy(*keys).applyInPandas(
+        _fit_function(keys, list(features), config, split_col), schema)
 
 
 def model_table(fitted: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -131,10 +124,11 @@ def save_models(models: DataFrame, location: str) -> None:
     models.write.mode("overwrite").parquet(location)
 
 
-def load_networks(spark: SparkSession, location: str) -> list[dict]:
-    """Stored models as in-memory networks with their scalers (a few rows)."""
+def load_networks(spark: SparkSession, location: str, **key: str) -> list[dict]:
+    """Stored models with the given key values, as in-memory networks with their scalers."""
     out = []
-    for row in spark.read.parquet(location).collect():
+    stored = spark.read.parquet(location)
+    for row in stored.where(all_of([F.col(c) == v for c, v in key.items()])).collect():
         dims = list(row["camadas"])
         pesos = list(row["pesos"])
         layers = []

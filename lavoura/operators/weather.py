@@ -101,7 +101,7 @@ def daily_backfill(hours: DataFrame, location: str, first_year: int = 2000,
     """
     daily = daily_weather(hours, first_year, last_year).withColumn(
         "ano", F.year("data").cast("int"))
-    (daily.repartition("ano").write.mode("overwrite")
+    (daily.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("ano").parquet(location))
 

@@ -8,6 +8,7 @@ values the analyses use; pass others by keyword.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lavoura.lineage import cut_lineage
 from lavoura.operators import (
@@ -19,7 +20,8 @@ from lavoura.operators import (
     places,
     weather,
 )
-from lavoura.schemas import DEFAULT_SWEEP_CROPS
+from lavoura.schemas import CREDIT_COLUMNS, DEFAULT_SWEEP_CROPS
+from lavoura.session import fresh_folder
 from lavoura.sources import documents, economic, feeds, stations, tables
 from lavoura.sources.tables import read_table
 
@@ -83,24 +85,32 @@ def annual_indicators(spark: SparkSession, root: str, uf: str = "MG") -> DataFra
         _t(spark, root, "fx_quotes"), uf)
 
 
-def credit_ingest(spark: SparkSession, root: str, uf: str = "MG") -> DataFrame:
-    """One state's typed credit rows (the rows the credit job stores)."""
-    return economic.credit_normalize(_t(spark, root, "credit_raw"), uf)
+def credit_ingest(spark: SparkSession, root: str, uf: str = "MG",
+                  location: str | None = None) -> DataFrame:
+    """Store one state's typed credit rows and yearly CSV files under ``location``."""
+    location = location or fresh_folder(spark, "credit")
+    stored = economic.credit_ingest(spark, _t(spark, root, "credit_raw"), f"{location}/credito",
+                                    f"{location}/csv", uf)
+    return stored.select(*CREDIT_COLUMNS)
 
 
-def rate_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """The typed daily rate in date order (the rows the rate job stores)."""
-    return economic.rate_series(_t(spark, root, "rate_raw"))
+def rate_ingest(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Store the typed daily rate and yearly CSV files under ``location``; rows by date."""
+    location = location or fresh_folder(spark, "rate")
+    return economic.rate_ingest(spark, _t(spark, root, "rate_raw"), f"{location}/selic",
+                                f"{location}/csv").orderBy("data")
 
 
 # Correlations.
 
-def correlation_table(spark: SparkSession, root: str) -> DataFrame:
-    """Correlation of each crop's monthly yield with the twelve indicators."""
-    return correlation.correlation_table(
+def correlation_table(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Correlation of each crop's monthly yield with the twelve indicators, stored at ``location``."""
+    location = location or fresh_folder(spark, "correlations")
+    correlation.write_correlations(cut_lineage(correlation.correlation_table(
         _t(spark, root, "harvest_reports"), _t(spark, root, "rate_raw"),
         _t(spark, root, "fx_quotes"), _t(spark, root, "credit_raw"),
-        daily_table(spark, root))
+        daily_table(spark, root))), location)
+    return spark.read.parquet(location)
 
 
 def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
@@ -116,9 +126,12 @@ def rank_crops_by_weather(spark: SparkSession, root: str) -> DataFrame:
 # Weather tables.
 
 def daily_backfill(spark: SparkSession, root: str, first_year: int = 2000,
-                   last_year: int = 2024) -> DataFrame:
-    """Station-days rolled up from the hourly table for a range of years."""
-    return daily_table(spark, root, first_year, last_year)
+                   last_year: int = 2024, location: str | None = None) -> DataFrame:
+    """Roll the hourly table up to station-days for a range of years, stored at ``location``."""
+    location = location or fresh_folder(spark, "daily")
+    weather.daily_backfill(_t(spark, root, "station_hours"), location, first_year, last_year)
+    years = F.col("ano").between(first_year, last_year)
+    return spark.read.parquet(location).where(years).select(*weather.DAILY_COLUMNS)
 
 
 def trailing_weather(spark: SparkSession, root: str) -> DataFrame:
@@ -178,9 +191,9 @@ def unit_repair(spark: SparkSession, root: str) -> DataFrame:
         "id", "produto", "producao", "producao_corrigida")
 
 
-def clean_targets(spark: SparkSession, root: str) -> DataFrame:
+def clean_targets(spark: SparkSession, root: str, crops=None) -> DataFrame:
     """Complete monthly feature rows with each crop's yield outliers removed."""
-    return cleaning.clean_targets(monthly_feature_base(spark, root))
+    return cleaning.clean_targets(monthly_feature_base(spark, root, crops))
 
 
 def feature_scaling(spark: SparkSession, root: str) -> DataFrame:
@@ -227,8 +240,7 @@ def unmatched_municipalities(spark: SparkSession, root: str) -> DataFrame:
 
 # Table operations.
 
-def table_scan(spark: SparkSession, root: str, first_date="2005-01-01",
-               last_date="2020-12-31", **codigo) -> DataFrame:
+def table_scan(spark: SparkSession, root: str, first_date=None, last_date=None, **codigo) -> DataFrame:
     """Hourly rows for an optional station code and an inclusive date range."""
     return tables.station_scan(spark, root, first_date=first_date, last_date=last_date,
                                **codigo)
@@ -254,10 +266,12 @@ def saved_filter_set(spark: SparkSession, root: str, specs=None) -> DataFrame:
     return filters.saved_filter_set(_t(spark, root, "harvest_reports"), specs)
 
 
-def delete_rows(spark: SparkSession, root: str, values=None) -> DataFrame:
-    """Harvest rows left after deleting those matching every given value."""
+def delete_rows(spark: SparkSession, root: str, values=None, location: str | None = None
+                ) -> DataFrame:
+    """Delete the harvest rows matching every given value; the rest is stored at ``location``."""
     values = {"produto": "Milho", "nrMes": 1} if values is None else values
-    return tables.delete_matching(_t(spark, root, "harvest_reports"), values)
+    return tables.delete_rows(spark, tables.table_path(root, "harvest_reports"), values,
+                              location or fresh_folder(spark, "harvest"))
 
 
 def series_slice(spark: SparkSession, root: str, first_date="2015-01-01",
@@ -291,10 +305,11 @@ def station_coverage_audit(spark: SparkSession, root: str, first_year: int = 200
                                    _t(spark, root, "station_roster"), first_year, last_year)
 
 
-def hourly_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Typed hourly rows parsed from the station files of roster stations."""
-    return stations.hourly_rows(_t(spark, root, "station_lines"),
-                                _t(spark, root, "station_roster"))
+def hourly_ingest(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Audit the roster's station files, then store their typed hourly rows at ``location``."""
+    return stations.hourly_ingest(
+        _t(spark, root, "station_lines"), _t(spark, root, "station_roster"),
+        location or fresh_folder(spark, "hourly")).select(*stations.HOURLY_INGEST_COLUMNS)
 
 
 # Statistics documents and feeds.
@@ -304,9 +319,13 @@ def document_validation(spark: SparkSession, root: str) -> DataFrame:
     return documents.document_validation(_t(spark, root, "api_responses"))
 
 
-def document_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """One row per valid statistics document, with the sizes of its result lists."""
-    return documents.document_variables(_t(spark, root, "api_responses"))
+def document_ingest(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Store the statistics documents as linked tables under ``location``.
+
+    Returns one row per valid document, with the sizes of its result lists.
+    """
+    return documents.document_ingest(_t(spark, root, "api_responses"),
+                                     location or fresh_folder(spark, "documents"))
 
 
 def document_series(spark: SparkSession, root: str) -> DataFrame:
@@ -341,10 +360,13 @@ def request_manifest(spark: SparkSession, root: str) -> DataFrame:
     return feeds.request_manifest(_t(spark, root, "api_endpoints"))
 
 
-def feed_refresh(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """The requests of every endpoint due at a given time."""
-    return feeds.feed_refresh(_t(spark, root, "api_endpoints"),
-                              _t(spark, root, "request_history"), as_of)
+def feed_refresh(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
+                 location: str | None = None) -> DataFrame:
+    """The requests of every endpoint due at a given time, recorded at ``location``."""
+    due = cut_lineage(feeds.feed_refresh(_t(spark, root, "api_endpoints"),
+                                         _t(spark, root, "request_history"), as_of))
+    feeds.record_requests(due, location or fresh_folder(spark, "requests"), as_of)
+    return due
 
 
 def ingest_station_archives(spark: SparkSession, archives: str, roster: DataFrame,

@@ -39,7 +39,7 @@ def crop_yield_model(spark: SparkSession, root: str, crops: Sequence[str] = ("Al
 
     Rows are the cleaned monthly feature rows, split 80/20 per crop.
     """
-    return fit_crop_forests(spark, jobs.clean_targets(spark, root), crops, num_trees,
+    return fit_crop_forests(spark, jobs.clean_targets(spark, root, list(crops)), crops, num_trees,
                             max_depth)
 
 
@@ -102,8 +102,7 @@ def _sweep(spark: SparkSession, root: str, crops: Sequence[str], per_feature: bo
                 .where((F.col("n") >= min_rows) & (F.col("n_limpo") >= min_rows))
                 .select(*keys))
     rows = clean.join(eligible, keys, "left_semi")
-    split = cleaning.train_test_split(rows, keys=keys, id_cols=ROW_KEY,
-                                      hash_columns=keys + ROW_KEY + feats + ["y"])
+    split = cleaning.train_test_split(rows, keys=keys, id_cols=ROW_KEY)
     reduced = models.reduce_rows(split, keys, feats)
     fitted = models.fit_networks(reduced, keys, feats, config)
     if per_feature:
@@ -179,7 +178,10 @@ def train_network(spark: SparkSession, root: str, crop: str, target: str, years,
 def score_year(spark: SparkSession, root: str, location: str, crop: str, year: int
                ) -> DataFrame:
     """Score every feature row of a crop in one year with a saved network."""
-    model = models.load_networks(spark, location)[0]
+    found = models.load_networks(spark, location, produto=crop, alvo="nrProdutividade")
+    if not found:
+        raise ValueError(f"no yield model of {crop} at {location}")
+    model = found[0]
     return models.score_rows(_year_rows(spark, root, crop, year), model, SCORED)
 
 
@@ -196,13 +198,12 @@ def holdout_forecast(spark: SparkSession, root: str, crop: str = "Soja",
                      model_location: str | None = None) -> DataFrame:
     """Train a yield network on years before ``holdout``, save it, forecast ``holdout``.
 
-    When too few training rows remain after cleaning, no model is saved and
-    the hold-out rows come back without a forecast.
+    When no training row remains after cleaning, no model is saved and the hold-out rows come back without a forecast.
     """
     location = model_location or default_model_location(spark, "forecast")
     try:
         train_network(spark, root, crop, "nrProdutividade", lambda y: y < holdout,
-                      TrainConfig(max_epochs=epochs, patience=None), location)
+                      TrainConfig(max_epochs=epochs, patience=None), location, min_rows=1)
     except TooFewRows:
         return _unscored(_year_rows(spark, root, crop, holdout))
     return score_year(spark, root, location, crop, holdout)
@@ -221,7 +222,7 @@ def batch_score(spark: SparkSession, root: str, crop: str = "Soja", year: int =
         location = default_model_location(spark, "score")
         try:
             train_network(spark, root, crop, "nrProdutividade", lambda y: y < year,
-                          TrainConfig(max_epochs=2000, patience=None), location)
+                          TrainConfig(max_epochs=2000, patience=None), location, min_rows=1)
         except TooFewRows:
             return _unscored(_year_rows(spark, root, crop, year))
     return score_year(spark, root, location, crop, year)

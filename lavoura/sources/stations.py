@@ -274,7 +274,7 @@ def hourly_ingest(lines: DataFrame, roster: DataFrame, location: str, first_year
     The table is partitioned by year.
     """
     audit = coverage_audit(lines, roster, first_year, last_year)
-    bad = audit.where(F.col("status") == "ambiguous").limit(20).collect()
+    bad = audit.where(F.col("status") == "ambiguous").collect()
     if bad:
         raise ValueError("several station files match one pattern: "
                          + ", ".join(f"{r['pattern']} {r['ano']}" for r in bad))

@@ -188,7 +188,7 @@ def preview_rows(df: DataFrame, key: str = "id", n: int = 5) -> DataFrame:
 
 # DuckDB SQL for the default parameters of the registered table jobs.
 TABLE_SCAN_SQL = """
-SELECT * FROM station_hours WHERE data BETWEEN DATE '2005-01-01' AND DATE '2020-12-31'
+SELECT * FROM station_hours
 """
 
 EQUALITY_FILTER_SQL = """

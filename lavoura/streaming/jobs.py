@@ -32,26 +32,31 @@ from lavoura.sources.stations import HOURLY_INGEST_COLUMNS, hourly_rows
 
 def static_table(spark: SparkSession, folder: str, name: str | None = None) -> DataFrame:
     """The files a stream of ``name`` reads, read as one static table."""
-    pattern = f"{name}*.parquet" if name else "*.parquet"
-    return spark.read.option("pathGlobFilter", pattern).parquet(folder)
+    return spark.read.parquet(stream_path(folder, name))
+
+
+def stream_path(folder: str, name: str | None) -> str:
+    """The files ``name*.parquet`` of a folder, or the files in folders of such a name."""
+    return f"{folder}/{name}*.parquet" if name else folder
 
 
 def table_stream(spark: SparkSession, folder: str, name: str | None = None,
                  max_files: int | None = None) -> DataFrame:
-    """A Parquet folder (or the ``name*.parquet`` files in it) read as a stream."""
-    pattern = f"{name}*.parquet" if name else "*.parquet"
+    """A Parquet folder (or the ``name*.parquet`` files and tables in it) read as a stream."""
     schema = static_table(spark, folder, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(stream_path(folder, name))
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as exc:
+        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # nothing stored yet
+            return None
+        raise
 
 
 def _start(writer: DataStreamWriter, checkpoint: str, trigger: dict) -> StreamingQuery:

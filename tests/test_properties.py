@@ -11,6 +11,8 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from pyspark.sql import functions as F
+
 from lavoura.functions.order_stats import nearest_rank, quantiles
 from lavoura.plans import jobs
 from tests.conftest import TABLES, _close, rows_of
@@ -49,11 +51,13 @@ def test_results_do_not_depend_on_file_layout(spark, sf001, shuffled, name):
 
 
 def test_split_does_not_depend_on_file_layout(spark, sf01, tmp_path):
-    base = jobs.clean_targets(spark, sf01)
-    from lavoura.operators import cleaning
-    a = cleaning.train_test_split(base).select("id", "conjunto")
-    b = cleaning.train_test_split(base.repartition(11)).select("id", "conjunto")
-    assert rows_of(a.collect()) == rows_of(b.collect())
+    """The whole job, on source tables stored in other files and another order."""
+    for name in ("harvest_reports", "station_hours", "credit_raw", "rate_raw", "fx_quotes"):
+        (spark.read.parquet(f"{sf01}/{name}.parquet").orderBy(F.rand(4)).repartition(5)
+         .write.parquet(f"{tmp_path}/{name}.parquet"))
+    a = jobs.train_test_split(spark, sf01).select("id", "conjunto")
+    b = jobs.train_test_split(spark, str(tmp_path)).select("id", "conjunto")
+    assert a.count() > 0 and a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
 
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
@@ -83,12 +87,11 @@ def test_scans_prune_columns_and_push_filters(spark, sf001):
 
 
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(values=st.lists(st.integers(min_value=-50, max_value=50), min_size=1, max_size=300),
-       limit=st.integers(min_value=2, max_value=400))
-def test_quantiles_match_brute_force(spark, values, limit):
+@given(values=st.lists(st.integers(min_value=-50, max_value=50), min_size=1, max_size=300))
+def test_quantiles_match_brute_force(spark, values):
     df = spark.createDataFrame([("g", float(v)) for v in values], "g string, v double")
     ranks = {"q1": nearest_rank(0.25), "q3": nearest_rank(0.75)}
-    row = quantiles(df, ["g"], "v", ranks, exact_limit=limit).first()
+    row = quantiles(df, ["g"], "v", ranks).first()
     s = sorted(float(v) for v in values)
     n = len(s)
     assert row["q1"] == s[int((n - 1) * 0.25 + 0.5)]

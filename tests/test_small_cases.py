@@ -223,14 +223,13 @@ def test_median_is_interpolated(spark):
     assert m == 2.5
 
 
-def test_order_statistics_match_brute_force_when_refining(spark):
-    """A tiny exact limit forces the bucket-refinement rounds."""
+def test_order_statistics_match_brute_force_for_uneven_groups(spark):
     import random
     rng = random.Random(3)
     vals = [round(rng.gauss(0, 10), 2) for _ in range(3000)] + [5.0] * 500
     df = values_df(spark, vals).unionByName(values_df(spark, [1, 2, 3], key="h"))
     ranks = {"q1": nearest_rank(0.25), "mediana": nearest_rank(0.5), "q3": nearest_rank(0.75)}
-    got = {r["g"]: r for r in quantiles(df, ["g"], "v", ranks, exact_limit=50).collect()}
+    got = {r["g"]: r for r in quantiles(df, ["g"], "v", ranks).collect()}
     for key, data in (("g", vals), ("h", [1.0, 2.0, 3.0])):
         s = sorted(data)
         n = len(s)
@@ -260,16 +259,10 @@ def test_split_sizes_and_repeatability(spark):
     assert ka == kb
 
 
-def test_split_with_refinement_keeps_exact_size(spark):
-    from lavoura.functions import order_stats
+def test_split_of_many_rows_keeps_exact_size(spark):
     df = spark.createDataFrame([(i, "A", float(i % 17)) for i in range(1, 2001)],
                                "id long, produto string, v double")
-    old = order_stats.EXACT_LIMIT
-    try:
-        order_stats.EXACT_LIMIT = 100
-        out = cleaning.train_test_split(df)
-    finally:
-        order_stats.EXACT_LIMIT = old
+    out = cleaning.train_test_split(df)
     assert out.where("conjunto = 'teste'").count() == 400
 
 
@@ -407,3 +400,20 @@ def test_station_scan_null_code_and_bounds(spark, sf001):
     assert nulls.count() == every.where(F.col("codigo").isNull()).count()
     bounded = tables.station_scan(spark, sf001, first_date="2005-01-01", last_date="2005-12-31")
     assert bounded.count() == every.where(F.year("data") == 2005).count()
+
+
+def correlation_of(spark, pairs):
+    from lavoura.functions.columns import safe_corr
+    return spark.createDataFrame(pairs, "x double, y double").agg(safe_corr("x", "y")).first()[0]
+
+
+def test_correlation_of_a_constant_up_to_rounding_is_null(spark):
+    means = [0.1, (0.1 + 0.1 + 0.1) / 3, 0.1, (0.1 + 0.1 + 0.1) / 3]
+    assert len(set(means)) == 2
+    assert correlation_of(spark, list(zip([1.0, 2.0, 3.0, 5.0], means))) is None
+
+
+def test_correlation_with_nan_is_null_and_tiny_values_count(spark):
+    assert correlation_of(spark, [(1.0, 1.0), (2.0, float("nan")), (3.0, 2.0)]) is None
+    assert correlation_of(spark, [(1e-100, 1.0), (2e-100, 2.0), (3e-100, 4.0)]) == pytest.approx(
+        0.981980506)
