@@ -43,14 +43,19 @@ def term_hash(word: bytes) -> int:
 def index_shard(ids: list[int], texts: list[bytes | None]) -> dict[str, np.ndarray]:
     """Postings by term and document, with documents ordered by their most frequent word."""
     vocabulary: dict[bytes, int] = {}
-    numbers = [np.array([vocabulary.setdefault(w, len(vocabulary)) for w in words_of(t)], np.int64)
+    numbers = [np.array([vocabulary.setdefault(w, len(vocabulary)) for w in words_of(t)], np.int32)
                for t in texts]
     main = np.array([np.bincount(x).argmax() if len(x) else -1 for x in numbers])
     lengths = np.array([len(x) for x in numbers], np.int64)
     order = np.lexsort((lengths, main))
-    place = np.repeat(np.arange(len(order)), lengths[order])
-    code = np.concatenate([np.zeros(0, np.int64), *(numbers[i] for i in order)]) * len(ids) + place
-    code, counts = np.unique(code, return_counts=True)
+    code = np.concatenate([np.zeros(0, np.int32), *(numbers[i] for i in order)]).astype(np.int64)
+    del numbers
+    code *= len(ids)
+    code += np.repeat(np.arange(len(order), dtype=np.int32), lengths[order])
+    code.sort()
+    first = np.flatnonzero(np.diff(code, prepend=-1))
+    counts = np.diff(first, append=len(code)).astype(np.int32)
+    code = code[first]
     hashes = np.array([term_hash(w) for w in vocabulary], np.int64)
     by_hash = np.argsort(hashes)
     rank = np.empty(len(hashes), np.int64)
@@ -201,9 +206,10 @@ def similar_documents(docs: DataFrame, *, k: int = 10, every: int = 100,
 
     found = None
     for block in range(blocks):
-        part = weighted.where(F.pmod(F.xxhash64("query"), F.lit(blocks)) == block).collect()
-        queries = [(r["query"], np.array([t["term"] for t in r["terms"]], np.int64),
-                    np.array([t["w"] for t in r["terms"]])) for r in part]
+        part = weighted.where(F.pmod(F.xxhash64("query"), F.lit(blocks)) == block).select(
+            "query", "terms.term", "terms.w").toArrow()
+        queries = [(q.as_py(), terms.values.to_numpy(), weights.values.to_numpy())
+                   for q, terms, weights in zip(*part.columns)]
         # An empty query keeps the result's columns when nothing is asked.
         sent = spark.sparkContext.broadcast(
             queries or [(0, np.zeros(0, np.int64), np.zeros(0))])
