@@ -74,16 +74,20 @@ class Shard:
     def __init__(self, arrays: dict[str, np.ndarray], mean_length: float):
         self.ids, self.terms = arrays["ids"], arrays["terms"]
         starts, self.docs, n = arrays["starts"], arrays["docs"], arrays["counts"]
-        size = arrays["lengths"][self.docs] / mean_length
-        self.gain = n * (K1 + 1) / (n + K1 * (1 - B + B * size))
-        term = np.repeat(np.arange(len(self.terms)), np.diff(starts))
+        # In place, since a shard has millions of postings.
+        self.gain = (K1 * (1 - B + B * arrays["lengths"] / mean_length))[self.docs]
+        self.gain += n
+        np.divide(n, self.gain, out=self.gain)
+        self.gain *= K1 + 1
         self.blocks = -(-len(self.ids) // BLOCK)
-        key = term * self.blocks + self.docs // BLOCK
+        block = self.docs // BLOCK
         # One run of postings for every term and block that has any.
-        self.run = np.flatnonzero(np.diff(key, prepend=-1))
-        self.run_end = np.append(self.run[1:], len(key)).astype(np.int64)
-        self.run_block = key[self.run] % self.blocks
-        self.run_most = np.maximum.reduceat(self.gain, self.run) if len(key) else self.gain
+        begins = np.diff(block, prepend=-1) != 0
+        begins[starts[:-1]] = True
+        self.run = np.flatnonzero(begins).astype(np.int32)
+        self.run_end = np.append(self.run[1:], len(block)).astype(np.int32)[:len(self.run)]
+        self.run_block = block[self.run]
+        self.run_most = np.maximum.reduceat(self.gain, self.run) if len(block) else self.gain
         self.first_run = np.searchsorted(self.run, starts)
 
     def top(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -189,7 +193,7 @@ def similar_documents(docs: DataFrame, *, k: int = 10, every: int = 100,
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for b in batches:
                 for row in range(b.num_rows):
-                    shard = Shard({name: np.frombuffer(b.column(name)[row].as_py(), kind)
+                    shard = Shard({name: np.frombuffer(b.column(name)[row].as_buffer(), kind)
                                    for name, kind in ARRAYS.items()}, mean)
                     out = []
                     for query, own_terms, weights in sent.value:
