@@ -1,18 +1,23 @@
 """Text quality by a Kneser-Ney language model of trusted text.
 
-The model is an interpolated modified Kneser-Ney model of order four over
-classes of bytes: letters by themselves, capitals, digits, white space and kinds
-of marks together. Spark counts the n-grams of all trusted texts, summed within
-each task before they are shuffled, and one model is built for each language. As
-the classes are few, a model's size is bounded whatever the corpus holds, so the
-counts are joined to the documents where these lie, without moving any text. A
-document is kept when its perplexity is within what trusted text of its language
-shows, up to a quantile.
+The model predicts one word after another. Its highest level holds the counts of
+all words of trusted text, a table that grows with the corpus. What discounting
+takes from them goes to a spelling model, an interpolated modified Kneser-Ney model
+of order four over classes of bytes: letters by themselves, capitals, digits, white
+space and kinds of marks together. There is one model for each language.
+
+Spark counts words and class n-grams, summed within each task before they are
+shuffled. The spelling model is bounded by its few classes, and the number of words
+above a given share of a text is bounded too, so both are read where the documents
+lie. All other words of a document are joined to the sharded word counts and summed
+for each document. A document is kept when its perplexity is within what trusted
+text of its language shows, up to a quantile.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
@@ -21,11 +26,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lavoura.lineage import stored
 from lavoura.shipping import ship_package
 
 ORDER = 4
 # Trusted ids up to this number are sent to every task; more are joined by a shuffle.
 SENT_IDS = 2_000_000
+# Words above one in this many of a language's words, of which there can't be more than
+# this many, are sent to every task; the others are joined by a shuffle.
+FREQUENT = 2_000_000
+WHITE = np.isin(np.arange(256), list(b" \t\n\r\v\f"))
 
 
 def byte_classes() -> np.ndarray:
@@ -67,10 +77,7 @@ def kneser_ney(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
         levels.append((levels[-1].reshape(K, -1) > 0).sum(axis=0).astype(np.float32).reshape(-1, K))
     p = np.full((1, K), 1 / K, dtype=np.float32)
     for c in reversed(levels):
-        n = [max(1.0, float((c == k).sum())) for k in range(1, 5)]
-        y = n[0] / (n[0] + 2 * n[1])
-        less = np.array([0, *(min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.05), k - 0.05)
-                              for k in (1, 2, 3))], dtype=np.float32)
+        less = np.array(discounts(*((c == k).sum() for k in range(1, 5))), dtype=np.float32)
         taken = less[np.minimum(c, 3).astype(np.int8)]
         total = c.sum(axis=1, keepdims=True)
         lower = np.tile(p.reshape(-1, K), (len(c) // (p.size // K), 1))
@@ -119,79 +126,221 @@ def fit_models(trusted: DataFrame, *, text_column: str = "text", lang_column: st
     return {r["lang"]: bytes(r["model"]) for r in sorted(models)}
 
 
+def discounts(n1: float, n2: float, n3: float, n4: float) -> list[float]:
+    """What modified Kneser-Ney takes from counts of 0, 1, 2 and 3 or more."""
+    n = [max(1.0, float(k)) for k in (n1, n2, n3, n4)]
+    y = n[0] / (n[0] + 2 * n[1])
+    return [0.0, *(min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.05), k - 0.05) for k in (1, 2, 3))]
+
+
+def word_keys(texts: list[bytes]) -> np.ndarray:
+    """A 64-bit hash of every word of all texts, in order."""
+    words = b"\n".join(texts).split()
+    return pd.util.hash_array(np.array(words, dtype=object)).view(np.int64)
+
+
+def count_words(trusted: DataFrame, *, text_column: str = "text", lang_column: str = "lang"
+                ) -> DataFrame:
+    """How often each word occurs in all texts of each language: ``lang``, ``word``, ``n``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for i in range(0, b.num_rows, 512):
+                part = b.slice(i, 512).to_pandas()
+                for name, texts in part.groupby("lang")["t"]:
+                    words, n = np.unique(word_keys(list(texts)), return_counts=True)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([name] * len(n), pa.string()), pa.array(words), pa.array(n)],
+                        names=["lang", "word", "n"])
+
+    texts = trusted.select(F.col(lang_column).alias("lang"),
+                           F.col(text_column).cast("binary").alias("t")).dropna()
+    return texts.mapInArrow(count, "lang string, word long, n long").groupBy("lang", "word").agg(
+        F.sum("n").alias("n"))
+
+
+@dataclass
+class WordLevel:
+    """A language's discounts by count, its number of words, and its frequent words, sorted."""
+
+    less: np.ndarray
+    total: int
+    words: np.ndarray
+    counts: np.ndarray
+
+    @property
+    def rest(self) -> float:
+        """The logarithm of what discounting leaves to the spelling model."""
+        return float(np.log(self.less[4] / self.total))
+
+    def gain(self, n: np.ndarray, spelled: np.ndarray) -> np.ndarray:
+        """What counts add to the log-probabilities of words that the spelling model gives."""
+        share = (n - self.less[np.minimum(n, 3)]) / self.less[4]
+        return np.where(n > 0, np.logaddexp(0, np.log(np.where(n > 0, share, 1)) - spelled), 0)
+
+
+def word_levels(counts: DataFrame, frequent: int) -> dict[str, WordLevel]:
+    """The word level of each language, from its table of word counts."""
+    levels = {}
+    sums = counts.groupBy("lang").agg(
+        F.sum("n").alias("total"), F.count("*").alias("words"),
+        *[F.count_if(F.col("n") == k).alias(f"n{k}") for k in (1, 2, 3, 4)]).collect()
+    for r in sums:
+        less = discounts(r["n1"], r["n2"], r["n3"], r["n4"])
+        taken = less[1] * r["n1"] + less[2] * r["n2"] + less[3] * (r["words"] - r["n1"] - r["n2"])
+        top = counts.where((F.col("lang") == r["lang"]) & (F.col("n") * frequent > r["total"]))
+        top = top.select("word", "n").toArrow().sort_by("word")
+        levels[r["lang"]] = WordLevel(np.array([*less, taken]), r["total"],
+                                      top["word"].to_numpy(), top["n"].to_numpy())
+    return levels
+
+
 @lru_cache(maxsize=1)
 def tables(models: tuple[tuple[str, bytes], ...]) -> dict[str, np.ndarray]:
     return {name: np.frombuffer(m, "<f2") for name, m in models}
 
 
-def perplexity_of(models: dict[str, bytes], sent):
-    """A column function of (language, UTF-8 text): the ``model`` used and the ``perplexity``.
+def read_texts(texts: list[bytes], own: np.ndarray, table: np.ndarray, level: WordLevel
+               ) -> tuple[np.ndarray, pd.DataFrame]:
+    """Log-probabilities of texts, but for what the counts of rarer words add to them.
 
-    A text whose language has no model is read by all of them, and the best one counts.
+    Those words follow: the ``text`` they are in, the ``word``, its log-probability
+    as ``spelled``, and how many of its counts are the text's ``own``. A text for which
+    ``own`` is true is among those counted, and is measured without itself.
     """
+    grams, ends = ngrams([*texts, b""])
+    ends = ends[:-1]
+    starts = np.concatenate([[0], ends[:-1] + ORDER - 1])[:len(ends)]
+    upto = np.concatenate([[0], np.cumsum(table[grams], dtype=np.float64)])
+    white = WHITE[np.frombuffer(START.join([b"", *texts, b""]), dtype=np.uint8)]
+    first = np.flatnonzero(white[:-1] & ~white[1:]) + 2 - ORDER
+    after = np.flatnonzero(~white[:-1] & white[1:]) + 2 - ORDER
+    words = pd.DataFrame({"text": np.searchsorted(ends, first, side="right"),
+                          "word": word_keys(texts), "spelled": upto[after + 1] - upto[first]})
+    words["own"] = 0
+    counted = words[own[words["text"]]]
+    words.loc[counted.index, "own"] = counted.groupby(["text", "word"])["own"].transform("size")
+    at = np.searchsorted(level.words, words["word"])
+    known = np.zeros(len(words), dtype=bool)
+    inside = at < len(level.words)
+    known[inside] = level.words[at[inside]] == words["word"].to_numpy()[inside]
+    add = np.full(len(words), level.rest)
+    add[known] += level.gain(level.counts[at[known]] - words["own"].to_numpy()[known],
+                             words["spelled"].to_numpy()[known])
+    whole = upto[ends + 1] - upto[starts]  # with the line end after each text
+    return whole + np.bincount(words["text"], add, len(texts)), words[~known]
+
+
+def perplexities(docs: DataFrame, models: dict[str, bytes], counts: DataFrame, *,
+                 frequent: int = FREQUENT) -> DataFrame:
+    """The ``model`` that read each text and the ``perplexity`` per byte, for each ``row``.
+
+    ``docs`` has the columns ``row`` (a hash of the row), ``lang``, ``t`` (UTF-8 text) and
+    ``own`` (whether the text is among the counted ones). A text whose language has no
+    model is read with the spelling that fits best.
+    """
+    levels = word_levels(counts, frequent)
+    sent = docs.sparkSession.sparkContext.broadcast((tuple(models.items()), levels))
+    small = {name: WordLevel(v.less, v.total, v.words[:0], v.counts[:0])
+             for name, v in levels.items()}
 
-    @F.pandas_udf("model string, perplexity double")
-    def score(lang: pd.Series, text: pd.Series) -> pd.DataFrame:
-        known = tables(sent.value)
-        names, texts = lang.to_numpy(dtype=object), text.to_numpy(dtype=object)
-        chosen, best = np.full(len(texts), None, dtype=object), np.full(len(texts), np.nan)
-        some = np.array([bool(t) for t in texts], dtype=bool)
-        lost = np.array([v not in known for v in names], dtype=bool)
-        for name, table in known.items():
-            rows = np.flatnonzero(some & (lost | (names == name)))
-            for i in range(0, len(rows), 256):
-                at = rows[i:i + 256]
-                grams, ends = ngrams([texts[k] for k in at])
-                upto = np.concatenate([[0], np.cumsum(table[grams], dtype=np.float64)])
-                starts = np.concatenate([[0], ends[:-1] + ORDER - 1])
-                value = np.exp(-(upto[ends] - upto[starts]) / (ends - starts))
-                better = ~(best[at] <= value)
-                best[at[better]], chosen[at[better]] = value[better], name
-        return pd.DataFrame({"model": chosen, "perplexity": best}).replace({np.nan: None})
-
-    return score.asNondeterministic()  # so that filters on the result don't run it twice
-
-
-def trusted_rows(docs: DataFrame, trusted: DataFrame, *, id_column: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` whose id is in the one-column table ``trusted``.
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, levels = tables(sent.value[0]), sent.value[1]
+        for b in batches:
+            for i in range(0, b.num_rows, 256):
+                part = b.slice(i, 256).to_pandas()
+                part["t"] = [t or b"" for t in part["t"]]
+                lost = ~part["lang"].isin(list(known))
+                if lost.any():
+                    grams, ends = ngrams(list(part["t"][lost]))
+                    starts = np.concatenate([[0], ends[:-1] + ORDER - 1])
+                    fits = [np.concatenate([[0], np.cumsum(v[grams], dtype=np.float64)])
+                            for v in known.values()]
+                    best = np.argmax([u[ends] - u[starts] for u in fits], axis=0)
+                    part.loc[lost, "lang"] = np.array(list(known), dtype=object)[best]
+                for name, rows in part.groupby("lang"):
+                    texts, row = list(rows["t"]), rows["row"].to_numpy()
+                    whole, rarer = read_texts(texts, rows["own"].to_numpy(dtype=bool), known[name],
+                                              levels[name])
+                    n = len(texts) + len(rarer)
+                    size = pa.array([len(t) for t in texts] + [None] * len(rarer), pa.int64())
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(np.concatenate([row, row[rarer["text"]]])),
+                        pa.array([name] * n, pa.string()), size,
+                        pa.array(np.concatenate([row, rarer["word"]]).astype(np.int64)),
+                        pa.array(np.concatenate([whole, rarer["spelled"]])),
+                        pa.array(np.concatenate([np.zeros(len(row)), rarer["own"]]).astype(np.int64)),
+                    ], names=["row", "lang", "size", "word", "logp", "own"])
+
+    @F.pandas_udf("double")
+    def gain(lang: pd.Series, n: pd.Series, spelled: pd.Series) -> pd.Series:
+        added = np.zeros(len(n))
+        for name, at in lang.groupby(lang).indices.items():
+            added[at] = small[name].gain(n.to_numpy()[at], spelled.to_numpy()[at])
+        return pd.Series(added)
+
+    # Each text has one row with its size, and one without for each of its rarer words.
+    parts = docs.select("row", "lang", "t", "own").mapInArrow(
+        read, "row long, lang string, size long, word long, logp double, own long")
+    met = parts.join(counts, ["lang", "word"], "left")
+    added = gain("lang", F.coalesce(F.col("n"), F.col("own")) - F.col("own"), "logp")
+    sums = met.select("row", "lang", "size", "logp", added.alias("added")).groupBy("row", "lang").agg(
+        F.sum(F.when(F.col("size").isNotNull(), F.col("logp")).otherwise(F.col("added"))).alias("logp"),
+        F.sum("size").alias("size"))
+    return sums.select("row", F.when(F.col("size") > 0, F.col("lang")).alias("model"), F.when(
+        F.col("size") > 0, F.round(F.exp(-F.col("logp") / F.col("size")), 6)).alias("perplexity"))
+
+
+def marked_rows(docs: DataFrame, trusted: DataFrame, *, id_column: str, text_column: str,
+                lang_column: str) -> DataFrame:
+    """Each row's hash, language and text, and whether its id is in the table ``trusted``.
 
     A few million ids go to every task, so that no text is moved; more are joined
     by a shuffle.
     """
-    ids = trusted.select(F.col(trusted.columns[0]).alias(id_column)).dropna().distinct()
+    ids = trusted.select(F.col(trusted.columns[0]).alias("id")).dropna().distinct().withColumn(
+        "own", F.lit(True))
     few = ids.limit(SENT_IDS + 1).count() <= SENT_IDS
-    return docs.join(F.broadcast(ids) if few else ids, id_column, "left_semi")
+    rows = docs.select(F.col(id_column).alias("id"), F.col(lang_column).alias("lang"),
+                       F.col(text_column).cast("binary").alias("t"),
+                       F.xxhash64(id_column, lang_column, text_column).alias("row"))
+    # Only texts of a known language are counted.
+    return rows.join(F.broadcast(ids) if few else ids, "id", "left").withColumn(
+        "own", F.col("own").isNotNull() & F.col("lang").isNotNull())
 
 
 def with_quality(docs: DataFrame, trusted: DataFrame, *, quantile: float = 0.998,
                  id_column: str = "doc_id", text_column: str = "text", lang_column: str = "lang",
-                 prefix: str = "") -> DataFrame:
+                 prefix: str = "", frequent: int = FREQUENT) -> DataFrame:
     """``docs`` with the ``model`` that read each text, its ``perplexity`` per byte, the
     ``most`` that the model's language allows, and ``keep``.
 
-    ``trusted`` holds ids of trusted texts. The limit of a language is the
-    ``quantile`` of its trusted texts' perplexities. Texts in a language without
-    trusted text are read by every model and judged by the one that fits best. Null
-    and empty texts have no perplexity and are not kept. Without any trusted text
-    nothing is measured, and every text but those is kept.
+    ``trusted`` holds ids of trusted texts. Each of them is measured without its own
+    words, so that its perplexity is like that of a new text. The limit of a language
+    is the ``quantile`` of its trusted texts' perplexities. Texts in a language without
+    trusted text are read by the model that fits best. Null and empty texts have no
+    perplexity and are not kept. Without any trusted text nothing is measured, and
+    every text but those is kept.
     """
-    source = trusted_rows(docs, trusted, id_column=id_column)
-    models = fit_models(source, text_column=text_column, lang_column=lang_column)
+    rows = marked_rows(docs, trusted, id_column=id_column, text_column=text_column,
+                       lang_column=lang_column)
+    source = rows.where(F.col("own") & (F.length("t") > 0))
+    models = fit_models(source, text_column="t")
     if not models:
         none = F.lit(None)
         return docs.withColumns({
             f"{prefix}model": none.cast("string"), f"{prefix}perplexity": none.cast("double"),
             f"{prefix}most": none.cast("double"),
             f"{prefix}keep": F.coalesce(F.length(text_column) > 0, F.lit(False))})
-    score = perplexity_of(models, docs.sparkSession.sparkContext.broadcast(tuple(models.items())))
-    read = score(F.col(lang_column), F.col(text_column).cast("binary"))
-    limits = {r["model"]: r["most"] for r in source.select(read.alias("q")).where(
-        "q.perplexity is not null").groupBy("q.model").agg(
-        F.percentile_approx("q.perplexity", quantile, 100_000).alias("most")).collect()}
-    most = F.create_map(*[F.lit(v) for pair in limits.items() for v in pair])
-    found = docs.withColumn("_q", read).withColumn("_most", most[F.col("_q.model")])
-    return found.withColumns({
+    counts = stored(count_words(source, text_column="t"), "word-counts")
+    found = stored(perplexities(rows, models, counts, frequent=frequent), "perplexities")
+    limits = source.select("row").distinct().join(found, "row").groupBy("model").agg(
+        F.percentile_approx("perplexity", quantile, 100_000).alias("_most"))
+    judged = found.join(F.broadcast(limits), "model", "left").select(
+        F.col("row").alias("_row"), F.struct("model", "perplexity", "_most").alias("_q"))
+    row = F.xxhash64(id_column, lang_column, text_column)
+    return docs.withColumn("_row", row).join(judged, "_row", "left").withColumns({
         f"{prefix}model": F.col("_q.model"), f"{prefix}perplexity": F.col("_q.perplexity"),
-        f"{prefix}most": F.col("_most"),
-        f"{prefix}keep": F.coalesce(F.col("_q.perplexity") <= F.col("_most"), F.lit(False)),
-    }).drop("_q", "_most")
+        f"{prefix}most": F.col("_q._most"),
+        f"{prefix}keep": F.coalesce(F.col("_q.perplexity") <= F.col("_q._most"), F.lit(False)),
+    }).drop("_row", "_q")

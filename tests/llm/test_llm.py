@@ -115,6 +115,53 @@ def test_quality_keeps_text_like_the_trusted(spark):
     assert none.where("keep").count() == 205
 
 
+def test_perplexity_matches_a_plain_sum_over_words(spark):
+    rng = random.Random(12)
+    texts = [" ".join(rng.choices(ENGLISH[0].split() + [f"w{k}" for k in range(30)], k=12))
+             for _ in range(40)] + ["Same words. \n", "Same words. \n", "new here", "x" * 3000, None, "", " \n"]
+    docs = documents(spark, texts)
+    ids = spark.createDataFrame([(i,) for i in range(42)], "doc_id long")
+    table = np.frombuffer(quality.fit_models(docs.where("doc_id < 42"))["en"], "<f2").astype(float)
+    counts = defaultdict(int)
+    for t in texts[:42]:
+        for w in t.split():
+            counts[w] += 1
+    less = quality.discounts(*(sum(c == k for c in counts.values()) for k in (1, 2, 3, 4)))
+    total, taken = sum(counts.values()), sum(less[min(c, 3)] for c in counts.values())
+
+    def plain(i):
+        text = texts[i].encode()
+        grams, _ = quality.ngrams([text + b"\n"])
+        value, at = table[grams].sum(), 0
+        for w in texts[i].split():
+            at = texts[i].index(w, at)
+            spelled = table[grams[at:at + len(w) + 1]].sum()
+            at += len(w)
+            n = counts[w] - (texts[i].split().count(w) if i < 42 else 0) if w in counts else 0
+            share = (n - less[min(n, 3)]) / total
+            value += np.logaddexp(math.log(share) if n else -math.inf,
+                                  math.log(taken / total) + spelled) - spelled
+        return math.exp(-value / len(text))
+
+    for frequent in (1, quality.FREQUENT):  # all words joined, and all read in place
+        got = {r["doc_id"]: r["perplexity"] for r in quality.with_quality(
+            docs, ids, frequent=frequent).collect()}
+        assert len(got) == len(texts) and got[44] is None and got[45] is None
+        assert all(got[i] == pytest.approx(plain(i), rel=1e-4) for i in (*range(44), 46) if i != 43)
+        assert got[43] == pytest.approx(plain(43), rel=1e-3)
+
+
+def test_quality_of_repeated_rows_and_unknown_languages(spark):
+    rows = [(i, ENGLISH[i % 3], "en", "s", 0) for i in range(30)] + [(5, ENGLISH[2], "en", "s", 0)] * 3
+    rows += [(50, ENGLISH[0], None, "s", 0), (51, ENGLISH[0], "xx", "s", 0), (None, "the town", "en", None, 0)]
+    docs = spark.createDataFrame(rows, DOCUMENT)
+    ids = spark.createDataFrame([(i,) for i in range(30)] + [(50,)], "doc_id long")
+    for frequent in (1, quality.FREQUENT):
+        got = quality.with_quality(docs, ids, frequent=frequent).collect()
+        assert len(got) == len(rows) and {r["model"] for r in got} == {"en"}
+        assert len({r["perplexity"] for r in got if r["doc_id"] == 5}) == 1
+
+
 def test_kneser_ney_probabilities_sum_to_one():
     grams, _ = quality.ngrams([b"some text of a kind", b"and more text"])
     seen, counts = np.unique(grams, return_counts=True)
