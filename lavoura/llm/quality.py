@@ -16,6 +16,7 @@ text of its language shows, up to a quantile.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -88,7 +89,7 @@ def kneser_ney(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 def fit_models(trusted: DataFrame, *, text_column: str = "text", lang_column: str = "lang"
                ) -> dict[str, bytes]:
-    """One model for each language of ``trusted``, from all its texts, as 16-bit floats.
+    """One model for each language of ``trusted``, from all its texts, as compressed 16-bit floats.
 
     Rows without a text or language are left out.
     """
@@ -116,7 +117,7 @@ def fit_models(trusted: DataFrame, *, text_column: str = "text", lang_column: st
 
     def build(rows: pd.DataFrame) -> pd.DataFrame:
         table = kneser_ney(rows["gram"].to_numpy(), rows["n"].to_numpy())
-        return pd.DataFrame({"lang": rows["lang"][:1], "model": [table.astype("<f2").tobytes()]})
+        return pd.DataFrame({"lang": rows["lang"][:1], "model": [zlib.compress(table.astype("<f2").tobytes(), 1)]})
 
     texts = trusted.select(F.col(lang_column).alias("lang"),
                            F.col(text_column).cast("binary").alias("t")).dropna()
@@ -197,7 +198,7 @@ def word_levels(counts: DataFrame, frequent: int) -> dict[str, WordLevel]:
 
 @lru_cache(maxsize=1)
 def tables(models: tuple[tuple[str, bytes], ...]) -> dict[str, np.ndarray]:
-    return {name: np.frombuffer(m, "<f2") for name, m in models}
+    return {name: np.frombuffer(zlib.decompress(m), "<f2") for name, m in models}
 
 
 def read_texts(texts: list[bytes], own: np.ndarray, table: np.ndarray, level: WordLevel

@@ -121,7 +121,8 @@ def test_perplexity_matches_a_plain_sum_over_words(spark):
              for _ in range(40)] + ["Same words. \n", "Same words. \n", "new here", "x" * 3000, None, "", " \n"]
     docs = documents(spark, texts)
     ids = spark.createDataFrame([(i,) for i in range(42)], "doc_id long")
-    table = np.frombuffer(quality.fit_models(docs.where("doc_id < 42"))["en"], "<f2").astype(float)
+    models = quality.fit_models(docs.where("doc_id < 42"))
+    table = quality.tables(tuple(models.items()))["en"].astype(float)
     counts = defaultdict(int)
     for t in texts[:42]:
         for w in t.split():
