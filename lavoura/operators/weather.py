@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lavoura.functions.columns import (
@@ -140,16 +140,16 @@ def trailing_weather(harvest: DataFrame, daily: DataFrame, months: int = 4) -> D
     data, so it is broadcast. No row when the window has no station-day or
     starts in a year before the first year of weather.
     """
-    partials = _monthly_partials(daily)
-    first_year = daily.agg(F.min(F.year("data"))).scalar()
+    partials = _monthly_partials(daily).withColumn(
+        "_first", F.min("_m").over(Window.partitionBy()))
     hm = (harvest.where(F.col("produto").isNotNull() & F.col("nrAno").isNotNull()
                         & F.col("nrMes").isNotNull())
           .select("produto", "nrAno", "nrMes").distinct()
           .withColumn("_hm", month_index("nrAno", "nrMes")))
-    hm = hm.where(F.floor((F.col("_hm") - months) / 12) >= first_year)
     windows = hm.withColumn("_m", F.explode(F.sequence(F.col("_hm") - months,
                                                        F.col("_hm") - 1)))
-    joined = windows.join(F.broadcast(partials), "_m")
+    joined = windows.join(F.broadcast(partials), "_m").where(
+        F.floor((F.col("_hm") - months) / 12) >= F.floor(F.col("_first") / 12))
     aggs = [F.sum("_rain").alias("precipitacao")]
     for c in TRAILING_MEANS:
         aggs.append(F.try_divide(F.sum(f"_s_{c}"), F.sum(f"_n_{c}")).alias(c))

@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lavoura.lineage import cut_lineage
+from lavoura.lineage import cut_lineage, stored
 from lavoura.operators import (
     cleaning,
     correlation,
     features,
     filters,
+    harvest,
     indicators,
     places,
     weather,
@@ -238,6 +239,29 @@ def unmatched_municipalities(spark: SparkSession, root: str) -> DataFrame:
     return places.unmatched_municipalities(municipality_geocode(spark, root))
 
 
+# Clean harvest reports.
+
+def harvest_cleanup(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Harvest reports once each, with one spelling per crop and municipality codes.
+
+    The clean table goes to ``location``/colheita; reports without a crop, year
+    or month go to ``location``/quarentena with the reason.
+    """
+    location = location or fresh_folder(spark, "harvest")
+    reports = _t(spark, root, "harvest_reports")
+    harvest.incomplete_reports(reports).write.mode("overwrite").parquet(f"{location}/quarentena")
+    harvest.harvest_cleanup(reports, _t(spark, root, "gazetteer")).write.mode(
+        "overwrite").parquet(f"{location}/colheita")
+    return spark.read.parquet(f"{location}/colheita")
+
+
+def credit_harvest_panel(spark: SparkSession, root: str, uf: str = "MG") -> DataFrame:
+    """Each municipality's rural credit beside its production, year by year."""
+    return harvest.credit_harvest_panel(
+        harvest_cleanup(spark, root), economic.credit_normalize(_t(spark, root, "credit_raw"), uf),
+        _t(spark, root, "gazetteer"))
+
+
 # Table operations.
 
 def table_scan(spark: SparkSession, root: str, first_date=None, last_date=None, **codigo) -> DataFrame:
@@ -312,6 +336,19 @@ def hourly_ingest(spark: SparkSession, root: str, location: str | None = None) -
         location or fresh_folder(spark, "hourly")).select(*stations.HOURLY_INGEST_COLUMNS)
 
 
+def archive_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The lines of all station files, read from the stored yearly ZIP archives."""
+    return stations.archive_lines(_t(spark, root, "station_archives"))
+
+
+def archive_validation(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Every archived station file checked before a load; unreadable cells go to ``location``."""
+    location = location or fresh_folder(spark, "unreadable")
+    files = stored(stations.station_files(_t(spark, root, "station_archives")), "station-files")
+    stations.unreadable_cells(files).write.mode("overwrite").parquet(location)
+    return stations.archive_validation(files, spark.read.parquet(location))
+
+
 # Statistics documents and feeds.
 
 def document_validation(spark: SparkSession, root: str) -> DataFrame:
@@ -333,6 +370,14 @@ def document_series(spark: SparkSession, root: str) -> DataFrame:
     return documents.document_series(_t(spark, root, "api_responses"))
 
 
+def statistics_current(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """The newest value of every official statistic, stored at ``location``."""
+    location = location or fresh_folder(spark, "statistics")
+    documents.current_statistics(_t(spark, root, "api_responses")).write.mode(
+        "overwrite").parquet(location)
+    return spark.read.parquet(location)
+
+
 def document_classifications(spark: SparkSession, root: str) -> DataFrame:
     """Classifications and categories of the valid statistics documents."""
     return documents.document_classifications(_t(spark, root, "api_responses"))
@@ -378,5 +423,6 @@ def ingest_station_archives(spark: SparkSession, archives: str, roster: DataFram
     since the audit, the preamble, the header and the data rows each read
     them; then the roster audit runs, and the typed rows are appended.
     """
-    lines = cut_lineage(stations.archive_lines(spark, archives))
+    lines = cut_lineage(stations.archive_lines(stations.archives_in(spark, archives))
+                        .drop("archive_id"))
     return stations.hourly_ingest(lines, roster, location, first_year, last_year)

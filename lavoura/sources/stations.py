@@ -59,8 +59,6 @@ HOURLY_INGEST_COLUMNS = (["archive", "member", "line_no", "data", "hora", "data_
                          + MEASURES + ["estacao", "codigo", "latitude", "longitude",
                                        "altitude", "uf", "regiao"])
 
-LINE_SCHEMA = "archive string, member string, line_no int, line string"
-
 
 def base_name(member: Column | str = "member") -> Column:
     """The member name after its last '/'."""
@@ -134,17 +132,6 @@ def _members(lines: DataFrame) -> DataFrame:
     return lines.select("archive", "member").distinct().withColumn("base_name", base_name())
 
 
-def roster_members(lines: DataFrame, roster: DataFrame) -> DataFrame:
-    """Members whose base name contains a roster pattern (case-sensitive), once each.
-
-    The roster is a fixed list of stations and is broadcast; the
-    containment test is a nested-loop semi join against it.
-    """
-    m = _members(lines)
-    r = F.broadcast(roster.select("pattern"))
-    return m.join(r, m["base_name"].contains(r["pattern"]), "left_semi")
-
-
 def coverage_audit(lines: DataFrame, roster: DataFrame, first_year: int = 2000,
                    last_year: int = 2024) -> DataFrame:
     """Per roster pattern and year: matching files and a status.
@@ -184,15 +171,6 @@ def _header_positions(header: Column) -> list[Column]:
     return cols + [position(MEASURE_HEADERS[m]).alias(f"_p_{m}") for m in MEASURES]
 
 
-def member_layouts(lines: DataFrame) -> DataFrame:
-    """Per member: the header line number and the position of every field."""
-    headers = lines.where(_is_header(F.col("line")))
-    first = headers.groupBy("archive", "member").agg(
-        F.min(F.struct("line_no", "line")).alias("_h"))
-    return first.select("archive", "member", F.col("_h.line_no").alias("header_line"),
-                        *_header_positions(F.col("_h.line")))
-
-
 def member_facts(lines: DataFrame) -> DataFrame:
     """Per member with a header: its typed preamble metadata and header layout.
 
@@ -291,22 +269,42 @@ def hourly_ingest(lines: DataFrame, roster: DataFrame, location: str, first_year
     return spark.read.parquet(location)
 
 
+def _station_entries(archive: str, names: list[str]) -> list[str]:
+    """The entries under the archive's year when there are any, else every ``.csv``."""
+    year = archive.removesuffix(".zip") + "/"
+    under_year = [n for n in names if n.startswith(year)]
+    return [n for n in under_year or names
+            if not n.endswith("/") and (under_year or n.lower().endswith(".csv"))]
+
+
 def _unzip(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Members of each archive as Latin-1 text lines (runs on executors)."""
+    """The station files of each archive as Latin-1 text (runs on executors)."""
     for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
-            archive = path.rsplit("/", 1)[-1]
+        for archive_id, archive, content in zip(batch["archive_id"], batch["archive"],
+                                                batch["content"]):
             with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                names = [n for n in zf.namelist() if not n.endswith("/")]
-                year = archive.split(".")[0]
-                under_year = [n for n in names if n.startswith(f"{year}/")]
-                chosen = under_year or [n for n in names if n.lower().endswith(".csv")]
-                for name in chosen:
-                    text = zf.read(name).decode("latin-1")
-                    rows = text.splitlines()
-                    yield pd.DataFrame({
-                        "archive": archive, "member": name,
-                        "line_no": range(len(rows)), "line": rows})
+                for name in _station_entries(archive, zf.namelist()):
+                    yield pd.DataFrame({"archive_id": [archive_id], "archive": [archive],
+                                        "member": [name],
+                                        "text": [zf.read(name).decode("latin-1")]})
+
+
+def station_files(archives: DataFrame) -> DataFrame:
+    """One row per station file of yearly ZIP archives, with its whole text.
+
+    ``archives`` has ``archive_id``, ``archive`` (``2010.zip``) and ``content``.
+    A file holds at most a year of hours. Content that is not a readable ZIP
+    file fails the job.
+    """
+    ship_package(archives.sparkSession)
+    return archives.select("archive_id", "archive", "content").mapInPandas(
+        _unzip, "archive_id bigint, archive string, member string, text string")
+
+
+def text_lines(text: Column) -> Column:
+    """The lines of a text, ended by LF, CR or CRLF; an empty text has none."""
+    lines = F.split(F.regexp_replace(text, r"(\r\n|\r|\n)\z", ""), r"\r\n|\r|\n", -1)
+    return F.when(text != "", lines).otherwise(F.array().cast("array<string>"))
 
 
 def file_lines(spark: SparkSession, path: str, glob: str = "*.[cC][sS][vV]") -> DataFrame:
@@ -317,28 +315,83 @@ def file_lines(spark: SparkSession, path: str, glob: str = "*.[cC][sS][vV]") ->
     """
     raw = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
            .option("recursiveFileLookup", True).load(path))
-    text = F.decode(F.col("content"), "ISO-8859-1")
-    lines = F.split(F.regexp_replace(text, "\r?\n$", ""), "\r?\n", -1)
     parts = F.split(F.col("path"), "/")
     return raw.select(
         F.element_at(parts, -2).alias("archive"), F.element_at(parts, -1).alias("member"),
-        F.posexplode(lines).alias("line_no", "line")).select(
-        "archive", "member", F.col("line_no").cast("int"), "line")
+        F.posexplode(text_lines(F.decode("content", "ISO-8859-1"))).alias("line_no", "line"))
 
 
-def archive_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of yearly station archives (ZIP files) under ``path``.
+def archive_lines(archives: DataFrame) -> DataFrame:
+    """The lines of all station files in yearly ZIP archives, numbered from 0."""
+    return station_files(archives).select(
+        "archive_id", "archive", "member", F.posexplode(text_lines(F.col("text")))
+        .alias("line_no", "line"))
+
+
+def archives_in(spark: SparkSession, path: str) -> DataFrame:
+    """The ZIP files under ``path`` as a table of archives."""
+    raw = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(path)
+    return raw.select(F.xxhash64("path").alias("archive_id"),
+                      F.element_at(F.split("path", "/"), -1).alias("archive"), "content")
 
-    If any member is under ``{year}/`` those members are taken, otherwise
-    every ``.csv`` member in any letter case. Line numbers are assigned
-    while a member is still whole, since the preamble is positional.
-    Archives are read as binary files, one archive per task.
-    """
-    ship_package(spark)
-    raw = (spark.read.format("binaryFile").option("pathGlobFilter", "*.zip")
-           .load(path).select("path", "content"))
-    return raw.mapInPandas(_unzip, LINE_SCHEMA)
 
+def readable_cell(name: str, cell: Column) -> Column:
+    """Whether a cell of the column ``name`` is empty or can be typed without loss."""
+    if name == "data":
+        slashed = cell.rlike(r"^\d{4}/\d{1,2}/\d{1,2}\z") & F.try_to_date(
+            cell, "yyyy/M/d").isNotNull()
+        iso = cell.rlike(r"^\d{4}-\d{2}-\d{2}\z") & F.try_to_date(cell, "yyyy-MM-dd").isNotNull()
+        good = slashed | iso
+    elif name == "hora":
+        good = cell.rlike(r"^([01]\d|2[0-3])(:[0-5]\d|[0-5]\d UTC)\z")
+    else:
+        good = cell.rlike(r"^-?(\d+[.,]?\d*|[.,]\d+)\z")
+    return (cell == "") | good
+
+
+def _file_layouts(files: DataFrame) -> DataFrame:
+    """Station files with their lines, header position (from 1, 0 without one) and columns."""
+    lines = files.select("archive_id", "archive", "member", text_lines(F.col("text")).alias("lines"))
+    header = F.get(F.filter("lines", _is_header), F.lit(0))
+    found = lines.withColumn("_header", header)
+    return found.withColumn(
+        "_at", F.coalesce(F.array_position("lines", F.col("_header")), F.lit(0))).select(
+        "*", *_header_positions(F.col("_header")))
+
+
+def unreadable_cells(files: DataFrame) -> DataFrame:
+    """Every cell below a station file's header that cannot be read, with its place."""
+    names = ["data", "hora", *MEASURES]
+    at = [f"_p_{n}" for n in names]
+    body = _file_layouts(files).where("_at > 0").select(
+        "archive_id", "archive", "member", "_at", *at,
+        F.posexplode("lines").alias("line_no", "line")).where("line_no >= _at and line != ''")
+    body = body.withColumn("_f", F.split("line", ";", -1))
+    cells = F.array(*[F.struct(F.lit(n).alias("coluna"), F.when(
+        F.col(p) > 0, F.get("_f", F.col(p) - 1)).alias("texto")) for n, p in zip(names, at)])
+    bad = [F.when((F.col("coluna") == n) & ~readable_cell(n, F.col("texto")), True)
+           for n in ("data", "hora")]
+    measure = ~F.col("coluna").isin("data", "hora") & ~readable_cell("", F.col("texto"))
+    return (body.select("archive_id", "archive", "member", "line_no", F.inline(cells))
+            .where(F.coalesce(*bad, measure, F.lit(False))))
+
+
+def archive_validation(files: DataFrame, unreadable: DataFrame) -> DataFrame:
+    """One row per station file: its header, missing columns, lines and unreadable cells.
+
+    ``unreadable`` holds the rows of :func:`unreadable_cells` for the same files.
+    """
+    key = ["archive_id", "archive", "member"]
+    missing = sum((F.col(f"_p_{n}") == 0).cast("int") for n in ["data", "hora", *MEASURES])
+    body = F.filter(F.slice("lines", F.col("_at") + 1, F.greatest(F.size("lines"), F.lit(1))),
+                    lambda line: line != "")
+    facts = _file_layouts(files).select(
+        *key, (F.col("_at") > 0).alias("cabecalho"), missing.alias("colunas_faltantes"),
+        F.when(F.col("_at") > 0, F.size(body)).otherwise(0).cast("bigint").alias("linhas"))
+    bad = unreadable.groupBy(*key).agg(F.count(F.lit(1)).alias("ilegiveis"))
+    out = facts.join(bad, key, "left").withColumn("ilegiveis", F.coalesce("ilegiveis", F.lit(0)))
+    good = F.col("cabecalho") & (F.col("colunas_faltantes") == 0) & (F.col("ilegiveis") == 0)
+    return out.withColumn("valido", F.coalesce(good, F.lit(False)))
 
 
 def _preamble_sql(i: int) -> str:

@@ -147,14 +147,45 @@ def check_not_null(df: DataFrame, columns: Sequence[str]) -> None:
         raise ValueError(f"null values in required columns: {bad}")
 
 
-def table_append(df: DataFrame, location: str, *, not_null: Sequence[str] = (),
-                 partition_by: Sequence[str] = ()) -> None:
-    """Append rows to a table, creating it when absent.
-
-    Required columns are checked first, so a bad row writes nothing. The
-    write is one job whose files are committed together.
+def stored_table(spark: SparkSession, location: str) -> DataFrame | None:
+    """The table at ``location``, or None when nothing is stored there yet."""
+    try:
+        return spark.read.parquet(location)
+    except AnalysisException as exc:
+        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def check_key(batch: DataFrame, table: DataFrame | None, key: Sequence[str]) -> None:
+    """Fail when a key occurs twice in ``batch`` or is already in ``table``."""
+    keys = batch.select(*key)
+    twice = keys.groupBy(*key).count().where("count > 1").first()
+    if twice:
+        raise ValueError(f"key occurs more than once in the batch: {twice}")
+    if table is not None:
+        known = keys.join(table.select(*key), list(key), "left_semi").first()
+        if known:
+            raise ValueError(f"key is already stored: {known}")
+
+
+def table_append(df: DataFrame, location: str, *, key: Sequence[str] = (),
+                 not_null: Sequence[str] = (), partition_by: Sequence[str] = ()) -> None:
+    """Append a batch of rows to a table, creating it when absent.
+
+    All checks come before the write, so a bad batch stores nothing: the
+    batch has the table's columns, no null in ``key`` or ``not_null``, and no
+    key twice or already stored. The write is one job whose files are
+    committed together. One writer at a time: two appends at once don't see
+    each other's keys.
     """
-    check_not_null(df, not_null)
+    table = stored_table(df.sparkSession, location)
+    if table is not None and set(table.columns) != set(df.columns):
+        raise ValueError(f"columns differ from the table's: "
+                         f"{sorted(set(table.columns) ^ set(df.columns))}")
+    check_not_null(df, [*key, *not_null])
+    if key:
+        check_key(df, table, key)
     w = df.write.mode("append")
     if partition_by:
         w = w.partitionBy(*partition_by)
