@@ -8,7 +8,6 @@ from lavoura.functions.columns import (
     month_index,
     safe_corr,
     sum0,
-    wind_direction,
     without_sentinel,
 )
 
@@ -20,6 +19,5 @@ __all__ = [
     "month_index",
     "safe_corr",
     "sum0",
-    "wind_direction",
     "without_sentinel",
 ]

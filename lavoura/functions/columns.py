@@ -70,17 +70,6 @@ def safe_corr(x: Column | str, y: Column | str) -> Column:
     return F.when(varies(x_pair) & varies(y_pair) & r.isNotNull() & ~F.isnan(r), clipped)
 
 
-def wind_direction(c: Column | str) -> tuple[Column, Column]:
-    """Partial sums for the mean direction of unit vectors, in degrees.
-
-    Returns the aggregate sums of sine and cosine over non-null values,
-    and a count of them; combine with :func:`direction_from_sums`.
-    """
-    col = F.col(c) if isinstance(c, str) else c
-    rad = F.radians(col)
-    return F.sum(F.sin(rad)), F.sum(F.cos(rad))
-
-
 def direction_from_sums(s: Column, c: Column) -> Column:
     """Direction in [0, 360) of the vector (c, s); null when there is none."""
     deg = F.degrees(F.atan2(s, c))

@@ -19,7 +19,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -27,7 +26,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from lavoura.operators.indicators import monthly_yield
 from lavoura.operators.weather import DAY_KEY, daily_weather
 from lavoura.sources import documents
-from lavoura.sources.stations import HOURLY_INGEST_COLUMNS, hourly_rows
+from lavoura.sources.stations import hourly_rows
+from lavoura.sources.tables import stored_table
 
 
 def static_table(spark: SparkSession, folder: str, name: str | None = None) -> DataFrame:
@@ -50,13 +50,15 @@ def table_stream(spark: SparkSession, folder: str, name: str | None = None,
     return reader.parquet(stream_path(folder, name))
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as exc:
-        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # nothing stored yet
-            return None
-        raise
+def in_touched(stored: DataFrame, touched: DataFrame, column: str) -> DataFrame:
+    """Stored rows whose ``column`` has a value that occurs in ``touched``.
+
+    The values are days, years or yearly archives, so a batch has few of them
+    however many rows it holds. As literals they let Spark skip all other
+    partitions, which a join on the column does not.
+    """
+    values = [r[0] for r in touched.select(column).distinct().collect()]
+    return stored.where(F.col(column).isin(values))
 
 
 def _start(writer: DataStreamWriter, checkpoint: str, trigger: dict) -> StreamingQuery:
@@ -94,10 +96,10 @@ def log_append(spark: SparkSession, events: DataFrame, table: str, checkpoint: s
                 .select("event_id", "time", "level", "message",
                         F.coalesce("variablesJson", F.lit("")).alias("variablesJson"))
                 .withColumn("dia", F.to_date("time")))
-        stored = _read_or_none(spark, table)
+        stored = stored_table(spark, table)
         if stored is not None:
-            days = rows.select("dia").distinct()
-            known = stored.join(F.broadcast(days), "dia", "left_semi").select("event_id")
+            days = batch.select(F.to_date("time").alias("dia"))
+            known = in_touched(stored, days, "dia").select("event_id")
             rows = rows.join(known, "event_id", "left_anti")
         rows.write.mode("append").partitionBy("dia").parquet(table)
 
@@ -118,16 +120,16 @@ def log_level_counts(spark: SparkSession, events: DataFrame, table: str, store:
         rows = (batch.dropDuplicates(["event_id"]).select("event_id", "time", "level")
                 .withColumn("hora_inicio", F.date_trunc("hour", "time"))
                 .withColumn("dia", F.to_date("time")))
-        stored = _read_or_none(spark, store)
+        stored = stored_table(spark, store)
         new = rows
         if stored is not None:
-            days = rows.select("dia").distinct()
-            known = stored.join(F.broadcast(days), "dia", "left_semi").select("event_id")
+            days = batch.select(F.to_date("time").alias("dia"))
+            known = in_touched(stored, days, "dia").select("event_id")
             new = rows.join(known, "event_id", "left_anti")
         new.write.mode("append").partitionBy("dia").parquet(store)
         touched = rows.select("level", "hora_inicio", "dia").distinct()
-        events_of = spark.read.parquet(store).join(touched, ["level", "hora_inicio", "dia"],
-                                                   "left_semi")
+        events_of = in_touched(spark.read.parquet(store), touched, "dia").join(
+            touched, ["level", "hora_inicio", "dia"], "left_semi")
         fresh = (events_of.groupBy("level", "hora_inicio", "dia")
                  .agg(F.countDistinct("event_id").alias("eventos")))
         _merge_partitions(spark, fresh, table, ["level", "hora_inicio"],
@@ -166,11 +168,10 @@ def _merge_partitions(spark: SparkSession, fresh: DataFrame, table: str, keys: l
     are staged first, since a table cannot be overwritten while it is
     being read.
     """
-    stored = _read_or_none(spark, table)
+    stored = stored_table(spark, table)
     merged = fresh
     if stored is not None:
-        parts = fresh.select(part).distinct()
-        old = stored.join(F.broadcast(parts), part, "left_semi")
+        old = in_touched(stored, fresh, part)
         cond = [old[k].eqNullSafe(fresh[k]) for k in keys]
         old = old.join(fresh.select(*keys), cond, "left_anti")
         merged = old.unionByName(fresh)
@@ -186,8 +187,8 @@ def daily_updates(spark: SparkSession, hours: DataFrame, table: str, store: str,
     Each batch is stored under its epoch, partitioned by year; the
     station-days it touches are recomputed from every stored hourly row of
     those days (so a repeated or late row counts once, whenever it arrives)
-    and replace their old rows in the daily table. The lookup joins on the
-    year, so only the touched years' files are read.
+    and replace their old rows in the daily table. Only the touched years'
+    files are read.
     """
     hourly_store = os.path.join(store, "hourly")
 
@@ -197,7 +198,8 @@ def daily_updates(spark: SparkSession, hours: DataFrame, table: str, store: str,
         stored = spark.read.option("basePath", hourly_store).parquet(hourly_store)
         touched = batch.select(*DAY_KEY, F.year("data").cast("int").alias("ano")).distinct()
         cond = [stored[k].eqNullSafe(touched[k]) for k in DAY_KEY + ["ano"]]
-        hours_of_days = stored.join(touched, cond, "left_semi").drop("epoch", "ano")
+        hours_of_days = in_touched(stored, touched, "ano").join(touched, cond, "left_semi").drop(
+            "epoch", "ano")
         fresh = daily_weather(hours_of_days).withColumn("ano", F.year("data").cast("int"))
         _merge_partitions(spark, fresh, table, DAY_KEY,
                           os.path.join(store, "staging", f"epoch={epoch}"))
@@ -226,8 +228,9 @@ def hourly_ingest_updates(spark: SparkSession, lines: DataFrame, roster: DataFra
     def write(batch: DataFrame, epoch: int) -> None:
         (batch.write.mode("overwrite").partitionBy("archive")
          .parquet(os.path.join(line_store, f"epoch={epoch}")))
-        stored = (spark.read.option("basePath", line_store).parquet(line_store)
-                  .drop("epoch").dropDuplicates(["archive", "member", "line_no"]))
+        stored = in_touched(spark.read.option("basePath", line_store).parquet(line_store), batch,
+                            "archive")
+        stored = stored.drop("epoch").dropDuplicates(["archive", "member", "line_no"])
         touched = batch.select("archive", "member").distinct()
         lines_of = stored.join(touched, ["archive", "member"], "left_semi")
         ready = lines_of.groupBy("archive", "member").agg(
@@ -236,9 +239,9 @@ def hourly_ingest_updates(spark: SparkSession, lines: DataFrame, roster: DataFra
                   | F.startswith("line", F.lit("DATA (YYYY-MM-DD)"))).alias("_hdr"))
         ready = ready.where((F.col("_pre") == 8) & F.col("_hdr")).select("archive", "member")
         rows = hourly_rows(lines_of.join(ready, ["archive", "member"], "left_semi"), roster)
-        done = _read_or_none(spark, table)
+        done = stored_table(spark, table)
         if done is not None:
-            rows = rows.join(done.select("archive", "member", "line_no"),
+            rows = rows.join(in_touched(done, batch, "archive").select("archive", "member", "line_no"),
                              ["archive", "member", "line_no"], "left_anti")
         (rows.withColumn("ano", F.year("data").cast("int")).write.mode("append")
          .partitionBy("ano").parquet(table))

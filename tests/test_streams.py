@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -140,3 +141,15 @@ def test_log_append_on_a_timer_drains_on_stop(spark, sf001, tmp_path):
     stored = spark.read.parquet(table)
     events = read_table(spark, sf001, "log_events")
     assert stored.count() == events.select("event_id").distinct().count()
+
+
+def test_stored_events_of_other_days_are_not_read(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+    table = str(tmp_path / "log")
+    events = read_table(spark, sf001, "log_events").withColumn("dia", F.to_date("time"))
+    events.write.partitionBy("dia").parquet(table)
+    day = events.limit(1)
+    found = sj.in_touched(spark.read.parquet(table), day, "dia")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*dia#", plan)
+    assert found.count() == events.where(F.col("dia") == day.first()["dia"]).count()
