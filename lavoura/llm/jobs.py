@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lavoura.llm import language_id, mixing, neighbours, packing, quality, search, simhash
 from lavoura.llm import token_counts as tokens
-from lavoura.llm import url_filter
+from lavoura.llm import url_filter, url_labels
 from lavoura.sources.tables import read_table
 
 URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow",
@@ -52,8 +52,12 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 
 
 def page_urls(spark: SparkSession, root: str) -> DataFrame:
-    """Whether to allow or block the URL of every page."""
-    return url_filter.judge_urls(read_table(spark, root, "pages"), URL_RULES)
+    """Whether to allow or block the URL of every page.
+
+    Where no rule fits, a classifier decides that learned from URLs labelled without the rules.
+    """
+    labelled = spark.createDataFrame(url_labels.labelled_urls(), "url string, verdict string")
+    return url_filter.judge_urls(read_table(spark, root, "pages"), URL_RULES, labelled)
 
 
 def packed_documents(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:

@@ -20,6 +20,7 @@ from tokenizers import Tokenizer
 
 from lavoura.llm import (
     chat,
+    jobs,
     language_id,
     mixing,
     neighbours,
@@ -28,6 +29,7 @@ from lavoura.llm import (
     search,
     simhash,
     url_filter,
+    url_labels,
 )
 from lavoura.llm.components import connected_components
 from lavoura.llm.token_counts import token_counts
@@ -192,6 +194,21 @@ def test_url_classifier_on_held_out_urls():
                for h, p, y in rows[160:])
 
 
+def test_page_urls_without_a_rule_are_judged_by_their_host(spark, tmp_path):
+    # Made-up hosts that the labelled URLs don't have.
+    kinds = {"casino-win": "block", "free-bets": "block", "porn-movies": "block",
+             "village-school": "allow", "weather-station": "allow", "therly": "allow"}
+    assert not set(kinds) & {*url_labels.UNWANTED, *url_labels.ORDINARY}
+    places = [("net", "en"), ("net", "de"), ("org", "en"), ("org", "de"), ("org", "es"), ("org", "fr")]
+    urls = [(f"https://www.{name}.example.{domain}/{language}/{i}.html?page=2", verdict)
+            for name, verdict in kinds.items() for i, (domain, language) in enumerate(places)]
+    urls += [(None, "allow"), ("", "allow")]
+    spark.createDataFrame([(i, u) for i, (u, _) in enumerate(urls)], "page_id long, url string"
+                          ).write.parquet(str(tmp_path / "pages.parquet"))
+    got = {r["page_id"]: (r["rule"], r["verdict"]) for r in jobs.page_urls(spark, str(tmp_path)).collect()}
+    assert got == {i: (None, verdict) for i, (_, verdict) in enumerate(urls)}
+
+
 def test_packing_keeps_every_token_once_without_gaps(spark):
     path = f"{VOCABULARIES}/word_bpe_49k.json"
     texts = ODD_TEXTS + ["word " * n for n in range(1, 150, 3)]
