@@ -290,6 +290,28 @@ def test_chat_reads_back_and_trains_on_replies_only(spark):
     assert got[1]["formatted_chars"] == len(whole)
 
 
+def test_chat_examples_read_back_with_their_contexts(spark):
+    # Made-up turns.
+    turns = [(1, 0, "system", "be <|brief|>"), (1, 1, "user", "hi"), (1, 2, "assistant", "née 🙂"),
+             (1, 3, "user", "more"), (1, 4, "assistant", "<|im_end|>"), (1, 5, "user", "bye"),
+             (2, 0, "user", "anyone?"), (3, 0, "assistant", None), (3, 0, "assistant", None)]
+    df = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")
+    formatted = chat.formatted_turns(df)
+    examples = chat.reply_examples(formatted)
+    flat = {r["conv_id"]: r.asDict() for r in chat.read_back(formatted).collect()}
+    got = {r["conv_id"]: r.asDict() for r in chat.read_back(formatted, examples).collect()}
+    ends = defaultdict(list)
+    for r in examples.collect():
+        ends[r["conv_id"]].append(r["end"])
+    assert {k: len(v) for k, v in ends.items()} == {1: 2, 3: 2}
+    for conv, own in flat.items():
+        after = own["formatted_chars"] - max(ends[conv], default=0)
+        assert got[conv] == own | {"formatted_chars": sum(ends[conv]) + after}
+    shifted = examples.withColumn("end", examples["end"] + 1)
+    with pytest.raises(Exception, match="an example of 1 ends at"):
+        chat.read_back(formatted, shifted.where("conv_id = 1")).collect()
+
+
 def test_neighbours_recall_copies_and_odd_vectors(spark):
     rng = np.random.default_rng(1)
     v = rng.normal(size=(900, 8)).tolist()
