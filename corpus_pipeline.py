@@ -6,7 +6,8 @@ as stored Parquet, and all but the last return documents again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lavoura.lineage import stored
 from lavoura.llm import jobs, language_id, mixing, packing, quality, simhash
@@ -16,6 +17,11 @@ from lavoura.sources.tables import read_table
 LEAST_CONFIDENCE = 0.3
 
 
+def row_key(docs: DataFrame) -> Column:
+    """A hash of the whole row, nulls included, which tells rows with equal or null ids apart."""
+    return F.xxhash64(*docs.columns, *[F.col(c).isNull() for c in docs.columns])
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep texts in a known language, and fill in the language where it is missing."""
     found = language_id.with_language(docs, language_id.fit_languages(docs), lang_name="_lang",
@@ -33,14 +39,16 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    first = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first.distinct(), "doc_id", "left_semi").select(*docs.columns)
+    """Keep one document of each near-duplicate group, whether ids are null or repeated or not."""
+    keyed = docs.withColumn("_row", row_key(docs))
+    first = simhash.near_duplicates(keyed, id_column="_row").where("_row = component_id")
+    kept = keyed.join(first.select("_row").distinct(), "_row", "left_semi")
+    return kept.distinct().select(*docs.columns)  # rows that are equal throughout share a key
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and leave out documents so that sources have their weights."""
-    mixed = mixing.mixed_documents(docs)
+    mixed = mixing.mixed_documents(docs.withColumn("_row", row_key(docs)), id_column="_row")
     return mixed.selectExpr(*["cast(length(text) as bigint) as n_chars" if c == "n_chars"
                               else f"`{c}`" for c in docs.columns])
 

@@ -138,7 +138,7 @@ def mixed_documents(docs: DataFrame, *, id_column: str = "doc_id", text_column:
     """The mix as documents: rows of ``docs``, repeated as often as they are taken.
 
     A document taken in part has only those words, with the white space after them.
-    Rows that share an id also share what one of them was given.
+    Rows that share an id also share what one of them was given; null is an id like any other.
     """
     plan = mix(docs, id_column=id_column, text_column=text_column, **options).where("taken > 0")
     chosen = plan.groupBy(F.col(id_column).alias("_id")).agg(
@@ -150,6 +150,6 @@ def mixed_documents(docs: DataFrame, *, id_column: str = "doc_id", text_column:
     times = F.col("_p.copies") + (F.col("_p.part_words") == F.col("_p.size")).cast("long")
     texts = F.concat(F.array_repeat(F.col(text_column), times.cast("int")),
                      F.when(partly, F.array(part)).otherwise(F.array().cast("array<string>")))
-    taken = docs.join(chosen, docs[id_column] == chosen["_id"]).withColumn("_text", F.explode(texts))
+    taken = docs.join(chosen, docs[id_column].eqNullSafe(chosen["_id"])).withColumn("_text", F.explode(texts))
     return taken.select(*[F.col("_text").alias(c) if c == text_column else docs[c]
                           for c in docs.columns])

@@ -1,0 +1,25 @@
+"""The stages from raw documents to training sequences, on made-up documents."""
+
+from __future__ import annotations
+
+import corpus_pipeline
+from lavoura.llm import mixing
+
+DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long"
+
+
+def test_one_document_of_each_group_stays_with_null_and_repeated_ids(spark):
+    copied, other, third = ("one text that was copied", "something else entirely", "a third text here")
+    rows = [(1, copied), (1, copied), (1, copied + " "), (None, copied), (1, other), (None, third),
+            (None, third), (None, "only once and without id"), (7, "only once and with an id")]
+    docs = spark.createDataFrame([(i, t, "en", "s", None) for i, t in rows], DOCUMENT)
+    kept = corpus_pipeline.without_near_duplicates(spark, docs, "")
+    texts = sorted(r["text"].strip() for r in kept.collect())
+    assert texts == sorted({t.strip() for _, t in rows}) and kept.columns == docs.columns
+    mixed = corpus_pipeline.mixed_sources(spark, kept, "")
+    assert sorted(r["text"].strip() for r in mixed.collect()) == texts
+
+
+def test_mixing_takes_documents_without_id(spark):
+    docs = spark.createDataFrame([(None, "a text without id", "en", "s", None)], DOCUMENT)
+    assert [r["text"] for r in mixing.mixed_documents(docs).collect()] == ["a text without id"]
