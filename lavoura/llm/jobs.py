@@ -10,10 +10,24 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-
-from lavoura.llm import language_id, mixing, neighbours, packing, quality, search, simhash
+from pyspark.sql import functions as F
+
+from lavoura.llm import (
+    alignment,
+    language_id,
+    mixing,
+    neighbours,
+    packing,
+    quality,
+    search,
+    simhash,
+    token_files,
+    url_filter,
+    url_labels,
+    whitening,
+)
 from lavoura.llm import token_counts as tokens
-from lavoura.llm import url_filter, url_labels
+from lavoura.session import fresh_folder
 from lavoura.sources.tables import read_table
 
 URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow",
@@ -84,3 +98,25 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 def related_documents(spark: SparkSession, root: str) -> DataFrame:
     """The ten documents that match every hundredth document best."""
     return search.similar_documents(read_table(spark, root, "documents"))
+
+
+def stored_tokens(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Write every document's token ids to mappable files and describe what the files hold."""
+    location = fresh_folder(spark, "tokens")
+    token_files.write_tokens(read_table(spark, root, "documents"),
+                             vocabulary("word_bpe_49k.json", tokenizers), location)
+    return token_files.read_tokens(spark, location).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def aligned_tokens(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """How two vocabularies' tokens line up in every document."""
+    return alignment.align_tokens(read_table(spark, root, "documents"),
+                                  vocabulary("byte_bpe_50k.json", tokenizers),
+                                  vocabulary("piece_bpe_32k.model", tokenizers))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector's first eight whitened components; a deviation beyond a long is null."""
+    found = whitening.whiten(read_table(spark, root, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))

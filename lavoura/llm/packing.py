@@ -31,7 +31,8 @@ from lavoura.lineage import stored
 from lavoura.shipping import ship_package
 
 # Words whose ids a worker keeps: the first ones it meets, most frequent words among them.
-KEPT = 1_000_000
+# Longer runs of characters, such as whole paragraphs without spaces, are never kept.
+KEPT, KEPT_LENGTH = 1_000_000, 40
 # Pieces of one length and bucket that one task ranks, about.
 RANKED_TOGETHER = 50_000
 
@@ -60,7 +61,7 @@ class WordTokenizer(dict):
             else:
                 ids = self.tokenizer.encode(word, add_special_tokens=False).ids
             found = struct.pack(f"<{len(ids)}I", *ids)
-        if len(self) < KEPT:
+        if len(self) < KEPT and len(word) <= KEPT_LENGTH:
             self[word] = found
         return found
 

@@ -36,8 +36,9 @@ SPACE = "▁"
 ROOT = 0
 # Chunks start at a run of spaces that follows another character.
 CHUNK = re.compile(r" *[^ ]+| +")
-# Transitions and chunk counts kept in a worker before it starts afresh.
-KEPT = 500_000
+# Transitions and chunk counts kept in a worker before it starts afresh. The counts of long
+# chunks, such as whole paragraphs without spaces, are never kept.
+KEPT, KEPT_LENGTH = 500_000, 40
 
 
 class TokenTransducer:
@@ -135,7 +136,9 @@ class TextCounter:
     def chunk(self, chunk: str) -> int:
         if len(self.known) > KEPT:
             self.known.clear()
-        n = self.known[chunk] = self.transducer.count(chunk.replace(" ", SPACE))
+        n = self.transducer.count(chunk.replace(" ", SPACE))
+        if len(chunk) <= KEPT_LENGTH:
+            self.known[chunk] = n
         return n
 
     def counts(self, texts: list[str | None]) -> np.ndarray:
