@@ -1,6 +1,6 @@
 """Exact top-k search by BM25 over an inverted index with block-max pruning.
 
-Documents are indexed where they lie, one shard per batch. A shard's postings are
+Documents are indexed where they lie, in shards of about as many bytes. A shard's postings are
 cut into blocks of neighbouring documents, and every term knows the largest score it
 can add in each block. A query adds these up to an upper bound per block, reads the
 most promising blocks first, and skips every block whose bound is below the k-th best
@@ -20,10 +20,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lavoura.lineage import stored
+from lavoura.llm.batches import by_bytes
+from lavoura.session import fresh_folder
 from lavoura.shipping import ship_package
 
 K1, B = 1.2, 0.75
 BLOCK = 64  # documents
+SHARD_BYTES = 12_000_000  # of text; a longer text is a shard of its own
 QUERIES = 5000  # sent to all shards together
 ARRAYS = {"ids": np.int64, "lengths": np.int64, "terms": np.int64, "starts": np.int64,
           "docs": np.int32, "counts": np.int32}
@@ -80,6 +83,7 @@ class Shard:
         np.divide(n, self.gain, out=self.gain)
         self.gain *= K1 + 1
         self.blocks = -(-len(self.ids) // BLOCK)
+        self.blocks_read = 0  # by all queries so far
         block = self.docs // BLOCK
         # One run of postings for every term and block that has any.
         begins = np.diff(block, prepend=-1) != 0
@@ -106,6 +110,7 @@ class Shard:
             read = np.zeros(self.blocks, bool)
             ahead = order[done:done + step]
             read[ahead[bound[ahead] >= least]] = True
+            self.blocks_read += int(read.sum())
             some = read[block]
             postings, own = spans(self.run[runs[some]], self.run_end[runs[some]])
             scores += np.bincount(self.docs[postings], weight[some][own] * self.gain[postings],
@@ -130,13 +135,11 @@ def build_index(docs: DataFrame, *, id_column: str = "doc_id", text_column: str
     ship_package(docs.sparkSession)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            if b.num_rows:
-                arrays = index_shard(b.column(0).to_pylist(), b.column(1).to_pylist())
-                yield pa.RecordBatch.from_pydict(
-                    {"n": [b.num_rows], "words": [int(arrays["lengths"].sum())]}
-                    | {name: [arrays[name].astype(kind).tobytes()]
-                       for name, kind in ARRAYS.items()})
+        for b in by_bytes(batches, 1, SHARD_BYTES):
+            arrays = index_shard(b.column(0).to_pylist(), b.column(1).to_pylist())
+            yield pa.RecordBatch.from_pydict(
+                {"n": [b.num_rows], "words": [int(arrays["lengths"].sum())]}
+                | {name: [arrays[name].astype(kind).tobytes()] for name, kind in ARRAYS.items()})
 
     rows = docs.select(F.col(id_column).cast("long").alias("id"),
                        F.col(text_column).cast("binary").alias("t")).where("id is not null")
@@ -208,7 +211,8 @@ def similar_documents(docs: DataFrame, *, k: int = 10, every: int = 100,
 
         return index.mapInArrow(search, "query_id long, id long, score double")
 
-    found = None
+    # One block of queries after another, so the driver holds no more than one.
+    location = fresh_folder(spark, "matches")
     for block in range(blocks):
         part = weighted.where(F.pmod(F.xxhash64("query"), F.lit(blocks)) == block).select(
             "query", "terms.term", "terms.w").toArrow()
@@ -217,8 +221,9 @@ def similar_documents(docs: DataFrame, *, k: int = 10, every: int = 100,
         # An empty query keeps the result's columns when nothing is asked.
         sent = spark.sparkContext.broadcast(
             queries or [(0, np.zeros(0, np.int64), np.zeros(0))])
-        here = search_block(sent)
-        found = here if found is None else found.union(here)
+        search_block(sent).write.mode("append").parquet(location)
+        sent.destroy()
+    found = spark.read.schema("query_id long, id long, score double").parquet(location)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
         "query_id", "rank", F.col("id").alias(id_column), "score")
