@@ -15,7 +15,9 @@ of a word; words that were seen before aren't tokenised again.
 from __future__ import annotations
 
 import hashlib
+import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -35,7 +37,7 @@ SPACE = "▁"
 # Where a space or line feed starts a word, both vocabularies start a token.
 WORD_START = re.compile(r"(?<=\S)(?=[ \n]\S)")
 # Words that a worker keeps, and their longest length.
-KEPT, KEPT_LENGTH = 200_000, 40
+KEPT, KEPT_LENGTH = 400_000, 40
 
 DOCUMENT = "nth int, id {kind}, n_a long, n_b long, n_groups long, groups_sha256 string"
 POSTING = "a int, b int, planes array<binary>"
@@ -52,56 +54,64 @@ class Aligner:
     """Aligns texts under a byte-level BPE vocabulary and a SentencePiece one with byte fallback."""
 
     def __init__(self, definition: bytes, model: bytes):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.first = Tokenizer.from_buffer(definition)
         self.first.encode_special_tokens = True  # their strings in a text are ordinary text
         self.second = p = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.second_bytes = [
             bytes([int(p.id_to_piece(i)[1:-1], 16)]) if p.is_byte(i)
             else p.id_to_piece(i).replace(SPACE, " ").encode() for i in range(p.get_piece_size())]
+        # A byte-level token has one character for each byte.
+        self.size_a = [len(self.first.id_to_token(i)) for i in range(self.first.get_vocab_size())]
+        self.size_b = [len(piece) for piece in self.second_bytes]
+        self.name = [str(i) for i in range(max(len(self.size_a), len(self.size_b)))]
         self.words: dict[str, Word | None] = {}
         self.number: dict[tuple[int, int], int] = {}  # of every pair met so far
 
-    def align(self, word: str) -> Word | None:
+    def align(self, word: str, a: list[int], b: list[int]) -> Word | None:
         """The groups of a word with the character before it; None if the bytes differ."""
-        encoded = self.first.encode(word, add_special_tokens=False)
-        if word[0] == " ":  # the second vocabulary adds this space itself
-            b = self.second.encode(word[1:]) or [self.second.piece_to_id(SPACE)]
-        else:
-            b = self.second.encode(word)[1:]
-        parts = [self.second_bytes[i] for i in b]
-        found = None
-        if b"".join(parts) == word.encode():
-            groups, pairs, i, j = [], [], 0, 0
-            a, size = encoded.ids, [len(t) for t in encoded.tokens]  # a character for each byte
-            end_a = end_b = 0
-            from_a = from_b = 0
-            while i < len(a):
-                end_a += size[i]
-                i += 1
-                while end_b < end_a:
-                    end_b += len(parts[j])
-                    j += 1
-                if end_a == end_b:
-                    groups.append(",".join(map(str, a[from_a:i])) + "|"
-                                  + ",".join(map(str, b[from_b:j])))
-                    pairs.append(self.number.setdefault((a[i - 1], b[j - 1]), len(self.number)))
-                    from_a, from_b = i, j
-            found = Word(";".join(groups), len(a), len(b), np.array(pairs, "<i4").tobytes())
-        if len(self.words) < KEPT and len(word) <= KEPT_LENGTH:
-            self.words[word] = found
+        if b"".join([self.second_bytes[i] for i in b]) != word.encode():
+            return None
+        size_a, size_b, name, number = self.size_a, self.size_b, self.name, self.number
+        groups, pairs = [], array("i")
+        i = j = from_a = from_b = ahead = 0  # bytes by which A's tokens so far are ahead of B's
+        while i < len(a):
+            ahead += size_a[a[i]]
+            i += 1
+            while ahead > 0:
+                ahead -= size_b[b[j]]
+                j += 1
+            if not ahead:
+                groups.append(f"{','.join([name[x] for x in a[from_a:i]])}"
+                              f"|{','.join([name[x] for x in b[from_b:j]])}")
+                pairs.append(number.setdefault((a[i - 1], b[j - 1]), len(number)))
+                from_a, from_b = i, j
+        return Word(";".join(groups), len(a), len(b), pairs.tobytes())
+
+    def new_words(self, words: list[str]) -> dict[str, Word | None]:
+        """Aligns words that aren't kept yet, and keeps the first and short ones."""
+        a = self.first.encode_batch_fast(words, add_special_tokens=False)
+        # The second vocabulary adds a space itself, which a word after a line feed doesn't have.
+        b = self.second.encode([w.removeprefix(" ") for w in words], num_threads=1)
+        found = {w: self.align(w, x.ids, (y if w[0] == " " else y[1:]) or [self.space])
+                 for w, x, y in zip(words, a, b)}
+        for w, aligned in found.items():
+            if len(self.words) < KEPT and len(w) <= KEPT_LENGTH:
+                self.words[w] = aligned
         return found
 
-    def text(self, text: str | None) -> list[Word]:
-        """The aligned words of a text; none if it is empty or its bytes differ."""
-        if not text:
-            return []
-        known, words = self.words, []
-        for w in WORD_START.split(" " + text):
-            found = known[w] if w in known else self.align(w)
-            if found is None:
-                return []
-            words.append(found)
-        return words
+    @property
+    def space(self) -> int:
+        return self.second.piece_to_id(SPACE)
+
+    def texts(self, texts: list[str | None]) -> Iterator[list[Word]]:
+        """The aligned words of each text; none if it is empty or its bytes differ."""
+        split = [WORD_START.split(" " + t) if t else [] for t in texts]
+        known = self.words
+        new = self.new_words(list({w for words in split for w in words if w not in known}))
+        for words in split:
+            found = [known[w] if w in known else new[w] for w in words]
+            yield [] if None in found else found
 
 
 @lru_cache(maxsize=1)
@@ -165,8 +175,7 @@ def align_shards(docs: DataFrame, tokenizer_file: str, model_file: str, *, id_co
         for k, b in enumerate(by_bytes(batches, 1)):
             shard, size = (b.column(2)[0].as_py() << 32) + k, b.num_rows
             n_a, n_b, groups, digests, pairs = [], [], [], [], []
-            for text in b.column(1):
-                words = both.text(text.as_py())
+            for words in both.texts(b.column(1).to_pylist()):
                 n_a.append(sum(w.n_a for w in words))
                 n_b.append(sum(w.n_b for w in words))
                 pairs.append(np.frombuffer(b"".join([w.pairs for w in words]), "<i4"))

@@ -17,7 +17,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from lavoura.llm import alignment, packing, token_files, whitening
+from lavoura.llm import alignment, packing, search, token_files, whitening
 from lavoura.llm.token_counts import TextCounter
 
 VOCABULARIES = os.environ["TOKENIZER_DIR"]
@@ -192,3 +192,27 @@ def test_workers_keep_no_long_runs_of_characters():
     library = Tokenizer.from_file(WORDS)
     assert all(np.frombuffer(tokenizer.ids(r), "<u4").tolist() == library.encode(r).ids for r in runs)
     assert not tokenizer
+
+
+def test_search_skips_blocks_and_stays_exact():
+    rng = random.Random(8)
+    topics = [[f"t{t}w{i}" for i in range(30)] for t in range(40)]
+    made = [" ".join(rng.choices(rng.choice(topics), k=20) + ["common"] * rng.randint(0, 3)).encode()
+            for _ in range(4_000)]
+    arrays = search.index_shard(list(range(len(made))), made)
+    shard = search.Shard(arrays, 21.5)
+    asked = 25
+    for q in range(asked):
+        terms = np.array(sorted({search.term_hash(w) for w in made[q].split()}))
+        weights = np.array([0.01 if t == search.term_hash(b"common") else 3.0 for t in terms])
+        weight = dict(zip(terms.tolist(), weights.tolist()))
+        plain = np.zeros(len(made))
+        for i, text in enumerate(made):
+            bag = Counter(text.split())
+            own = sum(bag.values())
+            plain[i] = sum(weight.get(search.term_hash(w), 0.0) * n * 2.2
+                           / (n + 1.2 * (0.25 + 0.75 * own / 21.5)) for w, n in bag.items())
+        ids, scores = shard.top(terms, weights, 10)
+        best = np.lexsort((ids, -scores))[:10]
+        assert scores[best] == pytest.approx(np.sort(plain)[::-1][:10])
+    assert shard.blocks > 60 and shard.blocks_read < asked * shard.blocks / 2
