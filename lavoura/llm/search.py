@@ -76,7 +76,8 @@ class Shard:
 
     def __init__(self, arrays: dict[str, np.ndarray], mean_length: float):
         self.ids, self.terms = arrays["ids"], arrays["terms"]
-        starts, self.docs, n = arrays["starts"], arrays["docs"], arrays["counts"]
+        starts, n = arrays["starts"], arrays["counts"]
+        self.docs = arrays["docs"].astype(np.int64)  # as positions, or each search converts them
         # In place, since a shard has millions of postings.
         self.gain = (K1 * (1 - B + B * arrays["lengths"] / mean_length))[self.docs]
         self.gain += n
@@ -84,7 +85,7 @@ class Shard:
         self.gain *= K1 + 1
         self.blocks = -(-len(self.ids) // BLOCK)
         self.blocks_read = 0  # by all queries so far
-        block = self.docs // BLOCK
+        block = arrays["docs"] // BLOCK
         # One run of postings for every term and block that has any.
         begins = np.diff(block, prepend=-1) != 0
         begins[starts[:-1]] = True
@@ -94,8 +95,12 @@ class Shard:
         self.run_most = np.maximum.reduceat(self.gain, self.run) if len(block) else self.gain
         self.first_run = np.searchsorted(self.run, starts)
 
-    def top(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of at least the ``k`` best documents that share a term."""
+    def top(self, terms: np.ndarray, weights: np.ndarray, k: int, least: float = 0.0
+            ) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and scores of at least the ``k`` best documents that share a term.
+
+        Documents that score below ``least`` may be left out.
+        """
         at = np.searchsorted(self.terms, terms)
         at[at == len(self.terms)] = 0
         here = self.terms[at] == terms if len(self.terms) else np.zeros(len(terms), bool)
@@ -103,7 +108,7 @@ class Shard:
         runs, owner = spans(self.first_run[at], self.first_run[at + 1])
         block, weight = self.run_block[runs], weights[owner]
         bound = np.bincount(block, weight * self.run_most[runs], self.blocks) * (1 + 1e-9)
-        scores, least = np.zeros(len(self.ids)), 0.0
+        scores = np.zeros(len(self.ids))
         order = np.argsort(-bound, kind="stable")
         done, step = 0, 2
         while done < len(order) and bound[order[done]] > 0 and bound[order[done]] >= least:
@@ -112,12 +117,16 @@ class Shard:
             read[ahead[bound[ahead] >= least]] = True
             self.blocks_read += int(read.sum())
             some = read[block]
-            postings, own = spans(self.run[runs[some]], self.run_end[runs[some]])
-            scores += np.bincount(self.docs[postings], weight[some][own] * self.gain[postings],
-                                  len(scores))
+            starts = self.run[runs[some]].astype(np.int64)
+            size = self.run_end[runs[some]] - starts
+            postings = np.repeat(starts - np.cumsum(size) + size, size)
+            postings += np.arange(len(postings))
+            gain = np.repeat(weight[some], size)
+            gain *= self.gain[postings]
+            scores += np.bincount(self.docs[postings], gain, len(scores))
             done, step = done + step, step * 4
             if len(scores) > k:
-                least = np.partition(scores, -k)[-k]
+                least = max(least, np.partition(scores, -k)[-k])
         best = np.flatnonzero((scores >= least) & (scores > 0))
         return self.ids[best], scores[best]
 
@@ -194,20 +203,27 @@ def similar_documents(docs: DataFrame, *, k: int = 10, every: int = 100,
 
     def search_block(sent) -> DataFrame:
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            # Each task merges its shards, and the k-th best so far spares later ones work.
+            best = [(np.zeros(0, np.int64), np.zeros(0))] * len(sent.value)
             for b in batches:
                 for row in range(b.num_rows):
                     shard = Shard({name: np.frombuffer(b.column(name)[row].as_buffer(), kind)
                                    for name, kind in ARRAYS.items()}, mean)
-                    out = []
-                    for query, own_terms, weights in sent.value:
-                        ids, scores = shard.top(own_terms, weights, k + 1)
-                        other = ids != query
-                        ids, scores = ids[other], scores[other]
-                        best = np.lexsort((ids, -scores))[:k]
-                        out.append((np.full(len(best), query), ids[best], scores[best]))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.concatenate([o[i] for o in out])) for i in range(3)],
-                        names=["query_id", "id", "score"])
+                    for i, (query, own_terms, weights) in enumerate(sent.value):
+                        ids, scores = best[i]
+                        more, their = shard.top(own_terms, weights, k + 1,
+                                                scores[-1] if len(scores) == k else 0.0)
+                        other = more != query
+                        ids = np.concatenate([ids, more[other]])
+                        scores = np.concatenate([scores, their[other]])
+                        order = np.lexsort((ids, -scores))[:k]
+                        best[i] = ids[order], scores[order]
+            queries = np.array([query for query, _, _ in sent.value], np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.repeat(queries, [len(ids) for ids, _ in best])),
+                 pa.array(np.concatenate([ids for ids, _ in best])),
+                 pa.array(np.concatenate([scores for _, scores in best]))],
+                names=["query_id", "id", "score"])
 
         return index.mapInArrow(search, "query_id long, id long, score double")
 
