@@ -22,7 +22,7 @@ from lavoura.lineage import cut_lineage
 FANOUT = 64
 
 
-def _cuts_below(cuts: Column, v: Column, lo: int, hi: int) -> Column:
+def cuts_below(cuts: Column, v: Column, lo: int, hi: int) -> Column:
     """How many of the sorted ``cuts`` are below ``v``, by binary search.
 
     The answer lies in ``[lo, hi]``; the search unrolls into nested CASE
@@ -31,8 +31,8 @@ def _cuts_below(cuts: Column, v: Column, lo: int, hi: int) -> Column:
     if lo == hi:
         return F.lit(lo)
     mid = (lo + hi) // 2
-    return F.when(cuts[mid] >= v, _cuts_below(cuts, v, lo, mid)).otherwise(
-        _cuts_below(cuts, v, mid + 1, hi))
+    return F.when(cuts[mid] >= v, cuts_below(cuts, v, lo, mid)).otherwise(
+        cuts_below(cuts, v, mid + 1, hi))
 
 
 def kth_smallest(df: DataFrame, keys: Sequence[str], value: str, targets: DataFrame
@@ -52,7 +52,7 @@ def kth_smallest(df: DataFrame, keys: Sequence[str], value: str, targets: DataFr
     cuts = cut_lineage(counts.groupBy(*keys).agg(
         F.percentile_approx(value, percentages, FANOUT * 64).alias("_cuts")))
     bucketed = counts.join(cuts, keys).withColumn(
-        "_b", _cuts_below(F.col("_cuts"), F.col(value), 0, len(percentages))).drop("_cuts")
+        "_b", cuts_below(F.col("_cuts"), F.col(value), 0, len(percentages))).drop("_cuts")
     before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     sizes = bucketed.groupBy(*keys, "_b").agg(F.sum("_cnt").alias("_size")).withColumn(
         "_before", F.coalesce(F.sum("_size").over(before), F.lit(0)))

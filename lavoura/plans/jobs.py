@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from lavoura.lineage import cut_lineage, stored
 from lavoura.operators import (
+    backtest,
     cleaning,
     correlation,
     features,
     filters,
     harvest,
     indicators,
+    local_weather,
     places,
     weather,
 )
@@ -262,6 +264,18 @@ def credit_harvest_panel(spark: SparkSession, root: str, uf: str = "MG") -> Data
         _t(spark, root, "gazetteer"))
 
 
+def local_weather_base(spark: SparkSession, root: str) -> DataFrame:
+    """Harvest reports with the weather of the nearest station that reported in their month."""
+    return local_weather.local_weather_base(
+        harvest_cleanup(spark, root), _t(spark, root, "gazetteer"), daily_table(spark, root))
+
+
+def yield_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Each crop's yields forecast year by year from earlier years, with the error beside a naive one."""
+    return backtest.yield_backtest(_t(spark, root, "harvest_reports"),
+                                   stored(trailing_weather(spark, root), "trailing"))
+
+
 # Table operations.
 
 def table_scan(spark: SparkSession, root: str, first_date=None, last_date=None, **codigo) -> DataFrame:

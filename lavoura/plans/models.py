@@ -8,6 +8,8 @@ when no checkpoint folder is configured).
 
 from __future__ import annotations
 
+import logging
+
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -232,9 +234,17 @@ def production_model_training(spark: SparkSession, root: str, crop: str = "Soja"
                               last_year: int = 2023, max_epochs: int = 5000,
                               patience: int = 600, model_location: str | None = None
                               ) -> DataFrame:
-    """Train and save a production network on all years up to ``last_year``."""
+    """Train and save a production network on all years up to ``last_year``.
+
+    With fewer than ten rows it logs so and returns no row; a model saved earlier stays.
+    """
     location = model_location or default_model_location(spark, "production")
-    table = train_network(spark, root, crop, "producao", lambda y: y <= last_year,
-                          TrainConfig(max_epochs=max_epochs, patience=patience), location)
+    try:
+        table = train_network(spark, root, crop, "producao", lambda y: y <= last_year,
+                              TrainConfig(max_epochs=max_epochs, patience=patience), location)
+    except TooFewRows as few:
+        logging.getLogger(__name__).warning("no model trained: %s", few)
+        return spark.createDataFrame(
+            [], "produto string, alvo string, n_treino long, epocas int, perda_final double")
     return table.select("produto", "alvo", F.col("n_treino").cast("bigint"),
                         F.col("epocas").cast("int"), "perda_final")

@@ -272,7 +272,7 @@ def test_coverage_statuses(spark):
         [("2009.zip", "X_A700_VALE_2009.CSV", 0, "x"),
          ("2010.zip", "2010/X_A700_VALE_a.CSV", 0, "x"),
          ("2010.zip", "2010/X_A700_VALE_b.CSV", 0, "x")],
-        stations.LINE_SCHEMA)
+        "archive string, member string, line_no int, line string")
     out = {r["ano"]: (r["files"], r["status"]) for r in
            stations.coverage_audit(lines, roster, 2007, 2010).collect()}
     assert out == {2007: (0, "not_expected"), 2008: (0, "missing"), 2009: (1, "ok"),
