@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lavoura.operators.harvest import name_key
+
 
 def normalize_names(names: DataFrame, aliases: DataFrame | None, column: str = "municipio"
                     ) -> DataFrame:
@@ -79,3 +81,40 @@ def read_gazetteer_csv(spark: SparkSession, path: str) -> DataFrame:
                       F.col("nome"), F.upper("nome").alias("municipio"),
                       F.col("latitude").try_cast("double").alias("latitude"),
                       F.col("longitude").try_cast("double").alias("longitude"))
+
+
+def with_deletions(names: DataFrame, key: str, most: int = 2) -> DataFrame:
+    """Every row once for each text left of ``key`` after deleting up to ``most`` characters.
+
+    Two texts within ``most`` edits of each other have such a text in common.
+    """
+    text, i = F.col("_left"), F.col("_i")
+    out = names.withColumn("_left", F.col(key))
+    for _ in range(most):
+        out = out.withColumn("_i", F.explode(F.sequence(F.lit(0), F.length(text)))).withColumn(
+            "_left", F.when(i == 0, text).otherwise(F.concat(
+                F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, F.length(text))))
+        ).drop("_i").distinct()
+    return out
+
+
+def municipality_aliases(harvest: DataFrame, gazetteer: DataFrame, most: int = 2) -> DataFrame:
+    """The nearest gazetteer names of every harvest municipality that has no gazetteer row.
+
+    Names are compared without accents, hyphens and surplus spaces, by the number of characters
+    to insert, delete or replace, at most ``most``. Near spellings meet in a join on what is left
+    of both after deletions, so no name is compared with all others. ``unica`` marks names with one
+    suggestion, which can serve as aliases.
+    """
+    known = gazetteer.select(F.upper("nome").alias("sugestao")).distinct()
+    names = harvest.where("municipio is not null").groupBy(F.upper("municipio").alias("municipio")).agg(
+        F.count(F.lit(1)).alias("relatos"))
+    unknown = names.join(known, names["municipio"] == known["sugestao"], "left_anti")
+    left = with_deletions(unknown.withColumn("_a", name_key("municipio")), "_a", most)
+    right = with_deletions(known.withColumn("_b", name_key("sugestao")), "_b", most)
+    pairs = left.join(right, "_left").select("municipio", "sugestao", "relatos", "_a", "_b").distinct()
+    same = Window.partitionBy("municipio")
+    near = pairs.withColumn("distancia", F.levenshtein("_a", "_b")).where(F.col("distancia") <= most)
+    best = near.withColumn("_least", F.min("distancia").over(same)).where("distancia = _least")
+    return best.select("municipio", "sugestao", "distancia",
+                       (F.count(F.lit(1)).over(same) == 1).alias("unica"), "relatos")

@@ -21,11 +21,12 @@ from lavoura.operators import (
     indicators,
     local_weather,
     places,
+    station_series,
     weather,
 )
 from lavoura.schemas import CREDIT_COLUMNS, DEFAULT_SWEEP_CROPS
 from lavoura.session import fresh_folder
-from lavoura.sources import documents, economic, feeds, stations, tables
+from lavoura.sources import archive_load, documents, economic, feeds, stations, tables
 from lavoura.sources.tables import read_table
 
 # Time at which the feed jobs decide what is due, unless given.
@@ -276,6 +277,22 @@ def yield_backtest(spark: SparkSession, root: str) -> DataFrame:
                                    stored(trailing_weather(spark, root), "trailing"))
 
 
+def municipality_aliases(spark: SparkSession, root: str) -> DataFrame:
+    """Likely gazetteer names for the harvest municipalities that the gazetteer lacks."""
+    return places.municipality_aliases(_t(spark, root, "harvest_reports"), _t(spark, root, "gazetteer"))
+
+
+def station_gaps(spark: SparkSession, root: str, measure: str = "precipitacao") -> DataFrame:
+    """Stretches of hours in which a station has no usable reading."""
+    return station_series.station_gaps(_t(spark, root, "station_hours"), measure)
+
+
+def chart_series(spark: SparkSession, root: str, measure: str = "temp_bulbo_seco",
+                 width: int = 800) -> DataFrame:
+    """Each station's hourly series as a chart of ``width`` pixels can show it."""
+    return station_series.chart_series(_t(spark, root, "station_hours"), measure, width=width)
+
+
 # Table operations.
 
 def table_scan(spark: SparkSession, root: str, first_date=None, last_date=None, **codigo) -> DataFrame:
@@ -363,6 +380,12 @@ def archive_validation(spark: SparkSession, root: str, location: str | None = No
     return stations.archive_validation(files, spark.read.parquet(location))
 
 
+def archive_ingest(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Load the roster stations' archived files into the hourly table, all of them or none."""
+    return archive_load.archive_ingest(_t(spark, root, "station_archives"), _t(spark, root, "station_roster"),
+                                       location or fresh_folder(spark, "hourly"))
+
+
 # Statistics documents and feeds.
 
 def document_validation(spark: SparkSession, root: str) -> DataFrame:
@@ -392,6 +415,11 @@ def statistics_current(spark: SparkSession, root: str, location: str | None = No
     return spark.read.parquet(location)
 
 
+def statistics_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every revision of the official statistics with the time it was valid."""
+    return documents.statistics_history(_t(spark, root, "api_responses"))
+
+
 def document_classifications(spark: SparkSession, root: str) -> DataFrame:
     """Classifications and categories of the valid statistics documents."""
     return documents.document_classifications(_t(spark, root, "api_responses"))

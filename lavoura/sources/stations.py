@@ -349,7 +349,7 @@ def readable_cell(name: str, cell: Column) -> Column:
     return (cell == "") | good
 
 
-def _file_layouts(files: DataFrame) -> DataFrame:
+def file_layouts(files: DataFrame) -> DataFrame:
     """Station files with their lines, header position (from 1, 0 without one) and columns."""
     lines = files.select("archive_id", "archive", "member", text_lines(F.col("text")).alias("lines"))
     header = F.get(F.filter("lines", _is_header), F.lit(0))
@@ -363,7 +363,7 @@ def unreadable_cells(files: DataFrame) -> DataFrame:
     """Every cell below a station file's header that cannot be read, with its place."""
     names = ["data", "hora", *MEASURES]
     at = [f"_p_{n}" for n in names]
-    body = _file_layouts(files).where("_at > 0").select(
+    body = file_layouts(files).where("_at > 0").select(
         "archive_id", "archive", "member", "_at", *at,
         F.posexplode("lines").alias("line_no", "line")).where("line_no >= _at and line != ''")
     body = body.withColumn("_f", F.split("line", ";", -1))
@@ -385,7 +385,7 @@ def archive_validation(files: DataFrame, unreadable: DataFrame) -> DataFrame:
     missing = sum((F.col(f"_p_{n}") == 0).cast("int") for n in ["data", "hora", *MEASURES])
     body = F.filter(F.slice("lines", F.col("_at") + 1, F.greatest(F.size("lines"), F.lit(1))),
                     lambda line: line != "")
-    facts = _file_layouts(files).select(
+    facts = file_layouts(files).select(
         *key, (F.col("_at") > 0).alias("cabecalho"), missing.alias("colunas_faltantes"),
         F.when(F.col("_at") > 0, F.size(body)).otherwise(0).cast("bigint").alias("linhas"))
     bad = unreadable.groupBy(*key).agg(F.count(F.lit(1)).alias("ilegiveis"))
