@@ -75,11 +75,13 @@ def word_tokenizer(definition: bytes) -> WordTokenizer:
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, *, capacity: int = 2048, end_id: int = 0,
-                 id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+                 id_column: str = "doc_id", text_column: str = "text", with_ids: bool = False
+                 ) -> DataFrame:
     """Every document's ids, ended by ``end_id`` and cut to at most ``capacity`` each.
 
-    Returns ``id``, ``piece`` (from 0), ``start``, ``length`` and the CRC-32 of the
-    piece's ids. A null text counts as empty, so it is one piece of length 1.
+    Returns ``id``, ``piece`` (from 0), ``start``, ``length``, the CRC-32 of the
+    piece's ids and, if asked for, the ``ids`` as little-endian 32-bit integers. A null
+    text counts as empty, so it is one piece of length 1.
     """
     ship_package(docs.sparkSession)
     with open(tokenizer_file, "rb") as fh:
@@ -89,7 +91,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, *, capacity: int = 2048,
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = word_tokenizer(definition)
         for b in batches:
-            row, start, length, crc = [], [], [], []
+            row, start, length, crc, parts = [], [], [], [], []
             for i, text in enumerate(b.column(1).to_pylist()):
                 ids = tokenizer.ids(text) + end
                 for at in range(0, len(ids), 4 * capacity):
@@ -98,17 +100,21 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, *, capacity: int = 2048,
                     start.append(at // 4)
                     length.append(len(part) // 4)
                     crc.append(zlib.crc32(part))
+                    if with_ids:
+                        parts.append(part)
             first = pa.array(start, pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [b.column(0).take(pa.array(row, pa.int64())),
                  pa.array([s // capacity for s in start], pa.int32()), first,
-                 pa.array(length, pa.int64()), pa.array(crc, pa.int64())],
-                names=["id", "piece", "start", "length", "ids_crc32"])
+                 pa.array(length, pa.int64()), pa.array(crc, pa.int64()),
+                 *([pa.array(parts, pa.binary())] if with_ids else [])],
+                names=["id", "piece", "start", "length", "ids_crc32", "ids"][:5 + with_ids])
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     return rows.mapInArrow(
-        cut, f"id {kind}, piece int, start long, length long, ids_crc32 long")
+        cut, f"id {kind}, piece int, start long, length long, ids_crc32 long"
+             + ", ids binary" * with_ids)
 
 
 def most_valuable(prices: np.ndarray, capacity: int) -> tuple[float, Counter]:
@@ -243,16 +249,19 @@ class Places:
 
 
 def pack(docs: DataFrame, tokenizer_file: str, *, capacity: int = 2048, end_id: int = 0,
-         rounds: int = 300, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+         rounds: int = 300, id_column: str = "doc_id", text_column: str = "text",
+         with_ids: bool = False) -> DataFrame:
     """Places every document's tokens in sequences of at most ``capacity``.
 
     Returns the id, ``piece``, ``start``, ``length``, ``ids_crc32``, ``sequence_id``
-    and ``offset``. Pieces fill their sequence without gaps from 0. Null texts
+    and ``offset``, and with ``with_ids`` the piece's token ``ids``, so that sequences can be
+    put together from the result. Pieces fill their sequence without gaps from 0. Null texts
     count as empty; rows with repeated ids are packed each; no rows give no rows;
     other columns are ignored.
     """
     pieces = stored(token_pieces(docs, tokenizer_file, capacity=capacity, end_id=end_id,
-                                 id_column=id_column, text_column=text_column), "pieces")
+                                 id_column=id_column, text_column=text_column,
+                                 with_ids=with_ids), "pieces")
     sizes = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     places = Places(plan_sequences(sizes, capacity, rounds))
     # Ranks within a length are taken in buckets, then moved up by the buckets before.
@@ -266,17 +275,15 @@ def pack(docs: DataFrame, tokenizer_file: str, *, capacity: int = 2048, end_id:
     within = Window.partitionBy("length", "bucket").orderBy("id", "piece", "ids_crc32")
     ranked = spread.withColumn("nth", F.row_number().over(within) - 1).join(
         starts, ["length", "bucket"]).select(
-        "id", "piece", "start", "length", "ids_crc32",
-        (F.col("first") + F.col("nth")).alias("rank"))
+        (F.col("first") + F.col("nth")).alias("rank"), *pieces.columns)
+
+    names = [*pieces.columns, "sequence_id", "offset"]
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            where = places.find(b.column(3).to_numpy(), b.column(5).to_numpy())
-            yield pa.RecordBatch.from_arrays(
-                [*b.columns[:5], *map(pa.array, where)],
-                names=["id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"])
+            where = places.find(b.column("length").to_numpy(), b.column("rank").to_numpy())
+            yield pa.RecordBatch.from_arrays([*b.columns[1:], *map(pa.array, where)], names=names)
 
-    kind = pieces.schema["id"].dataType.simpleString()
-    return ranked.mapInArrow(place, f"id {kind}, piece int, start long, length long, "
-                                    "ids_crc32 long, sequence_id long, offset long"
+    kept = ", ".join(f"{c.name} {c.dataType.simpleString()}" for c in pieces.schema)
+    return ranked.mapInArrow(place, f"{kept}, sequence_id long, offset long"
                              ).withColumnRenamed("id", id_column)
