@@ -23,7 +23,10 @@ def row_key(docs: DataFrame) -> Column:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep texts in a known language, and fill in the language where it is missing."""
+    """Keep texts in a known language, and fill in the language where it is missing.
+
+    Null texts and texts without a letter go.
+    """
     found = language_id.with_language(docs, language_id.fit_languages(docs), lang_name="_lang",
                                       score_name="_score")
     kept = found.where((found["_lang"] != language_id.UNDETERMINED)
@@ -33,7 +36,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep texts that read like trusted ones."""
+    """Keep texts that read like trusted ones, and those without words, which nothing speaks against."""
     judged = quality.with_quality(docs, jobs.trusted_ids(spark, sf_dir), prefix="_")
     return judged.where("_keep").select(*docs.columns)
 
@@ -54,8 +57,15 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A place for every document's tokens in sequences of 2048."""
-    return packing.pack(docs, jobs.vocabulary("word_bpe_49k.json"))
+    """The token ids of every document and their place in sequences of 2048.
+
+    The mix may repeat a document, whole or in part, so each of its rows has a ``copy`` number,
+    unique in the result. A sequence is its rows' ``ids`` in the order of ``offset``. Null and empty
+    texts are their end mark alone.
+    """
+    rows = docs.select("text", F.struct("doc_id", F.monotonically_increasing_id().alias("copy")).alias("_row"))
+    packed = packing.pack(rows, jobs.vocabulary("word_bpe_49k.json"), id_column="_row", with_ids=True)
+    return packed.select("_row.*", *[c for c in packed.columns if c != "_row"])
 
 
 STAGES = [
