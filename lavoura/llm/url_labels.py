@@ -1,8 +1,8 @@
 """Labelled URLs that the classifier of ``url_filter`` learns from.
 
 The hosts are made up: names as betting, adult, drug, spam, advertising and fraud sites
-have them, and as ordinary sites do, some with the same letters (``soundtrack``,
-``essex-times``). Every name occurs under all domains and language paths alike, so only
+have them, and as ordinary sites do, by topic and in four languages, some with the same letters
+(``soundtrack``, ``essex-times``). Every name occurs under all domains and language paths alike, so only
 the name can tell the two kinds apart. There are more ordinary names, so a name that
 resembles neither kind is allowed.
 """
@@ -48,31 +48,34 @@ river-trust ocean-research climate-data energy-saving solar-power engineering wo
 carpentry knitting sewing-patterns wedding-planner birthday-cards gift-ideas toy-store
 grocery-list restaurant-guide wine-cellar bakery cheese-maker vegetarian local-history
 genealogy archaeology philosophy theology volunteers charity-shop neighbourhood
-thinking-aloud something-else everything whatever-works that-was-then within-reach machine-room
-hat-maker what-is-new nothing-but-net chatterbox hinterland behind-the-scenes white-water
-another-day together whether-or-not the-other-side further-reading leather-goods gathering
-rather-good feather-light mothers-day northampton southend bathrooms authentic-food earth-watch
-healthy-living growth-path month-by-month fourth-floor birth-records truth-seekers youth-centre
-question-time information action-group selection-box tradition vacation-days election-maps
-conversation restoration exhibition invention-lab reading-room writing-desk building-site
-evening-class morning-walk sharing-shed shoreline shelter sheffield fresh-bread english-lessons
-british-isles danish-design finishing-touch publishing horse-riding more-or-less restoration-yard
-present-day entertainment department apartment-life moment-in-time landscape handmade sandstone
-understanding thousand-islands real-estate great-outdoors teacher-training seaside-town
-one-two-three season-ticket person-to-person lesson-plans melon-patch double-bass table-talk
-possible-worlds vegetable-patch stable-yard friendly-faces early-birds daily-digest monthly-review
+plumber electrician gardener architect-office photographer translator-service accountant
+notary tailor florist locksmith optician pharmacy midwife surgeon librarian shepherd
+apple-orchard olive-oil sourdough espresso-bar noodle-house seafood spice-market tea-room
+hedgehog butterfly salmon-fishing horse-stable beekeeping aquarium dinosaur elephant-park
+lisbon vienna-tours oslo-guide montreal kyoto-walks nairobi-times dublin-diary prague-hotels
+geometry grammar-lessons botany geology economics-review statistics-club linguistics geography
+sailing rowing-club marathon cricket-scores handball fencing-school skiing climbing-wall
+violin orchestra choir-practice ballet museum-friends sculpture pottery-class calligraphy
+firefighters post-office city-council passport-help bus-timetable road-safety recycling water-board
+stadtbibliothek gemeinde-nachrichten handwerk-meister wanderwege kochrezepte buchhandlung
+sportverein kindergarten-sonne wetterbericht zeitung-heute gartenfreunde musikschule
+biblioteca-central noticias-del-dia recetas-caseras universidad ayuntamiento escuela-de-idiomas
+jardines-urbanos deportes-hoy museo-del-mar librerias tiempo-y-clima turismo-rural
+bibliotheque-ville mairie-info recettes-faciles jardin-botanique ecole-de-musique randonnee
+journal-du-matin cinema-club boulangerie patrimoine meteo-locale maison-des-jeunes
 """.split()
 
 
-def labelled_urls() -> list[tuple[str, str]]:
+def labelled_urls(without: frozenset[str] = frozenset()) -> list[tuple[str, str]]:
     """``url`` and ``verdict`` of every name under every domain and language path.
 
-    URLs without a name, and one that is empty, are ordinary.
+    URLs without a name, and one that is empty, are ordinary. Names in ``without`` are left out,
+    to test on them.
     """
     bare = [(f"https://{prefix}{domain}/{language}/", "allow")
             for prefix in PREFIXES for domain in DOMAINS for language in LANGUAGES]
     return [("", "allow"), *bare] + [(f"https://{PREFIXES[(n + d + p) % len(PREFIXES)]}{name}.{domain}/{language}/", verdict)
             for names, verdict in ((UNWANTED, "block"), (ORDINARY, "allow"))
-            for n, name in enumerate(names)
+            for n, name in enumerate(names) if name not in without
             for d, domain in enumerate(DOMAINS)
             for p, language in enumerate(LANGUAGES)]

@@ -194,10 +194,27 @@ def test_url_classifier_on_held_out_urls():
                for h, p, y in rows[160:])
 
 
+def test_url_labels_tell_names_that_were_held_out():
+    """Whole names are held out, so nothing of a tested host was learned but its kind's habits."""
+    def parts(url):
+        host, _, path = url.partition("://")[2].partition("/")
+        return host, "/" + path
+
+    names = [*url_labels.UNWANTED, *url_labels.ORDINARY]
+    out = frozenset(names[::5])
+    learned = url_labels.labelled_urls(out)
+    w = url_filter.train([(*parts(u), v == "block") for u, v in learned])
+    blocked = {"block": [], "allow": []}
+    for url, verdict in set(url_labels.labelled_urls()) - set(learned):
+        x = np.append(url_filter.features(*parts(url)), url_filter.BUCKETS)
+        blocked[verdict].append(w[x].sum() > 0)
+    assert np.mean(blocked["block"]) > 0.6 and np.mean(blocked["allow"]) < 0.1
+
+
 def test_page_urls_without_a_rule_are_judged_by_their_host(spark, tmp_path):
     # Made-up hosts that the labelled URLs don't have.
-    kinds = {"casino-win": "block", "free-bets": "block", "porn-movies": "block",
-             "village-school": "allow", "weather-station": "allow", "therly": "allow"}
+    kinds = {"casino-jackpots": "block", "poker-jackpots": "block", "porn-movies": "block",
+             "village-school": "allow", "weather-station": "allow", "old-mill-bakery": "allow"}
     assert not set(kinds) & {*url_labels.UNWANTED, *url_labels.ORDINARY}
     places = [("net", "en"), ("net", "de"), ("org", "en"), ("org", "de"), ("org", "es"), ("org", "fr")]
     urls = [(f"https://www.{name}.example.{domain}/{language}/{i}.html?page=2", verdict)
