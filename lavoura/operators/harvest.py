@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import unicodedata
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lavoura.functions.columns import sum0
@@ -73,6 +73,37 @@ def incomplete_reports(harvest: DataFrame) -> DataFrame:
             .where(F.col("motivo") != ""))
 
 
+def placed_reports(clean: DataFrame) -> DataFrame:
+    """Clean reports of known municipalities, with production in kilograms corrected to tonnes."""
+    repaired = unit_repair(clean).withColumn("producao", F.col("producao_corrigida")).select(
+        *clean.columns)
+    reports = repaired.unionByName(clean.where(F.col("producao").isNull()))
+    return reports.where(F.col("codigo_ibge").isNotNull())
+
+
+def production_report(clean: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Each municipality's yearly production per crop: share, rank and change.
+
+    ``participacao`` is its part of the state's production of the crop in that year, ``posicao``
+    its rank there (ties to the smaller code) and ``variacao`` the change from the calendar year
+    before. Reports are summed before any window, so a window holds at most one row per
+    municipality or year.
+    """
+    grown = (placed_reports(clean).groupBy("produto", "nrAno", "codigo_ibge")
+             .agg(F.count(F.lit(1)).alias("relatos"), F.round(F.sum("producao"), 5).alias("producao"))
+             .where("producao is not null"))
+    state = Window.partitionBy("produto", "nrAno")
+    years = Window.partitionBy("produto", "codigo_ibge").orderBy("nrAno").rangeBetween(-1, -1)
+    before = F.first("producao").over(years)
+    names = gazetteer.select("codigo_ibge", F.col("nome").alias("municipio"))
+    return (grown.withColumn("_before", before)
+            .withColumn("participacao", F.try_divide("producao", F.sum("producao").over(state)))
+            .withColumn("posicao", F.row_number().over(state.orderBy(F.desc("producao"), "codigo_ibge")))
+            .join(names, "codigo_ibge", "left")
+            .select("produto", "nrAno", "codigo_ibge", "municipio", "relatos", "producao", "participacao",
+                    "posicao", (F.try_divide("producao", "_before") - 1).alias("variacao")))
+
+
 def credit_harvest_panel(clean: DataFrame, credit: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Each municipality's credit and production, one row per year found on either side.
 
@@ -80,10 +111,7 @@ def credit_harvest_panel(clean: DataFrame, credit: DataFrame, gazetteer: DataFra
     first corrected where it was entered in kilograms, and ``credit`` the typed
     credit rows. A side without rows is null; a sum over nulls only is 0.0.
     """
-    repaired = unit_repair(clean).withColumn("producao", F.col("producao_corrigida")).select(
-        *clean.columns)
-    reports = repaired.unionByName(clean.where(F.col("producao").isNull()))
-    grown = (reports.where(F.col("codigo_ibge").isNotNull())
+    grown = (placed_reports(clean)
              .groupBy("codigo_ibge", F.col("nrAno").alias("ano"))
              .agg(F.count(F.lit(1)).alias("relatos"), sum0("producao").alias("producao")))
     lent = credit.groupBy(F.col("cod_munic_ibge").alias("codigo_ibge"),
@@ -118,14 +146,29 @@ SELECT id, produto, place AS municipio, codigo_ibge, "nrAno", "nrMes", producao,
 FROM d JOIN s USING (crop) LEFT JOIN g USING (place)
 """
 
-CREDIT_HARVEST_PANEL_SQL = f"""
+PLACED_REPORTS_SQL = f"""
 WITH clean AS ({HARVEST_CLEANUP_SQL}),
-m AS (SELECT produto, quantile_cont(producao, 0.5) AS m FROM clean GROUP BY produto),
-grown AS (
-  SELECT codigo_ibge, "nrAno" AS ano, count(*) AS relatos,
-         coalesce(sum(CASE WHEN producao > 50 * m THEN producao / 1000 ELSE producao END), 0.0)
-           AS producao
-  FROM clean JOIN m USING (produto) WHERE codigo_ibge IS NOT NULL GROUP BY ALL),
+m AS (SELECT produto, quantile_cont(producao, 0.5) AS m FROM clean GROUP BY produto)
+SELECT clean.* REPLACE (CASE WHEN producao > 50 * m THEN producao / 1000 ELSE producao END AS producao)
+FROM clean JOIN m USING (produto) WHERE codigo_ibge IS NOT NULL
+"""
+
+PRODUCTION_REPORT_SQL = f"""
+WITH g AS (SELECT produto, "nrAno", codigo_ibge, count(*) AS relatos, round(sum(producao), 5) AS producao
+           FROM ({PLACED_REPORTS_SQL}) GROUP BY ALL HAVING count(producao) > 0)
+SELECT g.produto, g."nrAno", g.codigo_ibge, nome AS municipio, g.relatos, g.producao,
+       g.producao / nullif(sum(g.producao) OVER (PARTITION BY g.produto, g."nrAno"), 0) AS participacao,
+       row_number() OVER (PARTITION BY g.produto, g."nrAno" ORDER BY g.producao DESC, g.codigo_ibge)
+         AS posicao,
+       g.producao / nullif(b.producao, 0) - 1 AS variacao
+FROM g LEFT JOIN gazetteer USING (codigo_ibge)
+LEFT JOIN g b ON b.produto = g.produto AND b.codigo_ibge = g.codigo_ibge AND b."nrAno" = g."nrAno" - 1
+"""
+
+CREDIT_HARVEST_PANEL_SQL = f"""
+WITH grown AS (
+  SELECT codigo_ibge, "nrAno" AS ano, count(*) AS relatos, coalesce(sum(producao), 0.0) AS producao
+  FROM ({PLACED_REPORTS_SQL}) GROUP BY ALL),
 lent AS (
   SELECT cod_munic_ibge AS codigo_ibge, year(data)::INTEGER AS ano,
          coalesce(sum(vl_custeio), 0.0) AS custeio,

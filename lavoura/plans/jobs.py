@@ -265,6 +265,11 @@ def credit_harvest_panel(spark: SparkSession, root: str, uf: str = "MG") -> Data
         _t(spark, root, "gazetteer"))
 
 
+def production_report(spark: SparkSession, root: str) -> DataFrame:
+    """Each municipality's yearly production per crop, with its share, rank and change."""
+    return harvest.production_report(harvest_cleanup(spark, root), _t(spark, root, "gazetteer"))
+
+
 def local_weather_base(spark: SparkSession, root: str) -> DataFrame:
     """Harvest reports with the weather of the nearest station that reported in their month."""
     return local_weather.local_weather_base(
@@ -402,6 +407,11 @@ def document_ingest(spark: SparkSession, root: str, location: str | None = None)
                                      location or fresh_folder(spark, "documents"))
 
 
+def json_response_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The elements of successful JSON responses as plain rows, before any check."""
+    return documents.response_rows(_t(spark, root, "api_responses"))
+
+
 def document_series(spark: SparkSession, root: str) -> DataFrame:
     """One value per place and period of the valid statistics documents."""
     return documents.document_series(_t(spark, root, "api_responses"))

@@ -17,6 +17,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from lavoura.operators.incidents import incidents
 from lavoura.operators.weather import daily_weather
 from lavoura.schemas import DAILY_COLUMNS
 from lavoura.session import fresh_folder
@@ -67,6 +68,16 @@ def log_level_hourly(spark: SparkSession, root: str, location: str | None = None
         "level", "hora_inicio", "eventos")
 
 
+def error_incidents(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """When and how long things failed: log errors less than ten minutes apart, as incidents."""
+    loc = _location(spark, "incidents", location)
+    table = os.path.join(loc, "trechos")
+    sj.run(sj.error_slots(spark, sj.table_stream(spark, root, "log_events"), table,
+                          os.path.join(loc, "_erros"), os.path.join(loc, "_checkpoint"), DRAIN))
+    schema = "trecho timestamp, message string, inicio timestamp, fim timestamp, erros bigint"
+    return incidents(_read_output(spark, table, _schema(spark, schema)))
+
+
 def monthly_yield_stream(spark: SparkSession, root: str, location: str | None = None
                          ) -> DataFrame:
     """Mean yield per crop and month, kept current from streamed reports."""

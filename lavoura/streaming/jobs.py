@@ -19,10 +19,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from lavoura.operators import incidents
 from lavoura.operators.indicators import monthly_yield
 from lavoura.operators.weather import DAY_KEY, daily_weather
 from lavoura.sources import documents
@@ -116,23 +117,45 @@ def log_level_counts(spark: SparkSession, events: DataFrame, table: str, store:
     the stored events of their days and replace their old counts. A late
     event updates its own hour, however late it arrives.
     """
+    rows = events.select("event_id", "time", "level",
+                         F.date_trunc("hour", "time").alias("hora_inicio"))
+    return _event_groups(spark, rows, ["level", "hora_inicio"],
+                         [F.countDistinct("event_id").alias("eventos")], table, store, checkpoint,
+                         trigger)
+
+
+def error_slots(spark: SparkSession, events: DataFrame, table: str, store: str, checkpoint: str,
+                trigger: dict | None = None) -> StreamingQuery:
+    """The errors of each ten-minute slot and message, kept current as events arrive.
+
+    Rows: ``trecho`` (the slot's start), ``message``, time of the first and last error and their
+    number. :func:`lavoura.operators.incidents.incidents` joins slots into incidents.
+    """
+    rows = events.where(F.col("level") == "ERROR").select(
+        "event_id", "time", "message", incidents.slot("time").alias("trecho"))
+    return _event_groups(spark, rows, ["trecho", "message"], incidents.slot_totals(), table,
+                         store, checkpoint, trigger)
+
+
+def _event_groups(spark: SparkSession, events: DataFrame, keys: list[str], totals: list[Column],
+                  table: str, store: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    """Keep ``totals`` per ``keys`` current over events stored once each.
+
+    All events with equal ``keys`` are of one day.
+    """
     def write(batch: DataFrame, epoch: int) -> None:
-        rows = (batch.dropDuplicates(["event_id"]).select("event_id", "time", "level")
-                .withColumn("hora_inicio", F.date_trunc("hour", "time"))
-                .withColumn("dia", F.to_date("time")))
+        rows = batch.dropDuplicates(["event_id"]).withColumn("dia", F.to_date("time"))
         stored = stored_table(spark, store)
         new = rows
         if stored is not None:
-            days = batch.select(F.to_date("time").alias("dia"))
-            known = in_touched(stored, days, "dia").select("event_id")
+            known = in_touched(stored, rows, "dia").select("event_id")
             new = rows.join(known, "event_id", "left_anti")
         new.write.mode("append").partitionBy("dia").parquet(store)
-        touched = rows.select("level", "hora_inicio", "dia").distinct()
-        events_of = in_touched(spark.read.parquet(store), touched, "dia").join(
-            touched, ["level", "hora_inicio", "dia"], "left_semi")
-        fresh = (events_of.groupBy("level", "hora_inicio", "dia")
-                 .agg(F.countDistinct("event_id").alias("eventos")))
-        _merge_partitions(spark, fresh, table, ["level", "hora_inicio"],
+        touched = rows.select(*keys, "dia").distinct()
+        kept = in_touched(spark.read.schema(rows.schema).parquet(store), touched, "dia")
+        same = [kept[k].eqNullSafe(touched[k]) for k in [*keys, "dia"]]
+        fresh = kept.join(touched, same, "left_semi").groupBy(*keys, "dia").agg(*totals)
+        _merge_partitions(spark, fresh, table, keys,
                           os.path.join(store + "-staging", f"epoch={epoch}"), part="dia")
 
     trigger = trigger or {"processingTime": "1 second"}
