@@ -30,6 +30,12 @@ def decimal_comma(c: Column | str) -> Column:
     return F.translate(col, ",", ".").try_cast("double")
 
 
+def or_fail(value: Column, text: str) -> Column:
+    """``value``, read from the column ``text``; an error where there is text that gave no value."""
+    unread = value.isNull() & F.col(text).isNotNull()
+    return F.when(unread, F.raise_error(F.concat(F.lit(f"unreadable {text}: "), F.col(text)))).otherwise(value)
+
+
 def without_sentinel(c: Column | str, sentinel: float = SENTINEL) -> Column:
     """The failed-sensor marker -9999.0 becomes null."""
     col = F.col(c) if isinstance(c, str) else c

@@ -7,7 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lavoura.functions.columns import or_fail
 from lavoura.operators.harvest import name_key
+from lavoura.sources.csv_files import named_columns
 
 
 def normalize_names(names: DataFrame, aliases: DataFrame | None, column: str = "municipio"
@@ -73,14 +75,14 @@ FROM geo WHERE latitude IS NULL
 def read_gazetteer_csv(spark: SparkSession, path: str) -> DataFrame:
     """A municipality CSV as the gazetteer: code, name, coordinates.
 
-    Other columns of the file are ignored; ``municipio`` is the upper-cased
-    name, the form harvest names are matched on.
+    Columns are found by name and others ignored; a number that can't be read is an error.
+    ``municipio`` is the upper-cased name, the form harvest names are matched on.
     """
-    raw = spark.read.option("header", True).csv(path)
-    return raw.select(F.col("codigo_ibge").try_cast("bigint").alias("codigo_ibge"),
-                      F.col("nome"), F.upper("nome").alias("municipio"),
-                      F.col("latitude").try_cast("double").alias("latitude"),
-                      F.col("longitude").try_cast("double").alias("longitude"))
+    raw = named_columns(spark, path, ["codigo_ibge", "nome", "latitude", "longitude"])
+    number = {c: or_fail(F.col(c).try_cast(kind), c).alias(c)
+              for c, kind in [("codigo_ibge", "bigint"), ("latitude", "double"), ("longitude", "double")]}
+    return raw.select(number["codigo_ibge"], "nome", F.upper("nome").alias("municipio"),
+                      number["latitude"], number["longitude"])
 
 
 def with_deletions(names: DataFrame, key: str, most: int = 2) -> DataFrame:

@@ -7,6 +7,8 @@ values the analyses use; pass others by keyword.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -326,12 +328,17 @@ def saved_filter_set(spark: SparkSession, root: str, specs=None) -> DataFrame:
     return filters.saved_filter_set(_t(spark, root, "harvest_reports"), specs)
 
 
-def delete_rows(spark: SparkSession, root: str, values=None, location: str | None = None
-                ) -> DataFrame:
-    """Delete the harvest rows matching every given value; the rest is stored at ``location``."""
+def delete_rows(spark: SparkSession, root: str, values=None, location: str | None = None,
+                table: str | None = None) -> DataFrame:
+    """Delete the harvest rows matching every given value from a table of the catalog.
+
+    Without ``table``, the stored reports are first registered as a new one.
+    """
     values = {"produto": "Milho", "nrMes": 1} if values is None else values
-    return tables.delete_rows(spark, tables.table_path(root, "harvest_reports"), values,
-                              location or fresh_folder(spark, "harvest"))
+    if table is None:
+        table = f"harvest_reports_{uuid.uuid4().hex}"
+        spark.catalog.createTable(table, tables.table_path(root, "harvest_reports"), "parquet")
+    return tables.delete_rows(spark, table, values, location or fresh_folder(spark, "harvest"))
 
 
 def series_slice(spark: SparkSession, root: str, first_date="2015-01-01",

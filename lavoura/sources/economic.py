@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lavoura.functions.columns import decimal_comma
+from lavoura.functions.columns import decimal_comma, or_fail
 from lavoura.schemas import CREDIT_AMOUNTS, CREDIT_COLUMNS
+from lavoura.sources.csv_files import named_columns, yearly_files
 from lavoura.sources.tables import check_not_null, yearly_csv_export
 
 CREDIT_REQUIRED = ["data", "municipio", "cod_munic_ibge"]
@@ -107,18 +108,18 @@ CREDIT_RAW_COLUMNS = ["nomeUF", "Municipio", "codMunicIbge", "AnoEmissao", "MesE
                       "AreaCusteio", "AreaInvestimento", "cdPrograma", "Atividade"]
 
 
-def _all_strings(columns: list[str]) -> str:
-    return ", ".join(f"`{c}` string" for c in columns)
+def read_credit_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Provider credit files with the same header, every field text."""
+    return named_columns(spark, path, CREDIT_RAW_COLUMNS)
 
 
-def read_credit_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Provider credit files (comma-separated, UTF-8, with a header), every field text.
+def read_credit_years(spark: SparkSession, path: str, first_year: int = 2013,
+                      last_year: int = 2024) -> DataFrame:
+    """The provider's yearly credit files, whatever the order of their columns.
 
-    ``path`` may be a folder or a glob over yearly files; years without a
-    file simply contribute nothing.
+    ``path`` has ``{year}`` in place of the year; years without a file are logged and skipped.
     """
-    return (spark.read.option("header", True).option("encoding", "UTF-8")
-            .schema(_all_strings(CREDIT_RAW_COLUMNS)).csv(path))
+    return yearly_files(spark, path, CREDIT_RAW_COLUMNS, first_year, last_year)
 
 
 def read_rate_provider_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -127,11 +128,22 @@ def read_rate_provider_csv(spark: SparkSession, path: str) -> DataFrame:
             .schema("data string, valor string").csv(path))
 
 
+def _typed_rate(staged: DataFrame) -> DataFrame:
+    day = F.try_to_timestamp("data", F.lit("yyyy-MM-dd")).cast("date")
+    return staged.select(or_fail(day, "data").alias("data"),
+                         or_fail(decimal_comma("valor"), "valor").alias("valor"))
+
+
 def read_rate_staged_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Staged yearly rate files ``data,valor`` as ``(data DATE, valor DOUBLE)``.
+    """Staged rate files with the columns ``data`` and ``valor`` as ``(data DATE, valor DOUBLE)``.
 
-    Dates are ISO; a decimal comma in the value is accepted too.
+    Dates are ISO; a decimal comma in the value is accepted too. A date or number that can't be
+    read is an error.
     """
-    raw = spark.read.option("header", True).schema("data string, valor string").csv(path)
-    return raw.select(F.to_date("data", "yyyy-MM-dd").alias("data"),
-                      decimal_comma("valor").alias("valor"))
+    return _typed_rate(named_columns(spark, path, ["data", "valor"]))
+
+
+def read_rate_years(spark: SparkSession, path: str, first_year: int = 2000,
+                    last_year: int = 2024) -> DataFrame:
+    """Yearly files as :func:`read_rate_staged_csv` reads them, with ``{year}`` in ``path``."""
+    return _typed_rate(yearly_files(spark, path, ["data", "valor"], first_year, last_year))

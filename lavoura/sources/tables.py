@@ -122,19 +122,22 @@ def delete_matching(df: DataFrame, values: Mapping[str, Any]) -> DataFrame:
     return df.where(~F.coalesce(match, F.lit(False)))
 
 
-def delete_rows(spark: SparkSession, table_location: str, values: Mapping[str, Any],
+def delete_rows(spark: SparkSession, table: str, values: Mapping[str, Any],
                 new_location: str) -> DataFrame:
-    """Delete matching rows from a stored table.
+    """Delete matching rows from a table of the catalog, one without partitions.
 
     Parquet files cannot be changed in place and a table cannot be
     overwritten while it is read, so the surviving rows are written to
-    ``new_location``, which then becomes the table. Returns the table read
-    from its new location.
+    ``new_location``. Once they are complete the table moves there, and
+    everyone who reads it by name sees it without the deleted rows. Its old
+    files stay.
     """
-    df = spark.read.parquet(table_location)
-    kept = delete_matching(df, values)
+    kept = delete_matching(spark.table(table), values)
     kept.write.mode("errorifexists").parquet(new_location)
-    return spark.read.parquet(new_location)
+    spark.sql("ALTER TABLE IDENTIFIER(:table) SET LOCATION :location",
+              {"table": table, "location": new_location})
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
 
 
 def check_not_null(df: DataFrame, columns: Sequence[str]) -> None:

@@ -80,11 +80,17 @@ def test_delete_keeps_nulls_and_rejects_bad_requests(spark):
         tables.delete_matching(df, {"typo": 1})
 
 
-def test_delete_rows_writes_a_new_location(spark, tmp_path):
+def test_deleted_rows_are_gone_from_the_table(spark, tmp_path):
     src = str(tmp_path / "t")
     spark.createDataFrame([(1,), (2,), (None,)], "k long").write.parquet(src)
-    out = tables.delete_rows(spark, src, {"k": 2}, str(tmp_path / "t2"))
-    assert out.count() == 2
+    spark.catalog.createTable("numeros", src, "parquet")
+    with pytest.raises(ValueError):
+        tables.delete_rows(spark, "numeros", {"typo": 2}, str(tmp_path / "t1"))
+    assert spark.table("numeros").count() == 3
+    tables.delete_rows(spark, "numeros", {"k": 2}, str(tmp_path / "it's t2"))
+    assert {r.k for r in spark.table("numeros").collect()} == {1, None}
+    tables.delete_rows(spark, "numeros", {"k": None}, str(tmp_path / "t3"))
+    assert [r.k for r in spark.table("numeros").collect()] == [1]
     assert spark.read.parquet(src).count() == 3
 
 
