@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lavoura.lineage import cut_lineage
-from lavoura.operators import cleaning, models
+from lavoura.operators import cleaning, importance, models
 from lavoura.operators.networks import TrainConfig
 from lavoura.plans import jobs
 from lavoura.schemas import DEFAULT_SWEEP_CROPS, FEATURES, TARGETS
@@ -84,6 +84,18 @@ def fit_crop_forests(spark: SparkSession, clean: DataFrame, crops: Sequence[str]
                       "mse", "r2")
 
 
+def _split_eligible(long: DataFrame, n: DataFrame, feats: list[str], keys: list[str], repair: bool,
+                    min_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Cleaned rows per model key, and the split rows of keys with enough rows to fit."""
+    clean = cut_lineage(cleaning.sweep_clean(long, feats, keys, repair=repair))
+    n_clean = clean.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_limpo"))
+    eligible = (n_clean.join(n, "produto")
+                .where((F.col("n") >= min_rows) & (F.col("n_limpo") >= min_rows))
+                .select(*keys))
+    rows = clean.join(eligible, keys, "left_semi")
+    return n_clean, cleaning.train_test_split(rows, keys=keys, id_cols=ROW_KEY)
+
+
 def _sweep(spark: SparkSession, root: str, crops: Sequence[str], per_feature: bool,
            config: TrainConfig, min_rows: int = 10) -> DataFrame:
     base = cut_lineage(jobs.annual_feature_base(spark, root, crops=list(crops)))
@@ -98,13 +110,7 @@ def _sweep(spark: SparkSession, root: str, crops: Sequence[str], per_feature: bo
         keys, feats = KEYS + ["variavel"], ["x"]
     else:
         keys, feats = KEYS, list(FEATURES)
-    clean = cut_lineage(cleaning.sweep_clean(long, feats, keys, repair=not per_feature))
-    n_clean = clean.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_limpo"))
-    eligible = (n_clean.join(n, "produto")
-                .where((F.col("n") >= min_rows) & (F.col("n_limpo") >= min_rows))
-                .select(*keys))
-    rows = clean.join(eligible, keys, "left_semi")
-    split = cleaning.train_test_split(rows, keys=keys, id_cols=ROW_KEY)
+    n_clean, split = _split_eligible(long, n, feats, keys, not per_feature, min_rows)
     reduced = models.reduce_rows(split, keys, feats)
     fitted = models.fit_networks(reduced, keys, feats, config)
     if per_feature:
@@ -140,6 +146,36 @@ def single_feature_sweep(spark: SparkSession, root: str,
                   TrainConfig(max_epochs=max_epochs, patience=patience))
 
 
+def feature_importance(spark: SparkSession, root: str,
+                       crops: Sequence[str] = tuple(DEFAULT_SWEEP_CROPS),
+                       max_epochs: int = 5000, patience: int = 600, min_rows: int = 10,
+                       model_location: str | None = None) -> DataFrame:
+    """How much the error of each crop's yield network rises when one feature is shuffled.
+
+    The networks are those of :func:`crop_model_sweep`; they are saved to ``model_location`` and
+    judged as loaded from there. A crop with too few rows has the status 'ignorado' and no errors.
+    """
+    base = cut_lineage(jobs.annual_feature_base(spark, root, crops=list(crops)))
+    n = base.groupBy("produto").agg(F.count(F.lit(1)).alias("n"))
+    long = cleaning.sweep_rows(base, targets=["nrProdutividade"])
+    _, split = _split_eligible(long, n, list(FEATURES), KEYS, True, min_rows)
+    split = cut_lineage(split)
+    fitted = cut_lineage(models.fit_networks(
+        models.reduce_rows(split, KEYS, FEATURES), KEYS, FEATURES,
+        TrainConfig(max_epochs=max_epochs, patience=patience)))
+    location = model_location or default_model_location(spark, "importance")
+    models.save_models(models.model_table(fitted, FEATURES), location)
+    errors = importance.feature_importance(
+        split.where("conjunto = 'teste'"), models.load_networks(spark, location), ROW_KEY)
+    grid = spark.createDataFrame([(c, f) for c in crops for f in FEATURES],
+                                 "produto string, variavel string")
+    return (grid.join(fitted.select("produto", "status"), "produto", "left")
+            .join(errors, ["produto", "variavel"], "left")
+            .select("produto", "variavel", F.coalesce("status", F.lit("ignorado")).alias("status"),
+                    "n_teste", "mse", "mse_embaralhado",
+                    (F.col("mse_embaralhado") - F.col("mse")).alias("aumento")))
+
+
 def r2_comparison(spark: SparkSession, root: str,
                   crops: Sequence[str] = tuple(DEFAULT_SWEEP_CROPS),
                   max_epochs: int = 5000, patience: int = 600) -> DataFrame:
