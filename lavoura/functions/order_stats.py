@@ -3,10 +3,9 @@
 A quartile or median per crop is a rank selection. Sorting each crop
 with a window puts the whole crop in one task, and one crop may hold a
 third of all rows. Instead, values are collapsed to distinct ``(value,
-count)`` pairs, each group is cut into buckets at approximate quantiles
-(a mergeable sketch, computed with partial aggregation), the exact count
-of each bucket is taken, and only the bucket that holds the wanted rank
-is sorted. The answer is exact; the sketch only decides where to cut.
+count)`` pairs, which are stored in ranges of group and value. The sizes of
+the ranges tell which of them holds a wanted rank, and only that one is
+sorted.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lavoura.lineage import cut_lineage
+from lavoura.lineage import stored
 
 # Buckets per group.
 FANOUT = 64
@@ -35,37 +34,15 @@ def cuts_below(cuts: Column, v: Column, lo: int, hi: int) -> Column:
         cuts_below(cuts, v, mid + 1, hi))
 
 
-def kth_smallest(df: DataFrame, keys: Sequence[str], value: str, targets: DataFrame
-                 ) -> DataFrame:
-    """The value at zero-based rank ``k`` of each group's sorted non-null values.
+def value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each group's distinct non-null values with their number of rows, ``_cnt``, stored.
 
-    ``targets`` has the ``keys`` columns plus ``label`` and ``k``; a group
-    may have several targets. Duplicates count once per row. Targets with
-    ``k`` outside ``[0, n)`` give no row. Returns ``keys``, ``label`` and
-    ``value``.
+    ``_part`` numbers ranges in the order of group and value. A large group has several.
     """
-    keys = list(keys)
     counts = (df.where(F.col(value).isNotNull())
               .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_cnt")))
-    percentages = [i / FANOUT for i in range(1, FANOUT)]
-    # Stored, so that bucket sizes and rows are cut at the same values.
-    cuts = cut_lineage(counts.groupBy(*keys).agg(
-        F.percentile_approx(value, percentages, FANOUT * 64).alias("_cuts")))
-    bucketed = counts.join(cuts, keys).withColumn(
-        "_b", cuts_below(F.col("_cuts"), F.col(value), 0, len(percentages))).drop("_cuts")
-    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = bucketed.groupBy(*keys, "_b").agg(F.sum("_cnt").alias("_size")).withColumn(
-        "_before", F.coalesce(F.sum("_size").over(before), F.lit(0)))
-    wanted = targets.select(*keys, "label", F.col("k").cast("long").alias("_k"))
-    holding = sizes.join(wanted, keys).where(
-        (F.col("_before") <= F.col("_k")) & (F.col("_k") < F.col("_before") + F.col("_size")))
-    upto = Window.partitionBy(*keys, "label").orderBy(value).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    ranked = bucketed.join(holding, [*keys, "_b"]).withColumn(
-        "_upto", F.col("_before") + F.sum("_cnt").over(upto))
-    hit = ranked.where((F.col("_upto") - F.col("_cnt") <= F.col("_k"))
-                       & (F.col("_k") < F.col("_upto")))
-    return hit.select(*keys, "label", F.col(value).alias("value"))
+    return stored(counts.repartitionByRange(*keys, value).withColumn("_part", F.spark_partition_id()),
+                  "value-counts")
 
 
 def nearest_rank(q: float) -> Callable[[Column], Column]:
@@ -78,19 +55,25 @@ def quantiles(df: DataFrame, keys: Sequence[str], value: str,
     """Exact order statistics per group as one wide row.
 
     ``ranks`` maps an output column to a function of the group's count
-    of non-null values giving the zero-based rank. Returns ``keys``,
-    ``n`` (non-null values) and one column per entry of ``ranks``; groups
-    without a non-null value are absent.
+    of non-null values giving the zero-based rank, below that count. Returns
+    ``keys``, ``n`` (non-null values) and one column per entry of ``ranks``;
+    groups without a non-null value are absent.
     """
     keys = list(keys)
-    n = df.where(F.col(value).isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    labels = list(ranks)
-    targets = n.select(*keys, F.explode(F.array(*[
-        F.struct(F.lit(lbl).alias("label"), fn(F.col("n")).cast("long").alias("k"))
-        for lbl, fn in ranks.items()])).alias("_t")).select(*keys, "_t.label", "_t.k")
-    picked = kth_smallest(df, keys, value, targets)
-    wide = picked.groupBy(*keys).pivot("label", labels).agg(F.first("value"))
-    return n.join(wide, keys, "left")
+    counts = value_counts(df, keys, value)
+    group = Window.partitionBy(*keys)
+    parts = counts.groupBy(*keys, "_part").agg(F.sum("_cnt").alias("_size")).select(
+        *keys, "_part", "_size", F.sum("_size").over(group).alias("n"),
+        (F.sum("_size").over(group.orderBy("_part")) - F.col("_size")).alias("_before"))
+    labels = F.array(*[F.struct(F.lit(label).alias("label"), rank(F.col("n")).cast("long").alias("k"))
+                       for label, rank in ranks.items()])
+    holding = parts.withColumn("_t", F.explode(labels)).where(
+        "_before <= _t.k and _t.k < _before + _size")
+    upto = F.col("_before") + F.sum("_cnt").over(Window.partitionBy(*keys, "_t.label").orderBy(value))
+    hit = counts.join(holding, [*keys, "_part"]).withColumn("_upto", upto).where(
+        "_upto - _cnt <= _t.k and _t.k < _upto")
+    return hit.groupBy(*keys).agg(F.first("n").alias("n"), *[
+        F.max(F.when(F.col("_t.label") == label, F.col(value))).alias(label) for label in ranks])
 
 
 def median_interpolated(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from lavoura.functions.columns import all_of
 from lavoura.lineage import cut_lineage
 from lavoura.functions.order_stats import (
-    kth_smallest,
     median_interpolated,
     nearest_rank,
     quantiles,
@@ -38,15 +37,14 @@ def long_targets(harvest: DataFrame, targets: Sequence[str] = TARGETS,
 def target_summary(harvest: DataFrame) -> DataFrame:
     """Count, nulls, mean, sample deviation, extremes and nearest-rank quartiles
     of production and yield per crop."""
-    rows = long_targets(harvest.where(F.col("produto").isNotNull()))
+    named = harvest.where(F.col("produto").isNotNull())
+    rows = long_targets(named)
     keys = ["produto", "alvo"]
-    stats = rows.groupBy(*keys).agg(
-        F.count("y").alias("contagem"),
-        F.count_if(F.col("y").isNull()).alias("nulos"),
-        F.avg("y").alias("media"),
-        F.stddev_samp("y").alias("desvio"),
-        F.min("y").alias("minimo"),
-        F.max("y").alias("maximo"))
+    # Both targets in one pass over the reports; only the small result gets a row for each.
+    stats = named.groupBy("produto").agg(F.array(*[F.struct(
+        F.lit(t).alias("alvo"), F.count(t).alias("contagem"), F.count_if(F.col(t).isNull()).alias("nulos"),
+        F.avg(t).alias("media"), F.stddev_samp(t).alias("desvio"), F.min(t).alias("minimo"),
+        F.max(t).alias("maximo")) for t in TARGETS]).alias("_t")).select("produto", F.inline("_t"))
     qs = quantiles(rows, keys, "y", QUARTILES).drop("n")
     out = stats.join(qs, keys, "left")
     return out.select("produto", "alvo", "contagem", "nulos", "media", "desvio", "minimo",
@@ -132,17 +130,23 @@ def train_test_split(rows: DataFrame, keys: Sequence[str] = ("produto",),
     The test rows are those with the smallest hash of the seed and their
     key, ``id_cols``, which is unique within a group. Sums and means in the
     other columns may differ in their last bits from run to run, so they play
-    no part, and a row's side depends on no file layout or row order. The
-    cut-off hash of each group is found by distributed rank selection, so no
-    group is sorted in one task. Returns the input rows with ``conjunto``.
+    no part, and a row's side depends on no file layout or row order. Hashes
+    are uniform: rows are counted by the leading twelve bits, and only those
+    that share these with a group's last test row are put in order. Returns
+    the input rows with ``conjunto``.
     """
     keys = list(keys)
     hashed = rows.withColumn("_h", F.xxhash64(F.lit(seed), *[F.col(c) for c in id_cols]))
-    targets = hashed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).select(
-        *keys, F.lit("cut").alias("label"),
-        (F.ceil(F.col("_n") * F.lit(test_fraction)) - 1).cast("long").alias("k"))
-    cut = kth_smallest(hashed.select(*keys, "_h"), keys, "_h", targets).select(
-        *keys, F.col("value").alias("_cut"))
+    bits = F.shiftright("_h", 52).alias("_bits")
+    group = Window.partitionBy(*keys)
+    counts = hashed.groupBy(*keys, bits).agg(F.count(F.lit(1)).alias("_n")).select(
+        *keys, "_bits", "_n", F.sum("_n").over(group.orderBy("_bits")).alias("_upto"),
+        F.ceil(F.sum("_n").over(group) * F.lit(test_fraction)).alias("_wanted"))
+    last = counts.where("_upto - _n < _wanted and _wanted <= _upto").select(
+        *keys, "_bits", (F.col("_wanted") - F.col("_upto") + F.col("_n")).alias("_rank"))
+    near = hashed.select(*keys, "_h", bits).join(last, [*keys, "_bits"])
+    cut = near.withColumn("_place", F.row_number().over(group.orderBy("_h"))).where(
+        "_place = _rank").select(*keys, F.col("_h").alias("_cut"))
     test = F.coalesce(F.col("_h") <= F.col("_cut"), F.lit(False))
     return hashed.join(cut, keys, "left").withColumn(
         "conjunto", F.when(test, "teste").otherwise("treino")).select(*rows.columns, "conjunto")
