@@ -1,7 +1,7 @@
 """Loading station archives strictly: every cell is read, or nothing is stored.
 
 A station file is one row with an array of lines, so its preamble and header lie beside its
-observations and nothing is shuffled. Rows are staged together with the faults found in
+observations and no line is shuffled. Rows are staged together with the faults found in
 them while they are typed; a counter observed during that write tells whether there are any.
 Only then are the staged faults read back, to name the files.
 """

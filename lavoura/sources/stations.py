@@ -15,7 +15,9 @@ join key is hot.
 from __future__ import annotations
 
 import io
+import struct
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -277,28 +279,60 @@ def _station_entries(archive: str, names: list[str]) -> list[str]:
             if not n.endswith("/") and (under_year or n.lower().endswith(".csv"))]
 
 
-def _unzip(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The station files of each archive as Latin-1 text (runs on executors)."""
+def _packed(zf: zipfile.ZipFile, content: bytes, entry: zipfile.ZipInfo) -> tuple[bytes, bool]:
+    """An entry's bytes as they lie in the archive, and whether they are deflated.
+
+    Entries packed in a rarer way, or encrypted ones, which can't be read, go through ``zipfile``.
+    """
+    if entry.flag_bits & 1 or entry.compress_type not in (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED):
+        return zf.read(entry), False
+    name, extra = struct.unpack_from("<HH", content, entry.header_offset + 26)
+    start = entry.header_offset + 30 + name + extra
+    return content[start:start + entry.compress_size], entry.compress_type == zipfile.ZIP_DEFLATED
+
+
+def _list_entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The station files of each archive, still packed."""
     for batch in batches:
         for archive_id, archive, content in zip(batch["archive_id"], batch["archive"],
                                                 batch["content"]):
             with zipfile.ZipFile(io.BytesIO(content)) as zf:
                 for name in _station_entries(archive, zf.namelist()):
+                    entry = zf.getinfo(name)
+                    packed, deflated = _packed(zf, content, entry)
                     yield pd.DataFrame({"archive_id": [archive_id], "archive": [archive],
-                                        "member": [name],
-                                        "text": [zf.read(name).decode("latin-1")]})
+                                        "member": [name], "packed": [packed],
+                                        "deflated": [deflated], "crc": [entry.CRC]})
+
+
+def _unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Packed station files as Latin-1 text, one at a time."""
+    for batch in batches:
+        for i, row in enumerate(batch.itertuples(index=False)):
+            raw = zlib.decompress(row.packed, -zlib.MAX_WBITS) if row.deflated else row.packed
+            if zlib.crc32(raw) != row.crc:
+                raise zipfile.BadZipFile(f"{row.archive}: {row.member} is damaged")
+            text = batch.iloc[i:i + 1][["archive_id", "archive", "member"]]
+            yield text.assign(text=raw.decode("latin-1"))
 
 
 def station_files(archives: DataFrame) -> DataFrame:
     """One row per station file of yearly ZIP archives, with its whole text.
 
     ``archives`` has ``archive_id``, ``archive`` (``2010.zip``) and ``content``.
-    A file holds at most a year of hours. Content that is not a readable ZIP
-    file fails the job.
+    One task lists an archive's files; they are dealt out still packed, so that
+    many tasks unpack and parse a large archive. A file holds at most a year of
+    hours. Content that is not a readable ZIP file fails the job, and so does a
+    damaged file.
     """
-    ship_package(archives.sparkSession)
-    return archives.select("archive_id", "archive", "content").mapInPandas(
-        _unzip, "archive_id bigint, archive string, member string, text string")
+    spark = archives.sparkSession
+    ship_package(spark)
+    packed = archives.select("archive_id", "archive", "content").mapInPandas(
+        _list_entries, "archive_id bigint, archive string, member string, packed binary, "
+                       "deflated boolean, crc bigint")
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return packed.repartition(tasks, "archive_id", "archive", "member").mapInPandas(
+        _unpack, "archive_id bigint, archive string, member string, text string")
 
 
 def text_lines(text: Column) -> Column:
