@@ -22,6 +22,7 @@ from lavoura.operators import (
     harvest,
     indicators,
     local_weather,
+    peers,
     places,
     station_series,
     weather,
@@ -272,6 +273,11 @@ def production_report(spark: SparkSession, root: str) -> DataFrame:
     return harvest.production_report(harvest_cleanup(spark, root), _t(spark, root, "gazetteer"))
 
 
+def peer_municipalities(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """The municipalities that grow the most similar mix of crops, as peers of each."""
+    return peers.similar_municipalities(peers.crop_profiles(harvest_cleanup(spark, root)), k)
+
+
 def local_weather_base(spark: SparkSession, root: str) -> DataFrame:
     """Harvest reports with the weather of the nearest station that reported in their month."""
     return local_weather.local_weather_base(
