@@ -1,16 +1,19 @@
 """Text quality by a Kneser-Ney language model of trusted text.
 
-The model predicts one word after another. Its highest level holds the counts of
-all words of trusted text, a table that grows with the corpus. What discounting
-takes from them goes to a spelling model, an interpolated modified Kneser-Ney model
-of order four over classes of bytes: letters by themselves, capitals, digits, white
-space and kinds of marks together. There is one model for each language.
-
-Spark counts words and class n-grams, summed within each task before they are
-shuffled. The spelling model is bounded by its few classes, and the number of words
-above a given share of a text is bounded too, so both are read where the documents
-lie. All other words of a document are joined to the sharded word counts and summed
-for each document. A document is kept when its perplexity is within what trusted
+The model predicts one word after another: first its class from the class of the word
+before, then the word within its class. The commonest words of a language are classes
+by themselves, and all others are classed by their last letter or mark, so that the
+order of words counts while the table of class pairs stays small. Within a class the
+counts of all words of trusted text decide, a table that grows with the corpus. What
+discounting takes from them goes to a spelling model, an interpolated modified
+Kneser-Ney model of order four over classes of bytes: letters by themselves, capitals,
+digits, white space and kinds of marks together. There is one model for each language.
+
+Spark counts words, class pairs and byte n-grams, summed within each task before they
+are shuffled. Class pairs and spelling are bounded by their few classes, and the number
+of words above a given share of a text is bounded too, so these are read where the
+documents lie. All other words of a document are joined to the sharded word counts and
+summed for each document. A document is kept when its perplexity is within what trusted
 text of its language shows, up to a quantile.
 """
 
@@ -18,7 +21,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import lru_cache
 
 import numpy as np
@@ -55,6 +58,10 @@ def byte_classes() -> np.ndarray:
 CLASSES = byte_classes()
 K = 45
 START = b"\n" * (ORDER - 1)
+# Words that are classes by themselves: the commonest, if above one in COMMON_SHARE words.
+COMMON = 200
+COMMON_SHARE = 5000
+WORD_CLASSES = COMMON + K + 1  # the others by their last byte, and the start of a text
 
 
 def ngrams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -160,14 +167,87 @@ def count_words(trusted: DataFrame, *, text_column: str = "text", lang_column: s
         F.sum("n").alias("n"))
 
 
+def class_pairs(texts: list[bytes], keys: np.ndarray, common: np.ndarray
+                ) -> tuple[np.ndarray, np.ndarray]:
+    """The text of every word, and its class with that of the word before it as one number.
+
+    ``keys`` are the words' hashes, and ``common``, sorted, those of a language's commonest words.
+    """
+    data = np.frombuffer(b"\n".join([*texts, b""]), dtype=np.uint8)
+    white = WHITE[data]
+    last = np.flatnonzero(~white[:-1] & white[1:])
+    text = np.searchsorted(np.cumsum([len(t) + 1 for t in texts]) - 1, last)
+    of = COMMON + CLASSES[data[last]].astype(np.int64)
+    if len(common):
+        at = np.minimum(np.searchsorted(common, keys), len(common) - 1)
+        of = np.where(common[at] == keys, at, of)
+    before = np.concatenate([[WORD_CLASSES - 1], of[:-1]])[:len(of)]
+    before[np.flatnonzero(np.diff(text, prepend=-1))] = WORD_CLASSES - 1
+    return text, before * WORD_CLASSES + of
+
+
+class WordOrder:
+    """What the class of the word before tells about a word's class, in one language."""
+
+    def __init__(self, common: np.ndarray, pairs: np.ndarray):
+        table = pairs.reshape(WORD_CLASSES, WORD_CLASSES)
+        self.common, self.pairs = common, pairs
+        self.less = np.array(discounts(*((pairs == k).sum() for k in (1, 2, 3, 4))))
+        self.after = table.sum(axis=1)
+        self.taken = self.less[np.minimum(table, 3)].sum(axis=1)
+        self.share = np.maximum(table.sum(axis=0), 1) / max(1, pairs.sum())
+
+    def gain(self, text: np.ndarray, pair: np.ndarray, own: np.ndarray) -> np.ndarray:
+        """How much likelier, as a logarithm, each word is after the one before it than anywhere.
+
+        The counts of a text for which ``own`` is true leave out that text.
+        """
+        before = pair // WORD_CLASSES
+        n, total = self.pairs[pair], self.after[before]
+        counted = own[text]
+        for counts, of, size in ((n, pair, WORD_CLASSES**2), (total, before, WORD_CLASSES)):
+            _, group, inside = np.unique(text[counted] * size + of[counted], return_inverse=True,
+                                         return_counts=True)
+            counts[counted] -= inside[group]
+        seen = (n - self.less[np.minimum(n, 3)]) / self.share[pair % WORD_CLASSES]
+        rest = np.minimum(self.taken[before], total)
+        return np.where(total > 0, np.log(np.where(total > 0, seen + rest, 1) / np.maximum(total, 1)), 0)
+
+
+def word_orders(trusted: DataFrame, common: dict[str, np.ndarray]) -> dict[str, WordOrder]:
+    """The word order of each language of ``trusted`` (``lang``, ``t``), from all its texts."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[str, np.ndarray] = {}
+        for b in batches:
+            for i in range(0, b.num_rows, 512):
+                for name, texts in b.slice(i, 512).to_pandas().groupby("lang")["t"]:
+                    _, pair = class_pairs(list(texts), word_keys(list(texts)), common[name])
+                    s = sums.setdefault(name, np.zeros(WORD_CLASSES**2, np.int64))
+                    s += np.bincount(pair, minlength=WORD_CLASSES**2)
+        for name, s in sums.items():
+            seen = np.flatnonzero(s)
+            yield pa.RecordBatch.from_arrays([pa.array([name] * len(seen), pa.string()), pa.array(seen),
+                                              pa.array(s[seen])], names=["lang", "pair", "n"])
+
+    pairs = {name: np.zeros(WORD_CLASSES**2, np.int64) for name in common}
+    counts = trusted.select("lang", "t").mapInArrow(count, "lang string, pair long, n long").groupBy(
+        "lang", "pair").agg(F.sum("n").alias("n"))
+    for name, rows in counts.toPandas().groupby("lang"):  # at most WORD_CLASSES ** 2 a language
+        pairs[name][rows["pair"]] = rows["n"]
+    return {name: WordOrder(common[name], n) for name, n in pairs.items()}
+
+
 @dataclass
 class WordLevel:
-    """A language's discounts by count, its number of words, and its frequent words, sorted."""
+    """A language's discounts by count, its number of words, its frequent words, sorted, and
+    the hashes of its commonest."""
 
     less: np.ndarray
     total: int
     words: np.ndarray
     counts: np.ndarray
+    common: np.ndarray
 
     @property
     def rest(self) -> float:
@@ -189,10 +269,14 @@ def word_levels(counts: DataFrame, frequent: int) -> dict[str, WordLevel]:
     for r in sums:
         less = discounts(r["n1"], r["n2"], r["n3"], r["n4"])
         taken = less[1] * r["n1"] + less[2] * r["n2"] + less[3] * (r["words"] - r["n1"] - r["n2"])
-        top = counts.where((F.col("lang") == r["lang"]) & (F.col("n") * frequent > r["total"]))
+        top = counts.where((F.col("lang") == r["lang"]) & (
+            F.col("n") * max(frequent, COMMON_SHARE) > r["total"]))
         top = top.select("word", "n").toArrow().sort_by("word")
-        levels[r["lang"]] = WordLevel(np.array([*less, taken]), r["total"],
-                                      top["word"].to_numpy(), top["n"].to_numpy())
+        words, n = top["word"].to_numpy(), top["n"].to_numpy()
+        common = np.lexsort((words, -n))[:COMMON]
+        common = np.sort(words[common[n[common] * COMMON_SHARE > r["total"]]])
+        sent = n * frequent > r["total"]
+        levels[r["lang"]] = WordLevel(np.array([*less, taken]), r["total"], words[sent], n[sent], common)
     return levels
 
 
@@ -201,8 +285,8 @@ def tables(models: tuple[tuple[str, bytes], ...]) -> dict[str, np.ndarray]:
     return {name: np.frombuffer(zlib.decompress(m), "<f2") for name, m in models}
 
 
-def read_texts(texts: list[bytes], own: np.ndarray, table: np.ndarray, level: WordLevel
-               ) -> tuple[np.ndarray, pd.DataFrame]:
+def read_texts(texts: list[bytes], own: np.ndarray, table: np.ndarray, level: WordLevel,
+               order: WordOrder) -> tuple[np.ndarray, pd.DataFrame]:
     """Log-probabilities of texts, but for what the counts of rarer words add to them.
 
     Those words follow: the ``text`` they are in, the ``word``, its log-probability
@@ -225,7 +309,7 @@ def read_texts(texts: list[bytes], own: np.ndarray, table: np.ndarray, level: Wo
     known = np.zeros(len(words), dtype=bool)
     inside = at < len(level.words)
     known[inside] = level.words[at[inside]] == words["word"].to_numpy()[inside]
-    add = np.full(len(words), level.rest)
+    add = level.rest + order.gain(*class_pairs(texts, words["word"].to_numpy(), order.common), own)
     add[known] += level.gain(level.counts[at[known]] - words["own"].to_numpy()[known],
                              words["spelled"].to_numpy()[known])
     whole = upto[ends + 1] - upto[starts]  # with the line end after each text
@@ -241,12 +325,13 @@ def perplexities(docs: DataFrame, models: dict[str, bytes], counts: DataFrame, *
     model is read with the spelling that fits best.
     """
     levels = word_levels(counts, frequent)
-    sent = docs.sparkSession.sparkContext.broadcast((tuple(models.items()), levels))
-    small = {name: WordLevel(v.less, v.total, v.words[:0], v.counts[:0])
-             for name, v in levels.items()}
+    orders = word_orders(docs.where("own and length(t) > 0"),
+                         {name: v.common for name, v in levels.items()})
+    sent = docs.sparkSession.sparkContext.broadcast((tuple(models.items()), levels, orders))
+    small = {name: replace(v, words=v.words[:0], counts=v.counts[:0]) for name, v in levels.items()}
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, levels = tables(sent.value[0]), sent.value[1]
+        known, levels, orders = tables(sent.value[0]), *sent.value[1:]
         for b in batches:
             for i in range(0, b.num_rows, 256):
                 part = b.slice(i, 256).to_pandas()
@@ -262,7 +347,7 @@ def perplexities(docs: DataFrame, models: dict[str, bytes], counts: DataFrame, *
                 for name, rows in part.groupby("lang"):
                     texts, row = list(rows["t"]), rows["row"].to_numpy()
                     whole, rarer = read_texts(texts, rows["own"].to_numpy(dtype=bool), known[name],
-                                              levels[name])
+                                              levels[name], orders[name])
                     n = len(texts) + len(rarer)
                     size = pa.array([len(t) for t in texts] + [None] * len(rarer), pa.int64())
                     yield pa.RecordBatch.from_arrays([

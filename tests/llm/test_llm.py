@@ -10,7 +10,7 @@ import math
 import os
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -132,10 +132,33 @@ def test_perplexity_matches_a_plain_sum_over_words(spark):
     less = quality.discounts(*(sum(c == k for c in counts.values()) for k in (1, 2, 3, 4)))
     total, taken = sum(counts.values()), sum(less[min(c, 3)] for c in counts.values())
 
+    common = sorted(counts, key=lambda w: -counts[w])[:quality.COMMON]
+    assert len(common) == len(counts)  # so every word is a class by itself
+
+    def pairs_of(text):
+        words = text.split()
+        return list(zip([None, *words], words))
+
+    pairs = Counter(p for t in texts[:42] for p in pairs_of(t))
+    less_pairs = quality.discounts(*(sum(c == k for c in pairs.values()) for k in (1, 2, 3, 4)))
+
+    def order(i):
+        """What the words before add to the logarithm of text ``i``'s probability."""
+        own, value = Counter(pairs_of(texts[i])) if i < 42 else Counter(), 0.0
+        for v, w in pairs_of(texts[i]):
+            after = {p: n for p, n in pairs.items() if p[0] == v}
+            size = sum(after.values()) - sum(n for p, n in own.items() if p[0] == v)
+            if size:
+                n = pairs[v, w] - own[v, w]
+                rest = min(size, sum(less_pairs[min(c, 3)] for c in after.values()))
+                value += math.log(((n - less_pairs[min(n, 3)]) / (max(counts.get(w, 0), 1) / total) + rest)
+                                  / size)
+        return value
+
     def plain(i):
         text = texts[i].encode()
         grams, _ = quality.ngrams([text + b"\n"])
-        value, at = table[grams].sum(), 0
+        value, at = table[grams].sum() + order(i), 0
         for w in texts[i].split():
             at = texts[i].index(w, at)
             spelled = table[grams[at:at + len(w) + 1]].sum()
@@ -154,6 +177,16 @@ def test_perplexity_matches_a_plain_sum_over_words(spark):
         assert got[43] == pytest.approx(plain(43), rel=1e-3)
 
 
+def test_ordinary_words_in_disorder_are_not_kept(spark):
+    rng = random.Random(8)
+    texts = [" ".join(rng.choices(ENGLISH, k=8)) for _ in range(150)]
+    mixed = [" ".join(rng.sample(t.split(), len(t.split()))) for t in texts[:30]]
+    trusted = spark.createDataFrame([(i,) for i in range(100)], "doc_id long")
+    kept = {r["doc_id"] for r in quality.with_quality(
+        documents(spark, texts + mixed), trusted, quantile=1.0).where("keep").collect()}
+    assert len(kept & set(range(150))) >= 145 and not kept - set(range(150))
+
+
 def test_quality_of_repeated_rows_and_unknown_languages(spark):
     rows = [(i, ENGLISH[i % 3], "en", "s", 0) for i in range(30)] + [(5, ENGLISH[2], "en", "s", 0)] * 3
     rows += [(50, ENGLISH[0], None, "s", 0), (51, ENGLISH[0], "xx", "s", 0), (None, "the town", "en", None, 0)]
