@@ -216,3 +216,26 @@ def test_search_skips_blocks_and_stays_exact():
         best = np.lexsort((ids, -scores))[:10]
         assert scores[best] == pytest.approx(np.sort(plain)[::-1][:10])
     assert shard.blocks > 60 and shard.blocks_read < asked * shard.blocks / 2
+
+
+def test_search_answers_many_queries_in_one_pass_over_a_shard(monkeypatch):
+    rng = random.Random(9)
+    made = [" ".join(f"w{int(rng.paretovariate(0.6)) % 900}" for _ in range(rng.randint(0, 60))).encode()
+            for _ in range(700)]
+    made += made[:150]  # copies, which must score exactly the same
+    shard = search.Shard(search.index_shard(list(range(len(made))), made), 30.0)
+    assert 0 < (shard.column >= 0).sum() < len(shard.terms)
+    monkeypatch.setattr(search, "MOST_SCORES", 20_000)  # some twenty queries at once
+    asked = [np.array(sorted({search.term_hash(w) for w in t.split()}), np.int64) for t in made[:100]]
+    queries = [(terms, 1 + (terms % 7) / 3) for terms in asked]
+    found = {q: (ids, scores) for q, ids, scores in shard.top_of_each(queries, 5, np.zeros(100))}
+    bags = [Counter(map(search.term_hash, t.split())) for t in made]
+    for q, (terms, weights) in enumerate(queries):
+        plain = np.array([sum(w * b[t] * 2.2 / (b[t] + 1.2 * (0.25 + 0.75 * b.total() / 30.0))
+                              for t, w in zip(terms.tolist(), weights)) for b in bags])
+        want = np.lexsort((np.arange(len(made)), -plain.round(9)))[:5]
+        want = want[plain[want] > 0]
+        ids, scores = found.get(q, (np.zeros(0, int), np.zeros(0)))
+        best = np.lexsort((ids, -scores))[:5]
+        assert ids[best].tolist() == want.tolist()
+        assert scores[best] == pytest.approx(plain[want], rel=1e-12)
