@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lavoura.functions.columns import all_of
@@ -47,6 +47,20 @@ def reduce_rows(rows: DataFrame, keys: Sequence[str], features: Sequence[str],
         F.var_pop(target).alias("_yvar"))
 
 
+def merge_reduced(reduced: DataFrame, keys: Sequence[str], features: Sequence[str],
+                  split_col: str | None = "conjunto") -> DataFrame:
+    """Rows of ``reduce_rows`` that have the same ``features`` as one, with the moments of all."""
+    group = list(keys) + ([split_col] if split_col else []) + list(features)
+    same = Window.partitionBy(*group)
+    # Equal means stay as they are, so that a constant target stays constant.
+    mean = F.when(F.min("_ybar").over(same) == F.max("_ybar").over(same), F.col("_ybar")).otherwise(
+        F.sum(F.col("_n") * F.col("_ybar")).over(same) / F.sum("_n").over(same))
+    apart = F.col("_ybar") - F.col("_mean")
+    return reduced.withColumn("_mean", mean).groupBy(*group).agg(
+        F.sum("_n").alias("_n"), F.first("_mean").alias("_ybar"),
+        (F.sum(F.col("_n") * (F.col("_yvar") + apart * apart)) / F.sum("_n")).alias("_yvar"))
+
+
 def _fit_function(keys: list[str], features: list[str], config: TrainConfig,
                   split_col: str | None):
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:

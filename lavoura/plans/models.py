@@ -12,18 +12,20 @@ import logging
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lavoura.lineage import cut_lineage
 from lavoura.operators import cleaning, importance, models
 from lavoura.operators.networks import TrainConfig
 from lavoura.plans import jobs
-from lavoura.schemas import DEFAULT_SWEEP_CROPS, FEATURES, TARGETS
+from lavoura.schemas import DEFAULT_SWEEP_CROPS, ECONOMIC_FEATURES, FEATURES, TARGETS, WEATHER_FEATURES
 from lavoura.session import fresh_folder
+from lavoura.sources.tables import read_table
 
 KEYS = ["produto", "alvo"]
 ROW_KEY = ["id", "janela_mes"]
+WINDOW = ["produto", "nrAno", "janela_mes"]
 SCORED = ["id", "janela_mes", "nrAno", "nrMes"]
 
 
@@ -84,34 +86,92 @@ def fit_crop_forests(spark: SparkSession, clean: DataFrame, crops: Sequence[str]
                       "mse", "r2")
 
 
-def _split_eligible(long: DataFrame, n: DataFrame, feats: list[str], keys: list[str], repair: bool,
-                    min_rows: int) -> tuple[DataFrame, DataFrame]:
+def _windows(spark: SparkSession, root: str, crops: Sequence[str]) -> DataFrame:
+    """The twelve features of each of the crops' years and window months.
+
+    These are a few hundred rows a crop however many reports there are, so they are broadcast.
+    The reports of one crop and year would otherwise meet in one task.
+    """
+    trailing = jobs.trailing_weather(spark, root).where(F.col("produto").isin(list(crops))).select(
+        "produto", "nrAno", F.col("nrMes").alias("janela_mes"), *WEATHER_FEATURES)
+    annual = jobs.annual_indicators(spark, root).select("nrAno", *ECONOMIC_FEATURES)
+    return cut_lineage(trailing.join(annual, "nrAno").select(*WINDOW, *FEATURES))
+
+
+def _reports(spark: SparkSession, root: str, crops: Sequence[str]) -> DataFrame:
+    return read_table(spark, root, "harvest_reports").where(
+        F.col("produto").isin(list(crops))).select("id", "produto", "nrAno", "nrMes", *TARGETS)
+
+
+def _row_counts(reports: DataFrame, windows: DataFrame) -> DataFrame:
+    """How many rows each crop's annual feature base has, as ``n``."""
+    months = windows.groupBy("produto", "nrAno").agg(F.count(F.lit(1)).alias("_months"))
+    return reports.join(F.broadcast(months), ["produto", "nrAno"]).groupBy("produto").agg(
+        F.sum("_months").alias("n"))
+
+
+def _target_rows(reports: DataFrame, windows: DataFrame, targets: Sequence[str]) -> DataFrame:
+    """A row for every report, target and window, without the features."""
+    return cleaning.long_targets(reports, targets, keep=["id", "nrAno"]).join(
+        F.broadcast(windows), ["produto", "nrAno"])
+
+
+def _complete(windows: DataFrame) -> DataFrame:
+    return cleaning.complete_cases(windows, FEATURES).select(*WINDOW)
+
+
+def _split_eligible(long: DataFrame, n: DataFrame, keys: list[str], repair: bool, min_rows: int
+                    ) -> tuple[DataFrame, DataFrame]:
     """Cleaned rows per model key, and the split rows of keys with enough rows to fit."""
-    clean = cut_lineage(cleaning.sweep_clean(long, feats, keys, repair=repair))
-    n_clean = clean.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_limpo"))
+    clean = cut_lineage(cleaning.sweep_clean(long, [], keys, repair=repair))
+    n_clean = cut_lineage(clean.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_limpo")))
     eligible = (n_clean.join(n, "produto")
                 .where((F.col("n") >= min_rows) & (F.col("n_limpo") >= min_rows))
                 .select(*keys))
-    rows = clean.join(eligible, keys, "left_semi")
+    rows = clean.join(F.broadcast(eligible), keys, "left_semi")
     return n_clean, cleaning.train_test_split(rows, keys=keys, id_cols=ROW_KEY)
 
 
+def _reduced(rows: DataFrame, windows: DataFrame, split_col: str | None = "conjunto") -> DataFrame:
+    """Rows by distinct features: first by window, then windows with the same features together."""
+    by_window = models.reduce_rows(rows, KEYS, ["nrAno", "janela_mes"], split_col=split_col)
+    return models.merge_reduced(by_window.join(F.broadcast(windows), WINDOW), KEYS, FEATURES, split_col)
+
+
+def _windows_by_feature(windows: DataFrame) -> DataFrame:
+    """``variavel`` and its value ``x`` in each window that has one, with the feature's ``grupo``.
+
+    A crop's features that are known in the same windows are a group: they have the same rows.
+    """
+    entries = F.array(*[F.struct(F.lit(f).alias("variavel"), F.col(f).alias("x")) for f in FEATURES])
+    values = windows.select(*WINDOW, F.explode(entries).alias("_f")).select(*WINDOW, "_f.*").where(
+        "x is not null")
+    known = values.groupBy("produto", "variavel").agg(
+        F.sort_array(F.collect_list(F.struct("nrAno", "janela_mes"))).alias("_known"))
+    groups = known.withColumn("grupo", F.min("variavel").over(
+        Window.partitionBy("produto", "_known"))).drop("_known")
+    return cut_lineage(values.join(groups, ["produto", "variavel"]))
+
+
 def _sweep(spark: SparkSession, root: str, crops: Sequence[str], per_feature: bool,
            config: TrainConfig, min_rows: int = 10) -> DataFrame:
-    base = cut_lineage(jobs.annual_feature_base(spark, root, crops=list(crops)))
-    n = base.groupBy("produto").agg(F.count(F.lit(1)).alias("n"))
-    long = cleaning.sweep_rows(base)
+    windows, reports = _windows(spark, root, crops), _reports(spark, root, crops)
+    n = cut_lineage(_row_counts(reports, windows))
     if per_feature:
-        entries = F.array(*[F.struct(F.lit(f).alias("variavel"), F.col(f).alias("x"))
-                            for f in FEATURES])
-        long = long.select("produto", "alvo", *ROW_KEY, "y",
-                           F.explode(entries).alias("_f")).select(
-            "produto", "alvo", "_f.variavel", *ROW_KEY, "_f.x", "y")
-        keys, feats = KEYS + ["variavel"], ["x"]
+        keys, feats, grouped = KEYS + ["variavel"], ["x"], KEYS + ["grupo"]
+        values = _windows_by_feature(windows)
+        known = values.where("variavel = grupo").select(*WINDOW, "grupo")
+        n_clean, split = _split_eligible(_target_rows(reports, known, TARGETS), n, grouped, False,
+                                         min_rows)
+        members = values.select("produto", "grupo", "variavel").distinct()
+        n_clean = n_clean.join(members, ["produto", "grupo"]).drop("grupo")
+        by_window = models.reduce_rows(split, grouped, ["nrAno", "janela_mes"])
+        reduced = models.merge_reduced(by_window.join(F.broadcast(values), [*WINDOW, "grupo"]), keys, feats)
     else:
         keys, feats = KEYS, list(FEATURES)
-    n_clean, split = _split_eligible(long, n, feats, keys, not per_feature, min_rows)
-    reduced = models.reduce_rows(split, keys, feats)
+        n_clean, split = _split_eligible(_target_rows(reports, _complete(windows), TARGETS), n, keys,
+                                         True, min_rows)
+        reduced = _reduced(split, windows)
     fitted = models.fit_networks(reduced, keys, feats, config)
     if per_feature:
         grid = spark.createDataFrame([(c, t, f) for c in crops for t in TARGETS
@@ -155,18 +215,17 @@ def feature_importance(spark: SparkSession, root: str,
     The networks are those of :func:`crop_model_sweep`; they are saved to ``model_location`` and
     judged as loaded from there. A crop with too few rows has the status 'ignorado' and no errors.
     """
-    base = cut_lineage(jobs.annual_feature_base(spark, root, crops=list(crops)))
-    n = base.groupBy("produto").agg(F.count(F.lit(1)).alias("n"))
-    long = cleaning.sweep_rows(base, targets=["nrProdutividade"])
-    _, split = _split_eligible(long, n, list(FEATURES), KEYS, True, min_rows)
+    windows, reports = _windows(spark, root, crops), _reports(spark, root, crops)
+    long = _target_rows(reports, _complete(windows), ["nrProdutividade"])
+    _, split = _split_eligible(long, _row_counts(reports, windows), KEYS, True, min_rows)
     split = cut_lineage(split)
     fitted = cut_lineage(models.fit_networks(
-        models.reduce_rows(split, KEYS, FEATURES), KEYS, FEATURES,
+        _reduced(split, windows), KEYS, FEATURES,
         TrainConfig(max_epochs=max_epochs, patience=patience)))
     location = model_location or default_model_location(spark, "importance")
     models.save_models(models.model_table(fitted, FEATURES), location)
     errors = importance.feature_importance(
-        split.where("conjunto = 'teste'"), models.load_networks(spark, location), ROW_KEY)
+        split.where("conjunto = 'teste'").join(F.broadcast(windows), WINDOW), models.load_networks(spark, location), ROW_KEY)
     grid = spark.createDataFrame([(c, f) for c in crops for f in FEATURES],
                                  "produto string, variavel string")
     return (grid.join(fitted.select("produto", "status"), "produto", "left")
@@ -186,25 +245,20 @@ def r2_comparison(spark: SparkSession, root: str,
                        F.col("nrProdutividade").alias("r2_produtividade"))
 
 
-def _training_rows(spark: SparkSession, root: str, crop: str, target: str,
-                   years) -> DataFrame:
-    base = jobs.annual_feature_base(spark, root, crops=[crop])
-    base = base.where(years(F.col("nrAno")))
-    long = cleaning.sweep_rows(base, targets=[target])
-    return cleaning.sweep_clean(long, FEATURES, KEYS, repair=True)
-
-
 def train_network(spark: SparkSession, root: str, crop: str, target: str, years,
                   config: TrainConfig, location: str, min_rows: int = 10) -> DataFrame:
     """Fit and save one network on all cleaned rows of a crop and target.
 
     Fails, saving nothing, when fewer than ``min_rows`` rows remain.
     """
-    clean = cut_lineage(_training_rows(spark, root, crop, target, years))
+    windows = _windows(spark, root, [crop])
+    long = _target_rows(_reports(spark, root, [crop]).where(years(F.col("nrAno"))), _complete(windows),
+                        [target])
+    clean = cut_lineage(cleaning.sweep_clean(long, [], KEYS, repair=True))
     n = clean.count()
     if n < min_rows:
         raise TooFewRows(f"{crop}/{target}: {n} cleaned rows, fewer than {min_rows}")
-    reduced = models.reduce_rows(clean, KEYS, FEATURES, split_col=None)
+    reduced = _reduced(clean, windows, split_col=None)
     fitted = models.fit_networks(reduced, KEYS, FEATURES, config, split_col=None)
     table = cut_lineage(models.model_table(fitted, FEATURES))
     if table.limit(1).count() == 0:
@@ -224,7 +278,8 @@ def score_year(spark: SparkSession, root: str, location: str, crop: str, year: i
 
 
 def _year_rows(spark: SparkSession, root: str, crop: str, year: int) -> DataFrame:
-    return jobs.annual_feature_base(spark, root, crops=[crop]).where(F.col("nrAno") == year)
+    windows = _windows(spark, root, [crop]).where(F.col("nrAno") == year)
+    return _reports(spark, root, [crop]).join(F.broadcast(windows), ["produto", "nrAno"])
 
 
 def _unscored(rows: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import math
 import numpy as np
 import pytest
 
+from lavoura.operators import cleaning
 from lavoura.operators import models as fitted
 from lavoura.plans import jobs, models
 from lavoura.schemas import FEATURES, TARGETS
@@ -59,3 +60,29 @@ def test_scores_equal_the_saved_network_run_by_hand(spark, sf01, base, tmp_path)
     want = (x @ w + b).ravel() * model["y_escala"] + model["y_media"]
     assert np.allclose(both["produtividade_prevista"].astype(float), want, equal_nan=True)
     assert np.isfinite(want).any()
+
+
+def test_cleaning_keeps_the_reports_of_one_crop_apart(spark):
+    rows = spark.range(100).selectExpr("if(id < 90, 'Soja', 'Milho') produto", "id", "double(id % 9) y")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = cleaning.iqr_filter(rows, ["produto"], "y")
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        assert kept.count() == 100
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in next(line for line in plan.splitlines() if "Join" in line)
+
+
+def test_windows_with_equal_features_merge_to_the_moments_of_their_rows(spark):
+    rows = spark.range(60).selectExpr("'Soja' produto", "int(id % 6) janela_mes", "double(id % 3) x",
+                                      "double(id * id % 17) y", "7.1D constant")
+    values = rows.select("janela_mes", "x").distinct()
+    for target in ("y", "constant"):
+        by_window = fitted.reduce_rows(rows, ["produto"], ["janela_mes"], target, split_col=None)
+        got = fitted.merge_reduced(by_window.join(values, "janela_mes"), ["produto"], ["x"], split_col=None)
+        want = fitted.reduce_rows(rows, ["produto"], ["x"], target, split_col=None)
+        got, want = (d.orderBy("x").toPandas() for d in (got, want))
+        assert np.allclose(got[want.columns[1:]].astype(float), want[want.columns[1:]].astype(float))
+        assert target == "y" or got["_ybar"].nunique() == 1
