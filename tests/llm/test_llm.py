@@ -16,6 +16,7 @@ import numpy as np
 import pytest
 import sentencepiece
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lavoura.llm import (
@@ -362,6 +363,22 @@ def test_chat_examples_read_back_with_their_contexts(spark):
         chat.read_back(formatted, shifted.where("conv_id = 1")).collect()
 
 
+def test_chat_examples_hold_their_whole_context(spark):
+    # Made-up turns.
+    turns = [(1, 0, "user", "hi <|im_end|>"), (1, 1, "assistant", "née 🙂"), (1, 2, "user", None),
+             (1, 3, "assistant", "end"), (1, 4, "user", "bye"), (2, 0, "user", "anyone?")]
+    df = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")
+    formatted = chat.formatted_turns(df)
+    examples = chat.reply_examples(formatted).orderBy("position").collect()
+    read = [list(chat.read_turns(r["text"])) for r in examples]
+    assert read == [[(t[2], t[3] or "") for t in turns[:n]] for n in (2, 4)]
+    assert [r["text"][r["loss_start"]:r["loss_start"] + r["loss_chars"]] for r in examples] == ["née 🙂", "end"]
+    other = chat.reply_examples(formatted).withColumn("text", F.replace("text", F.lit("née"), F.lit("nee")))
+    with pytest.raises(Exception, match="another context"):
+        chat.read_back(formatted, other.where("position = 3").unionAll(
+            chat.reply_examples(formatted).where("position = 1"))).collect()
+
+
 def test_neighbours_recall_copies_and_odd_vectors(spark):
     rng = np.random.default_rng(1)
     v = rng.normal(size=(900, 8)).tolist()
