@@ -150,6 +150,16 @@ def test_repeated_loads_count_once(spark):
     assert weather.hourly_dedupe(h.unionByName(again)).count() == 2
 
 
+def test_many_hours_are_compared_in_more_tasks(spark, monkeypatch):
+    h = hour_rows(spark, [{"data": dt.date(2020, 1, 1) + dt.timedelta(d), "hora": f"{i:02d}:00", "precipitacao": 1.0 * i}
+                          for d in range(50) for i in range(4)])
+    expected = sorted(weather.daily_weather(h).select("data", "precipitacao").collect())
+    monkeypatch.setattr(weather, "TASK_ROWS", 2)
+    assert weather.distinct_loads(h, weather.DAY_KEY).rdd.getNumPartitions() == 100
+    assert sorted(weather.daily_weather(h).select("data", "precipitacao").collect()) == expected
+    assert len(expected) == 50
+
+
 def corr_of(spark, pairs, partitions=1):
     df = spark.createDataFrame(pairs, "x double, y double").repartition(partitions)
     return df.agg(safe_corr("x", "y").alias("r")).first()["r"]
