@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import weakref
 import zlib
 from collections import Counter
 from fractions import Fraction
@@ -17,8 +18,8 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from lavoura.llm import alignment, packing, search, token_files, whitening
-from lavoura.llm.token_counts import TextCounter
+from lavoura.llm import alignment, packing, search, token_files, whitening, worker_memory
+from lavoura.llm.token_counts import TextCounter, text_counter
 
 VOCABULARIES = os.environ["TOKENIZER_DIR"]
 BYTE_BPE, PIECES = f"{VOCABULARIES}/byte_bpe_50k.json", f"{VOCABULARIES}/piece_bpe_32k.model"
@@ -239,3 +240,15 @@ def test_search_answers_many_queries_in_one_pass_over_a_shard(monkeypatch):
         best = np.lexsort((ids, -scores))[:5]
         assert ids[best].tolist() == want.tolist()
         assert scores[best] == pytest.approx(plain[want], rel=1e-12)
+
+
+def test_a_worker_lets_go_of_what_an_earlier_step_kept():
+    with open(WORDS, "rb") as fh:
+        definition = fh.read()
+    tokenizer = weakref.ref(packing.word_tokenizer(definition))
+    assert packing.word_tokenizer(definition) is tokenizer()
+    with open(PIECES, "rb") as fh:
+        counter = weakref.ref(text_counter(fh.read()))
+    assert tokenizer() is None and counter() is not None
+    worker_memory.release()
+    assert counter() is None
