@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lavoura.lineage import stored
 from lavoura.llm import jobs, language_id, mixing, packing, quality, simhash
+from lavoura.llm.batches import small_batches
 from lavoura.sources.tables import read_table
 
 # A text whose best language is less likely than this is in none of them.
@@ -27,6 +28,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Null texts and texts without a letter go.
     """
+    small_batches(spark)
     found = language_id.with_language(docs, language_id.fit_languages(docs), lang_name="_lang",
                                       score_name="_score")
     kept = found.where((found["_lang"] != language_id.UNDETERMINED)
@@ -37,12 +39,14 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep texts that read like trusted ones, and those without words, which nothing speaks against."""
+    small_batches(spark)
     judged = quality.with_quality(docs, jobs.trusted_ids(spark, sf_dir), prefix="_")
     return judged.where("_keep").select(*docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate group, whether ids are null or repeated or not."""
+    small_batches(spark)
     keyed = docs.withColumn("_row", row_key(docs))
     first = simhash.near_duplicates(keyed, id_column="_row").where("_row = component_id")
     kept = keyed.join(first.select("_row").distinct(), "_row", "left_semi")
@@ -63,6 +67,7 @@ def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     unique in the result. A sequence is its rows' ``ids`` in the order of ``offset``. Null and empty
     texts are their end mark alone.
     """
+    small_batches(spark)
     rows = docs.select("text", F.struct("doc_id", F.monotonically_increasing_id().alias("copy")).alias("_row"))
     packed = packing.pack(rows, jobs.vocabulary("word_bpe_49k.json"), id_column="_row", with_ids=True)
     return packed.select("_row.*", *[c for c in packed.columns if c != "_row"])

@@ -6,6 +6,7 @@ import os
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -49,6 +50,20 @@ def test_sequences_can_be_built_from_the_result(spark):
     assert corpus_pipeline.packed_sequences(spark, spark.createDataFrame([], DOCUMENT), "").collect() == []
 
 
+def test_stages_hand_long_texts_to_python_in_small_batches(spark):
+    def sizes(batches):
+        for b in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([b.num_rows]), pa.array([b.nbytes])], names=["n", "size"])
+
+    texts = spark.range(3000, numPartitions=1).selectExpr("repeat('word ', 1000) as text")
+    stages = (corpus_pipeline.without_near_duplicates, corpus_pipeline.packed_sequences)
+    for stage in stages:
+        spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+        stage(spark, spark.createDataFrame([(1, "a text", "en", "s", None)], DOCUMENT), "")
+        found = texts.mapInArrow(sizes, "n long, size long").collect()
+        assert sum(r["n"] for r in found) == 3000 and max(r["size"] for r in found) < 3_000_000
+
+
 def test_language_stage_keeps_known_languages_and_fills_them_in(spark):
     english, german = "the house is near the water and the children went to town", \
         "das haus ist nicht weit vom wasser und die kinder gingen in die stadt"
