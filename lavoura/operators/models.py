@@ -122,9 +122,11 @@ def fit_networks(reduced: DataFrame, keys: Sequence[str], features: Sequence[str
     """
     keys = list(keys)
     ship_package(reduced.sparkSession)
+    # The rows are few but long to train on. Without a number of parts they'd all be put into one task.
+    parts = 8 * reduced.sparkSession.sparkContext.defaultParallelism
     key_schema = ", ".join(f"{k} string" for k in keys)
     schema = f"{key_schema}, {FIT_FIELDS}"
-    return reduced.groupBy(*keys).applyInPandas(
+    return reduced.repartition(parts, *keys).groupBy(*keys).applyInPandas(
         _fit_function(keys, list(features), config, split_col), schema)
 
 

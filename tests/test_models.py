@@ -138,3 +138,11 @@ def test_gradients_with_dropout_match_finite_differences():
             down, _ = loss_grads()
             arr[idx] = old
             assert g[idx] == pytest.approx((up - down) / (2 * eps), rel=1e-4, abs=1e-7)
+
+
+def test_networks_are_fitted_in_several_tasks(spark):
+    rows = [(f"crop {k}", "treino", float(i), 1, float(i), 0.0) for k in range(24) for i in range(4)]
+    reduced = spark.createDataFrame(rows, "produto string, conjunto string, x double, _n long, _ybar double, _yvar double")
+    fitted = models.fit_networks(reduced, ["produto"], ["x"], TrainConfig(max_epochs=2))
+    tasks = [r["task"] for r in fitted.select("produto", F.spark_partition_id().alias("task")).collect()]
+    assert len(tasks) == 24 and len(set(tasks)) > 8
